@@ -42,3 +42,15 @@ def parse_interval_micros(text: str) -> int:
     if len(parts) != 2 or parts[1].lower() not in units:
         raise ValueError(f"unsupported duration: {text!r}")
     return int(parts[0]) * units[parts[1].lower()]
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(floor_div(F.unix_seconds(c), 86_400).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(floor_div(F.unix_seconds(c), 3_600) * F.lit(3_600))

@@ -2,7 +2,7 @@
 -- for valid records the largest event time (epoch microseconds) before each in
 -- arrival order.
 behavior_records AS (
-  SELECT log_offset, any_value(arrived_at) AS arrived_at, any_value(line) AS line
+  SELECT log_offset, any_value(arrived_at) AS arrived_at, any_value(line) AS line, count(*) AS copies
   FROM behavior_lines GROUP BY log_offset
 ),
 behavior_split AS (
@@ -17,12 +17,13 @@ behavior_numbers AS (
   FROM behavior_split
 ),
 behavior_parsed AS (
-  SELECT log_offset, arrived_at, line,
+  SELECT log_offset, arrived_at, line, copies,
     CASE WHEN len(f) < 5 THEN 'too_few_fields'
          WHEN n_user IS NULL OR n_item IS NULL OR n_category IS NULL OR n_seconds IS NULL THEN 'bad_number'
     END AS reason,
     n_user AS user_id, n_item AS item_id, n_category AS category_id, f[4] AS action,
-    to_timestamp(n_seconds) AS event_time, n_seconds * 1000000 AS event_us
+    CASE WHEN abs(n_seconds) <= 9223372036854 THEN to_timestamp(0) + to_microseconds(n_seconds * 1000000) END AS event_time,
+    CASE WHEN abs(n_seconds) <= 9223372036854 THEN n_seconds * 1000000 END AS event_us
   FROM behavior_numbers
 ),
 valid_behavior AS (

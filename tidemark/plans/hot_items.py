@@ -17,7 +17,7 @@ from tidemark.functions.actions import action_type, is_action
 from tidemark.operators.lateness import with_prior_max_time
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.windows import WINDOW_END_US, assign_windows, micros_to_millis
-from tidemark.sources.behavior import distinct_records, parse_behavior, read_behavior_lines, valid_events
+from tidemark.sources.behavior import events_from_lines, read_behavior_lines
 
 # The flagship's parameters: one-hour windows every 5 minutes, a one-minute
 # watermark delay, views are action 'pv', and the top 5 are kept.
@@ -35,7 +35,7 @@ def events_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid behaviour events with ``prior_max_us``: the largest event time among
     valid records that arrived before each one."""
     raw = read_behavior_lines(spark, base_dir)
-    events = valid_events(parse_behavior(distinct_records(raw)))
+    events = events_from_lines(raw)
     return with_prior_max_time(events, "event_time", ARRIVAL_ORDER, out=PRIOR_MAX, sample_from=raw)
 
 
@@ -99,7 +99,7 @@ def late_views(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_items_all_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill of the ranking counting every view, late or not, in all 12 of its windows."""
     raw = read_behavior_lines(spark, base_dir)
-    views = valid_events(parse_behavior(distinct_records(raw))).where(is_action("action", VIEW_ACTION))
+    views = events_from_lines(raw).where(is_action("action", VIEW_ACTION))
     windowed = assign_windows(views, "event_time", WINDOW_SIZE, WINDOW_SLIDE)
     return _rank(_window_counts(windowed, "item_id", "views"), "item_id", "views")
 

@@ -44,7 +44,7 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per ``log_offset``.  Copies are exact, so any copy represents the record.
 
     Planned as a partial (map-side) then final aggregate, so even a record
-    copied millions of times collapses before the shuffle.
+    copied many times collapses before the shuffle.
     """
     return raw.groupBy("log_offset").agg(F.first("arrived_at").alias("arrived_at"), F.first("line").alias("line"))
 
@@ -92,11 +92,29 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
+def events_from_lines(raw: DataFrame) -> DataFrame:
+    """Valid typed events of raw log rows, one row per ``log_offset``.
+
+    Validity depends only on the line and copies of a record are exact, so
+    lines are parsed and filtered first and copies collapse afterwards: the
+    shuffle carries the parsed, pruned columns of valid records, never the raw
+    line (which may carry kilobytes of ignored trailing fields).
+    """
+    parsed = parse_behavior(raw).where(F.col("reason").isNull())
+    return parsed.select(*EVENT_COLUMNS).dropDuplicates(["log_offset"])
+
+
+def rejects_from_lines(raw: DataFrame) -> DataFrame:
+    """Rejected records of raw log rows with their line verbatim and reason, one row per ``log_offset``."""
+    parsed = parse_behavior(raw).where(F.col("reason").isNotNull())
+    return parsed.select(*REJECT_COLUMNS).dropDuplicates(["log_offset"])
+
+
 def behavior_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid behaviour events, one row per record."""
-    return valid_events(parse_behavior(distinct_records(read_behavior_lines(spark, base_dir))))
+    return events_from_lines(read_behavior_lines(spark, base_dir))
 
 
 def behavior_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected behaviour records, one row per record."""
-    return rejected_records(parse_behavior(distinct_records(read_behavior_lines(spark, base_dir))))
+    return rejects_from_lines(read_behavior_lines(spark, base_dir))
