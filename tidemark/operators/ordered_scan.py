@@ -119,4 +119,5 @@ def ordered_scan(
         combined = F.least(F.col(_OFFSET), F.col(_LOCAL))
     else:
         combined = F.coalesce(F.col(_OFFSET), F.lit(0)) + F.coalesce(F.col(_LOCAL), F.lit(0))
-    return joined.withColumn(out, combined).drop(_LOCAL, _OFFSET, BLOCK)
+    kept = [c for c in df.columns if c != out]
+    return joined.select(*kept, combined.alias(out))
