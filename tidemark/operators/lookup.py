@@ -47,6 +47,5 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, value_cols: Sequence[str],
     """
     side = dim.select(F.col(key), *[F.col(c) for c in value_cols], F.lit(True).alias(_MATCHED))
     joined = df.join(bounded_broadcast(side, max_broadcast_rows), on=key, how="left")
-    for c in value_cols:
-        joined = joined.withColumn(c, F.when(F.col(_MATCHED).isNull(), F.lit(default)).otherwise(F.col(c)))
-    return joined.drop(_MATCHED)
+    filled = [F.when(F.col(_MATCHED).isNull(), F.lit(default)).otherwise(F.col(c)).alias(c) for c in value_cols]
+    return joined.select(*[c for c in df.columns if c not in value_cols], *filled)
