@@ -46,9 +46,9 @@ def behavior_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_stats_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival hour: log rows, records, replayed copies, valid events and rejects by reason."""
     raw = read_behavior_lines(spark, base_dir)
-    records = raw.groupBy("log_offset").agg(
-        F.first("arrived_at").alias("arrived_at"), F.first("line").alias("line"),
-        F.count(F.lit(1)).alias("copies"))
+    # Copies are identical, so grouping by every column gives one row per
+    # record and a hash aggregate.
+    records = raw.groupBy("log_offset", "arrived_at", "line").agg(F.count(F.lit(1)).alias("copies"))
     parsed = parse_behavior(records)
     stats = parsed.groupBy(utc_hour_start("arrived_at").alias("hour_start")).agg(
         F.sum("copies").alias("log_rows"),

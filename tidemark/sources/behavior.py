@@ -43,10 +43,10 @@ def read_behavior_text(spark: SparkSession, path: str) -> DataFrame:
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per ``log_offset``.  Copies are exact, so any copy represents the record.
 
-    Planned as a partial (map-side) then final aggregate, so even a record
-    copied many times collapses before the shuffle.
+    Planned as a partial (map-side) then final aggregate on the offset alone,
+    which measured faster than grouping by every column.
     """
-    return raw.groupBy("log_offset").agg(F.first("arrived_at").alias("arrived_at"), F.first("line").alias("line"))
+    return raw.select("log_offset", "arrived_at", "line").dropDuplicates(["log_offset"])
 
 
 def _event_seconds_to_time(seconds: Column) -> Column:
@@ -60,26 +60,29 @@ def parse_behavior(records: DataFrame) -> DataFrame:
     ``too_few_fields`` when the line splits at commas into fewer than five
     fields, else ``bad_number`` when user, item, category or time is not an
     integer in the signed 64-bit range.  The action (field 4) is kept
-    verbatim, and fields after the fifth are ignored.
+    verbatim, and fields after the fifth are ignored -- so only the text before
+    the fifth comma is split, however long the rest of the line.
+
+    The work is staged in separate projections so that the split and each
+    field are computed once per row, not once per use.
     """
-    parts = F.split(F.col("line"), ",", -1)
-    user = strict_integer(field(parts, 0))
-    item = strict_integer(field(parts, 1))
-    category = strict_integer(field(parts, 2))
-    seconds = strict_integer(field(parts, 4))
-    reason = (
-        F.when(F.size(parts) < 5, F.lit(TOO_FEW_FIELDS))
-        .when(user.isNull() | item.isNull() | category.isNull() | seconds.isNull(), F.lit(BAD_NUMBER))
-    )
-    return records.select(
-        "*",
-        user.alias("user_id"),
-        item.alias("item_id"),
-        category.alias("category_id"),
-        field(parts, 3).alias("action"),
-        _event_seconds_to_time(seconds).alias("event_time"),
-        reason.alias("reason"),
+    fields = ["user_id", "item_id", "category_id", "action", "_seconds"]
+    split = records.withColumn("_parts", F.split(F.substring_index(F.col("line"), ",", len(fields)), ",", -1))
+    picked = split.select("*", F.size("_parts").alias("_n_fields"),
+                          *[field(F.col("_parts"), i).alias(f"_f{i}") for i in range(len(fields))])
+    typed = picked.select(
+        *records.columns, "_n_fields",
+        strict_integer(F.col("_f0")).alias("user_id"),
+        strict_integer(F.col("_f1")).alias("item_id"),
+        strict_integer(F.col("_f2")).alias("category_id"),
+        F.col("_f3").alias("action"),
+        strict_integer(F.col("_f4")).alias("_seconds"),
     )
+    numbers = [F.col(c) for c in ("user_id", "item_id", "category_id", "_seconds")]
+    bad = numbers[0].isNull() | numbers[1].isNull() | numbers[2].isNull() | numbers[3].isNull()
+    reason = F.when(F.col("_n_fields") < F.lit(len(fields)), F.lit(TOO_FEW_FIELDS)).when(bad, F.lit(BAD_NUMBER))
+    return typed.select(*records.columns, "user_id", "item_id", "category_id", "action",
+                        _event_seconds_to_time(F.col("_seconds")).alias("event_time"), reason.alias("reason"))
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
@@ -95,13 +98,15 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 def events_from_lines(raw: DataFrame) -> DataFrame:
     """Valid typed events of raw log rows, one row per ``log_offset``.
 
-    Validity depends only on the line and copies of a record are exact, so
-    lines are parsed and filtered first and copies collapse afterwards: the
-    shuffle carries the parsed, pruned columns of valid records, never the raw
-    line (which may carry kilobytes of ignored trailing fields).
+    Only the text before the fifth comma decides validity and values, so the
+    dedup shuffle carries that short head, never the raw line (which may
+    carry kilobytes of ignored trailing fields).  Parsing runs after the
+    shuffle, once per record rather than once per copy, spread over all
+    shuffle partitions however the input files are laid out.
     """
-    parsed = parse_behavior(raw).where(F.col("reason").isNull())
-    return parsed.select(*EVENT_COLUMNS).dropDuplicates(["log_offset"])
+    heads = raw.select("log_offset", "arrived_at", F.substring_index(F.col("line"), ",", 5).alias("line"))
+    parsed = parse_behavior(heads.dropDuplicates(["log_offset"]))
+    return parsed.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
 
 
 def rejects_from_lines(raw: DataFrame) -> DataFrame:
