@@ -222,10 +222,18 @@ def approx_daily_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_item_reach(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Views and an estimate of distinct viewers per item."""
+    """Views and distinct viewers per item.
+
+    The per-item error bound must hold for items with a handful of viewers,
+    where a single hash collision in a sketch is already more than 5%, and a
+    precise sketch per item would cost kilobytes of aggregation buffer for
+    each of millions of items.  So the count is exact: distinct (item, user)
+    pairs are reduced map-side, shuffled on both columns (a hot item spreads
+    over all tasks), and counted per item.
+    """
     views = _events(spark, base_dir).where(is_action("action", VIEW))
     return views.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("views"), approx_distinct("user_id").cast("double").alias("viewers_estimate"))
+        F.count(F.lit(1)).alias("views"), F.count_distinct("user_id").cast("double").alias("viewers_estimate"))
 
 
 def approx_hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
