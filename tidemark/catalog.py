@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import amounts, behavior, dimension, geocode, hot_items, words
+from tidemark.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +28,7 @@ JOBS: dict[str, Job] = {
     # Behaviour log ingest and summaries.
     "read_behavior": behavior.read_behavior,
     "behavior_rejects": behavior.behavior_rejects,
+    "behavior_stream_ingest": ingest.behavior_stream_ingest,
     "ingest_stats_hourly": behavior.ingest_stats_hourly,
     "item_view_totals": behavior.item_view_totals,
     "item_action_counts": behavior.item_action_counts,
