@@ -138,3 +138,59 @@ def test_stateful_word_and_amount_streams(spark):
         got = sorted_rows(spark.read.parquet(f"{root}/out/{name}").collect())
         want = sorted_rows(batch_fn(spark, f"{root}/tables").collect())
         assert got == want, name
+
+
+def test_keyed_tables_and_live_lookup(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans import behavior
+    from tidemark.streaming.hot_items import EVENTS_SCHEMA
+    from tidemark.streaming.keyed_tables import read_keyed_table, start_keyed_upserts
+    from tidemark.streaming.lookup import start_named_events
+
+    root = tempfile.mkdtemp(prefix="keyed-")
+    rows = _made_up_log(n=500, seed=21)
+    schema = "log_offset long, arrived_at timestamp, line string"
+    paths = IngestPaths.under(f"{root}/ingest")
+    dim_path = f"{root}/dim"
+    # Made-up dimension versions: 'cart' gets a new name between runs.
+    versions = [[("pv", "view", 1), ("cart", "basket", 1)], [("pv", "view", 1), ("cart", "basket", 1), ("cart", "cart", 2)]]
+    bounds = [0, 250, len(rows)]
+    for run, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        _write_parts(spark, rows[lo:hi], schema, f"{root}/log", [])
+        run_behavior_ingest(spark, f"{root}/log", paths)
+        spark.createDataFrame(versions[run], "action string, action_name string, version int") \
+            .write.mode("overwrite").parquet(dim_path)
+        for name, updates, transform in (
+                ("views", jobs.item_view_totals_updates, None),
+                ("latest", jobs.user_latest_event_updates, jobs.flatten_latest_event)):
+            events = stream_table(spark, paths.events, EVENTS_SCHEMA)
+            start_keyed_upserts(updates(events), f"{root}/{name}", f"{root}/ck/{name}",
+                                trigger={"availableNow": True}, transform=transform).awaitTermination()
+        events = stream_table(spark, paths.events, EVENTS_SCHEMA)
+        start_named_events(events, lambda s: s.read.parquet(dim_path), f"{root}/named", f"{root}/ck/named",
+                           trigger={"availableNow": True}).awaitTermination()
+
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/tables/behavior_lines.parquet")
+    tables = f"{root}/tables"
+    assert sorted_rows(read_keyed_table(spark, f"{root}/views", ["item_id"]).collect()) == \
+        sorted_rows(behavior.item_view_totals(spark, tables).collect())
+    assert sorted_rows(read_keyed_table(spark, f"{root}/latest", ["user_id"]).collect()) == \
+        sorted_rows(behavior.user_latest_event(spark, tables).collect())
+    named = spark.read.parquet(f"{root}/named")
+    assert named.count() == behavior.read_behavior(spark, tables).count()
+    carts = named.where(F.col("action") == "cart").groupBy("batch_id").agg(
+        F.collect_set("action_name").alias("names")).collect()
+    assert sorted(tuple(r.names) for r in carts) == [("basket",), ("cart",)]
+
+
+def test_wall_clock_totals_law(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.amounts import keyed_amounts
+    from tidemark.streaming.runs import wall_clock_totals
+
+    totals = wall_clock_totals(spark, small_dir)
+    amounts_sum = keyed_amounts(spark, small_dir).agg(F.sum("amount")).first()[0]
+    assert totals.agg(F.sum("total")).first()[0] == 5 * amounts_sum
+    assert totals.where(F.col("emit_second") != F.unix_seconds("window_end") - 1).count() == 0

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans import amounts, behavior, dimension, geocode, hot_items, words
-from tidemark.streaming import ingest
+from tidemark.streaming import ingest, runs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,11 +66,13 @@ JOBS: dict[str, Job] = {
     "totals_with_watermark": amounts.totals_with_watermark,
     "late_timed_amounts": amounts.late_timed_amounts,
     "sliding_amount_totals": amounts.sliding_amount_totals,
+    "wall_clock_totals": runs.wall_clock_totals,
     # Action dimension.
     "latest_action_names": dimension.latest_action_names,
     "named_events": dimension.named_events,
     "unnamed_actions": dimension.unnamed_actions,
     "hourly_action_counts": dimension.hourly_action_counts,
+    "live_dimension_lookup": runs.live_dimension_lookup,
     # Geocoding replies.
     "flatten_responses": geocode.flatten_responses,
     "geocode_addresses": geocode.geocode_addresses,

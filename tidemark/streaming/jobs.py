@@ -68,3 +68,38 @@ def run_to_table(result: DataFrame, path: str, checkpoint: str, trigger: dict |
     writer = (result.writeStream.format("parquet").outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
     writer.start().awaitTermination()
+
+
+def item_view_totals_updates(events: DataFrame) -> DataFrame:
+    """Update-mode aggregate of ``item_id, views, last_event_time`` over a stream of typed events."""
+    views = events.where(is_action("action", "pv"))
+    return views.groupBy("item_id").agg(F.count(F.lit(1)).alias("views"),
+                                        F.max("event_time").alias("last_event_time"))
+
+
+def user_latest_event_updates(events: DataFrame) -> DataFrame:
+    """Update-mode aggregate of each user's latest event by event time (ties to later arrival) and event count."""
+    return events.groupBy("user_id").agg(
+        F.max(F.struct("event_time", "arrived_at", "log_offset", "item_id", "action")).alias("latest"),
+        F.count(F.lit(1)).alias("events"))
+
+
+def flatten_latest_event(batch: DataFrame) -> DataFrame:
+    return batch.select("user_id", F.col("latest.log_offset").alias("log_offset"),
+                        F.col("latest.item_id").alias("item_id"), F.col("latest.action").alias("action"),
+                        F.col("latest.event_time").alias("event_time"), "events")
+
+
+def wall_clock_totals_updates(lines: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
+    """Keyed sums over sliding windows of the machine clock at processing time.
+
+    Every row of a micro-batch gets the batch's processing time, as a
+    processing-time window of the original job sees it; results are updated as
+    batches arrive.  Columns: ``window_start, window_end, account_key, total,
+    emit_second``.
+    """
+    rows = _valid_keyed(lines).withColumn("clock", F.current_timestamp())
+    sums = rows.groupBy(F.window("clock", size, slide).alias("w"), "account_key").agg(
+        F.sum(F.col("amount").cast("bigint")).alias("total"))
+    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "account_key",
+                       "total", (F.unix_seconds(F.col("w.end")) - F.lit(1)).alias("emit_second"))

@@ -1,0 +1,56 @@
+"""Keyed result tables kept current by a stream: merged, never rewritten.
+
+A streaming aggregation in update mode keeps the merged value of every key in
+Spark's state store (checkpointed, so a restart neither loses nor doubles an
+update) and emits, per micro-batch, only the keys that changed.  Those rows are
+appended to a changelog folder named after the batch id; a batch replayed after
+a failure overwrites its own folder, so the sink is idempotent.  The current
+table is the latest changelog row of each key, which :func:`read_keyed_table`
+computes with one grouped aggregate and :func:`compact` can materialise.
+
+For large key counts use the RocksDB state store provider
+(``spark.sql.streaming.stateStore.providerClass``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+BATCH_COLUMN = "batch_id"
+
+
+def start_keyed_upserts(updates: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None,
+                        transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Append each micro-batch's changed rows of an update-mode aggregation to the changelog at ``table_path``.
+
+    ``transform`` shapes a batch's rows before they are written (for example to
+    flatten a struct of the aggregate).
+    """
+    root = table_path.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = transform(batch) if transform else batch
+        rows.write.mode("overwrite").parquet(f"{root}/{BATCH_COLUMN}={batch_id}")
+
+    writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_batch))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def read_keyed_table(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The current table: for each key, its row from the latest batch that changed it."""
+    log = spark.read.parquet(table_path)
+    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_tm_row"))
+    return latest.select(*keys, *[F.col(f"_tm_row.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, table_path: str, keys: Sequence[str], out_path: str) -> None:
+    """Write the current table to ``out_path`` as a plain table (for example nightly)."""
+    read_keyed_table(spark, table_path, keys).write.mode("overwrite").parquet(out_path)
