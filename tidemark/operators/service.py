@@ -28,7 +28,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 Fetch = Callable[[str, float], tuple[int, str]]
 FetchFactory = Callable[[], Fetch]
 
-# The original job's limits: 10 requests in flight per task, 3000 ms each.
+# Default limits: 10 requests in flight per task, 3000 ms each.
 MAX_IN_FLIGHT = 10
 TIMEOUT_MS = 3000
 

@@ -1,7 +1,7 @@
 """Word jobs over the text-line feed: counts, running counts, count windows,
 time-windowed counts and rankings.
 
-Two tokenizers follow the splitting rule of the original jobs (see
+Two tokenizers follow Java's ``String.split`` rule (see
 :mod:`tidemark.functions.text`): the batch count cuts at every ASCII whitespace
 character, the streaming counts at the space character only.  Words are exact
 code-point strings; nothing is case-folded or normalised.

@@ -94,7 +94,7 @@ def wall_clock_totals_updates(lines: DataFrame, size: str = "5 seconds", slide:
     """Keyed sums over sliding windows of the machine clock at processing time.
 
     Every row of a micro-batch gets the batch's processing time, as a
-    processing-time window of the original job sees it; results are updated as
+    processing-time window sees it; results are updated as
     batches arrive.  Columns: ``window_start, window_end, account_key, total,
     emit_second``.
     """

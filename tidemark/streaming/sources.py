@@ -1,7 +1,7 @@
 """Streaming sources: folders of files read as unbounded feeds.
 
-A folder that files are added to plays the part of a live feed (a socket in
-the original jobs, which Spark reads on the driver and cannot replay).  File
+A folder that files are added to plays the part of a live feed (Spark's socket
+source reads on the driver and cannot replay, so it is not used).  File
 sources are replayable, so a restarted query resumes from its checkpoint
 without losing or repeating input.
 """
