@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from tidemark.operators.lateness import with_prior_max_time
-from tidemark.operators.windows import WINDOW_END_US, assign_windows
+from tidemark.operators.windows import WINDOW_END_US, assign_windows, window_totals
 
 MIN = 60_000_000
 
@@ -51,3 +51,17 @@ def test_late_rule_partitions_windows(spark):
         prior = us if prior is None else max(prior, us)
     assert got_kept == want_kept and got_late == want_late
     assert want_late, "the made-up data should contain late rows"
+
+
+def test_window_totals_equal_per_row_windows(spark):
+    df, _ = _events(spark, n=400, seed=4)
+    keyed = df.withColumn("key", F.col("pos") % F.lit(3)).withColumn("amount", F.col("pos") - F.lit(150))
+    marked = with_prior_max_time(keyed, "ts", ["pos"], out="prior_max_us")
+    for prior in (None, "prior_max_us"):
+        per_row = assign_windows(marked, "ts", "1 hour", "5 minutes", prior_max_us=prior, close_after=MIN)
+        want = {(r.key, r[WINDOW_END_US]): (r.total, r.n) for r in per_row.groupBy("key", WINDOW_END_US).agg(
+            F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")).collect()}
+        got = window_totals(marked, ["key"], "ts", "1 hour", "5 minutes",
+                            {"total": F.col("amount"), "n": F.lit(1).cast("bigint")}, prior_max_us=prior,
+                            close_after=MIN)
+        assert {(r.key, r[WINDOW_END_US]): (r.total, r.n) for r in got.collect()} == want

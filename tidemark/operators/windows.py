@@ -89,3 +89,38 @@ def micros_to_millis(col: Column | str) -> Column:
 def micros_to_timestamp(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_micros(c)
+
+
+def window_totals(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    size: str,
+    slide: str,
+    measures: dict[str, Column],
+    prior_max_us: str | None = None,
+    close_after: int = 0,
+) -> DataFrame:
+    """Sums of ``measures`` per key and window: ``keys..., window_end_us, measures...``.
+
+    The rows a window counts are those of :func:`assign_windows` (with the
+    same lateness rule when ``prior_max_us`` is given).  Rows are first summed
+    per key and range of windows they count in -- mostly one range per slide
+    -- and only those partial sums are fanned out to the ``size / slide``
+    windows, so the fan-out works on partial sums, not on every row.
+    """
+    size_us, slide_us = parse_interval_micros(size), parse_interval_micros(slide)
+    t = F.unix_micros(F.col(time_col))
+    first, last = _bounds(t, size_us, slide_us)
+    if prior_max_us is None:
+        lo = first
+    else:
+        pm = F.col(prior_max_us)
+        lo = F.when(pm.isNull(), first).otherwise(F.greatest(first, _first_open_slot(pm, close_after, slide_us)))
+    names = list(measures)
+    partial = (df.groupBy(*keys, lo.alias("_tm_lo"), last.alias("_tm_hi"))
+               .agg(*[F.sum(measures[n]).alias(n) for n in names])
+               .where(F.col("_tm_lo") <= F.col("_tm_hi")))
+    fanned = partial.select(*keys, F.explode(F.sequence("_tm_lo", "_tm_hi")).alias("_tm_slot"), *names)
+    summed = fanned.groupBy(*keys, "_tm_slot").agg(*[F.sum(n).alias(n) for n in names])
+    return summed.select(*keys, (F.col("_tm_slot") * F.lit(slide_us)).alias(WINDOW_END_US), *names)

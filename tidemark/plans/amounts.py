@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeslots import parse_interval_micros
 from tidemark.operators.lateness import closing_watermarks, with_prior_max_time
 from tidemark.operators.running import count_windows, occurrence_number, running_total
-from tidemark.operators.windows import WINDOW_END_US, assign_windows, micros_to_millis, micros_to_timestamp
+from tidemark.operators.windows import (
+    WINDOW_END_US,
+    assign_windows,
+    micros_to_millis,
+    micros_to_timestamp,
+    window_totals,
+)
 from tidemark.sources import amounts as src
 from tidemark.sources.tables import read_table
 
@@ -71,8 +77,7 @@ def recent_totals(spark: SparkSession, base_dir: str, size: str = "5 seconds", s
     the end, so ``emit_second`` is the end in epoch seconds minus one.
     """
     rows = src.keyed_amounts(spark, base_dir).select("arrived_at", "account_key", "amount")
-    windowed = assign_windows(rows, "arrived_at", size, slide)
-    sums = windowed.groupBy(WINDOW_END_US, "account_key").agg(F.sum(F.col("amount").cast("bigint")).alias("total"))
+    sums = window_totals(rows, ["account_key"], "arrived_at", size, slide, {"total": F.col("amount").cast("bigint")})
     size_us = parse_interval_micros(size)
     end_us = F.col(WINDOW_END_US)
     return sums.select(
@@ -130,7 +135,7 @@ def late_timed_amounts(spark: SparkSession, base_dir: str, size: str = "5 second
 def sliding_amount_totals(spark: SparkSession, base_dir: str, size: str = "1 minute",
                           slide: str = "10 seconds") -> DataFrame:
     """Per key, sums and row counts over sliding event-time windows, late rows left out of closed windows."""
-    windowed = _window_sums(timed_with_watermark(spark, base_dir), size, slide)
-    sums = windowed.groupBy(WINDOW_END_US, "account_key").agg(
-        F.sum(F.col("amount").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n_rows"))
+    sums = window_totals(timed_with_watermark(spark, base_dir), ["account_key"], "event_time", size, slide,
+                         {"total": F.col("amount").cast("bigint"), "n_rows": F.lit(1).cast("bigint")},
+                         prior_max_us=PRIOR_MAX, close_after=CLOSE_AFTER_US)
     return sums.select(micros_to_timestamp(WINDOW_END_US).alias("window_end"), "account_key", "total", "n_rows")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.actions import action_type, is_action
 from tidemark.operators.lateness import with_prior_max_time
 from tidemark.operators.ranking import top_n_per_group
-from tidemark.operators.windows import WINDOW_END_US, assign_windows, micros_to_millis
+from tidemark.operators.windows import WINDOW_END_US, assign_windows, micros_to_millis, window_totals
 from tidemark.sources.behavior import events_from_lines, read_behavior_lines
 
 # The flagship's parameters: one-hour windows every 5 minutes, a one-minute
@@ -50,15 +50,18 @@ def _rank(counts: DataFrame, key: str, value: str, extra_groups: tuple[str, ...]
     return ranked.select("window_end_ms", *extra_groups, "rnk", key, value)
 
 
-def _window_counts(windowed: DataFrame, key: str, value: str, extra_groups: tuple[str, ...] = ()) -> DataFrame:
-    return (windowed.groupBy(WINDOW_END_US, *extra_groups, key).agg(F.count(F.lit(1)).alias(value))
-            .select(micros_to_millis(WINDOW_END_US).alias("window_end_ms"), *extra_groups, key, value))
+def _window_counts(rows: DataFrame, key: str, value: str, extra_groups: tuple[str, ...] = (),
+                   late_rule: bool = True) -> DataFrame:
+    counts = window_totals(rows, [*extra_groups, key], "event_time", WINDOW_SIZE, WINDOW_SLIDE,
+                           {value: F.lit(1).cast("bigint")}, prior_max_us=PRIOR_MAX if late_rule else None,
+                           close_after=WATERMARK_DELAY_US)
+    return counts.select(micros_to_millis(WINDOW_END_US).alias("window_end_ms"), *extra_groups, key, value)
 
 
 def item_window_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counted views per item and window: ``window_end_ms, item_id, views``."""
     views = events_with_watermark(spark, base_dir).where(is_action("action", VIEW_ACTION))
-    return _window_counts(_windowed(views), "item_id", "views")
+    return _window_counts(views, "item_id", "views")
 
 
 def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 categories per window, counting the category on each view's own record."""
     views = events_with_watermark(spark, base_dir).where(is_action("action", VIEW_ACTION))
-    return _rank(_window_counts(_windowed(views), "category_id", "views"), "category_id", "views")
+    return _rank(_window_counts(views, "category_id", "views"), "category_id", "views")
 
 
 def hot_items_per_action(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def hot_items_per_action(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = (events_with_watermark(spark, base_dir)
              .withColumn("action_type", action_type("action"))
              .where(F.col("action_type").isNotNull()))
-    counts = _window_counts(_windowed(typed), "item_id", "n", extra_groups=("action_type",))
+    counts = _window_counts(typed, "item_id", "n", extra_groups=("action_type",))
     return _rank(counts, "item_id", "n", extra_groups=("action_type",))
 
 
@@ -100,8 +103,7 @@ def hot_items_all_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Backfill of the ranking counting every view, late or not, in all 12 of its windows."""
     raw = read_behavior_lines(spark, base_dir)
     views = events_from_lines(raw).where(is_action("action", VIEW_ACTION))
-    windowed = assign_windows(views, "event_time", WINDOW_SIZE, WINDOW_SLIDE)
-    return _rank(_window_counts(windowed, "item_id", "views"), "item_id", "views")
+    return _rank(_window_counts(views, "item_id", "views", late_rule=False), "item_id", "views")
 
 
 def ranking_report(spark: SparkSession, base_dir: str) -> DataFrame:

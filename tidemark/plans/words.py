@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import space_tokens, whitespace_tokens
 from tidemark.operators.ranking import top_n_overall, top_n_per_group
 from tidemark.operators.running import occurrence_number
-from tidemark.operators.windows import WINDOW_END_US, assign_windows, micros_to_millis, tumbling_start_us
+from tidemark.operators.windows import WINDOW_END_US, micros_to_millis, tumbling_start_us, window_totals
 from tidemark.sources.tables import read_table
 
 OCCURRENCE_ORDER = ("line_id", "pos")
@@ -79,8 +79,8 @@ def hot_words_per_window(spark: SparkSession, base_dir: str, size: str = "1 hour
                          top: int = 5) -> DataFrame:
     """Top words per sliding window of send time: ``window_end_ms, rnk, word, n``."""
     words = whitespace_words(read_word_lines(spark, base_dir), drop_empty=True)
-    windowed = assign_windows(words.select("sent_at", "word"), "sent_at", size, slide)
-    counts = (windowed.groupBy(WINDOW_END_US, "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = (window_totals(words.select("sent_at", "word"), ["word"], "sent_at", size, slide,
+                            {"n": F.lit(1).cast("bigint")})
               .select(micros_to_millis(WINDOW_END_US).alias("window_end_ms"), "word", "n"))
     ranked = top_n_per_group(counts, ["window_end_ms"], [F.col("n").desc(), F.col("word").asc()], top)
     return ranked.select("window_end_ms", "rnk", "word", "n")
