@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "approx_daily_users": behavior.approx_daily_users,
     "approx_item_reach": behavior.approx_item_reach,
     "approx_hot_items": behavior.approx_hot_items,
+    "item_conversion_funnel": behavior.item_conversion_funnel,
     # Text lines.
     "word_count": words.word_count,
     "running_word_count": words.running_word_count,

@@ -249,3 +249,24 @@ def approx_hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return (hits.join(F.broadcast(day_views), "day")
             .where(F.col("est_count") >= F.lit(0.0075) * F.col("day_views"))
             .select("day", "item_id", F.col("est_count").alias("est_views"), "day_views"))
+
+
+def item_conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per item and UTC day of event time: distinct viewers, carters and buyers, and buyers per viewer.
+
+    Actions are compared ignoring ASCII case.  Users are first reduced to one
+    row per (item, day, user, action type), shuffled on all four columns so a
+    hot item spreads over every task; the counts per item and day follow.
+    ``view_to_buy`` is buyers divided by viewers, NULL when the item had no
+    viewer that day.
+    """
+    events = _events(spark, base_dir)
+    typed = events.select("item_id", utc_day("event_time").alias("day"), "user_id",
+                          action_type("action").alias("action_type"))
+    pairs = typed.where(F.col("action_type").isin("pv", "cart", "buy")).distinct()
+    funnel = pairs.groupBy("item_id", "day").agg(
+        F.count_if(F.col("action_type") == F.lit("pv")).alias("viewers"),
+        F.count_if(F.col("action_type") == F.lit("cart")).alias("carters"),
+        F.count_if(F.col("action_type") == F.lit("buy")).alias("buyers"))
+    rate = F.when(F.col("viewers") > F.lit(0), F.col("buyers").cast("double") / F.col("viewers").cast("double"))
+    return funnel.select("item_id", "day", "viewers", "carters", "buyers", rate.alias("view_to_buy"))
