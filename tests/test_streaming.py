@@ -194,3 +194,56 @@ def test_wall_clock_totals_law(spark, small_dir):
     amounts_sum = keyed_amounts(spark, small_dir).agg(F.sum("amount")).first()[0]
     assert totals.agg(F.sum("total")).first()[0] == 5 * amounts_sum
     assert totals.where(F.col("emit_second") != F.unix_seconds("window_end") - 1).count() == 0
+
+
+def test_event_time_window_streams_match_batch(spark):
+    from tidemark.plans import behavior
+    from tidemark.streaming.hot_items import EVENTS_SCHEMA
+    from tidemark.streaming.sources import AMOUNT_LINES_SCHEMA as TIMED_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="windows-")
+    rng = random.Random(8)
+    # Made-up word lines and timed amount lines in time order, then a far-future sentinel that closes
+    # every real window.
+    word_rows = [(i, T0 + datetime.timedelta(seconds=7 * i), " ".join(rng.choice(["x", "y", "Y", "z,"])
+                                                                        for _ in range(rng.randrange(1, 5))))
+                 for i in range(200)]
+    word_rows.append((10**6, T0 + datetime.timedelta(days=2), "sentinel"))
+    timed_rows, t = [], int(T0.timestamp() * 1000)
+    for i in range(300):
+        t += rng.randrange(0, 1500)
+        timed_rows.append((i, T0 + datetime.timedelta(milliseconds=i), f"{t},k{rng.randrange(3)},{rng.randrange(100)}"))
+    timed_rows.append((10**6, T0 + datetime.timedelta(days=2), f"{t + 86_400_000},k0,0"))
+    _write_parts(spark, word_rows, WORD_LINES_SCHEMA, f"{root}/words", [60, 120])
+    _write_parts(spark, timed_rows, TIMED_SCHEMA, f"{root}/timed", [100, 200])
+    spark.createDataFrame(word_rows, WORD_LINES_SCHEMA).write.parquet(f"{root}/tables/word_lines.parquet")
+    spark.createDataFrame(timed_rows, TIMED_SCHEMA).write.parquet(f"{root}/tables/timed_amount_lines.parquet")
+    cutoff = T0 + datetime.timedelta(days=1)
+
+    cases = [
+        (jobs.windowed_word_count_stream, "words", WORD_LINES_SCHEMA, words.windowed_word_count, "window_start"),
+        (jobs.event_time_totals_stream, "timed", TIMED_SCHEMA, amounts.event_time_totals, "window_start"),
+        (jobs.sliding_amount_totals_stream, "timed", TIMED_SCHEMA, amounts.sliding_amount_totals, "window_end"),
+    ]
+    for stream_fn, folder, schema, batch_fn, time_col in cases:
+        name = stream_fn.__name__
+        lines = stream_table(spark, f"{root}/{folder}", schema, max_files_per_trigger=1)
+        jobs.run_to_table(stream_fn(lines), f"{root}/out/{name}", f"{root}/ck/{name}")
+        got = sorted_rows(spark.read.parquet(f"{root}/out/{name}").collect())
+        want = sorted_rows(r for r in batch_fn(spark, f"{root}/tables").collect()
+                           if r[time_col].replace(tzinfo=datetime.timezone.utc) < cutoff)
+        assert got == want and len(want) > 10, name
+
+    # Milestones over the ingested events, run after each ingest as deployed.
+    log_rows = _made_up_log(n=400, seed=31)
+    schema = "log_offset long, arrived_at timestamp, line string"
+    paths = IngestPaths.under(f"{root}/ingest")
+    for lo, hi in ((0, 150), (150, len(log_rows))):
+        _write_parts(spark, log_rows[lo:hi], schema, f"{root}/log", [])
+        run_behavior_ingest(spark, f"{root}/log", paths)
+        events = stream_table(spark, paths.events, EVENTS_SCHEMA)
+        jobs.run_to_table(jobs.view_milestones_stream(events, every=5), f"{root}/out/milestones", f"{root}/ck/ms")
+    spark.createDataFrame(log_rows, schema).coalesce(1).write.parquet(f"{root}/tables/behavior_lines.parquet")
+    got = sorted_rows(spark.read.parquet(f"{root}/out/milestones").collect())
+    want = sorted_rows(behavior.view_milestones(spark, f"{root}/tables", every=5).collect())
+    assert got == want and len(want) > 5

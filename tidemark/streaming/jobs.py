@@ -103,3 +103,41 @@ def wall_clock_totals_updates(lines: DataFrame, size: str = "5 seconds", slide:
         F.sum(F.col("amount").cast("bigint")).alias("total"))
     return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "account_key",
                        "total", (F.unix_seconds(F.col("w.end")) - F.lit(1)).alias("emit_second"))
+
+
+def windowed_word_count_stream(lines: DataFrame, size: str = "1 minute", delay: str = "0 seconds") -> DataFrame:
+    """``window_start, word, n`` per tumbling window of send time, each window emitted once when it closes."""
+    from tidemark.plans.words import whitespace_words
+
+    words = whitespace_words(lines.select("line_id", "sent_at", "line"), drop_empty=True)
+    counts = (words.withWatermark("sent_at", delay)
+              .groupBy(F.window("sent_at", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("n")))
+    return counts.select(F.col("w.start").alias("window_start"), "word", "n")
+
+
+def _valid_timed(lines: DataFrame) -> DataFrame:
+    from tidemark.sources.amounts import parse_timed
+
+    return parse_timed(lines).where(F.col("reason").isNull()).select("line_id", "event_time", "account_key", "amount")
+
+
+def event_time_totals_stream(lines: DataFrame, size: str = "5 seconds", delay: str = "0 seconds") -> DataFrame:
+    """``window_start, window_end, account_key, total`` per tumbling event-time window, emitted once on close.
+
+    Spark closes a window when the watermark reaches its end and judges
+    lateness per micro-batch; the batch job replays the per-row rule.
+    """
+    sums = (_valid_timed(lines).withWatermark("event_time", delay)
+            .groupBy(F.window("event_time", size).alias("w"), "account_key")
+            .agg(F.sum(F.col("amount").cast("bigint")).alias("total")))
+    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "account_key",
+                       "total")
+
+
+def sliding_amount_totals_stream(lines: DataFrame, size: str = "1 minute", slide: str = "10 seconds",
+                                 delay: str = "0 seconds") -> DataFrame:
+    """``window_end, account_key, total, n_rows`` per sliding event-time window, emitted once on close."""
+    sums = (_valid_timed(lines).withWatermark("event_time", delay)
+            .groupBy(F.window("event_time", size, slide).alias("w"), "account_key")
+            .agg(F.sum(F.col("amount").cast("bigint")).alias("total"), F.count(F.lit(1)).alias("n_rows")))
+    return sums.select(F.col("w.end").alias("window_end"), "account_key", "total", "n_rows")
