@@ -88,3 +88,23 @@ def test_keyed_and_timed_feeds(spark):
     assert got[4].account_key == " acct-1" and got[4].reason is None
     assert got[5].reason == "bad_number"
     assert parse_timed(timed).where(F.col("reason").isNull()).count() == 3
+
+
+def test_word_count_from_text_files(spark, scratch_dir):
+    from tidemark.plans.words import word_count_files
+
+    path = f"{scratch_dir}/lines.txt"
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write("a  b\n\nb\ta\r\n   \n")
+    got = {r.word: r["count"] for r in word_count_files(spark, path).collect()}
+    assert got == {"a": 2, "": 2, "b": 2}
+
+
+def test_report_lines_format(spark, scratch_dir):
+    from tidemark.plans.hot_items import report_lines, write_report
+
+    report = spark.createDataFrame([(1795392300000, 1795392300001, "(7,4,1795392300000)|(3,4,1795392300000)|")],
+                                   "window_end_ms long, fire_ms long, report string")
+    assert report_lines(report).first().value == "curTime=1795392300001:(7,4,1795392300000)|(3,4,1795392300000)|"
+    write_report(report, f"{scratch_dir}/report")
+    assert spark.read.text(f"{scratch_dir}/report").count() == 1

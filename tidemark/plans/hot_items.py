@@ -125,3 +125,8 @@ def report_lines(report: DataFrame) -> DataFrame:
     """The text lines the ranking sink writes: ``curTime=<fire_ms>:<report>``."""
     return report.select(F.concat(F.lit("curTime="), F.col("fire_ms").cast("string"), F.lit(":"),
                                   F.col("report")).alias("value"))
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Write the report lines as text files under ``path`` (overwritten)."""
+    report_lines(report).write.mode("overwrite").text(path)

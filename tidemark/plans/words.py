@@ -36,16 +36,35 @@ def space_words(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.posexplode(space_tokens("line")).alias("pos", "word")).drop("line")
 
 
-def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every token, the empty token included: ``word, count``.
+def count_words(lines: DataFrame) -> DataFrame:
+    """Occurrences of every whitespace token of a ``line`` column, the empty token included: ``word, count``.
 
     A partial count per task runs before the shuffle, so a word holding a
     tenth of all tokens moves as one row per task.
     """
-    words = whitespace_words(read_word_lines(spark, base_dir))
+    words = lines.select(F.explode(whitespace_tokens("line")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of plain text files (a file, a folder or a glob) as a ``line`` column.
+
+    A trailing carriage return stays part of the line, as the tokenizers
+    expect.
+    """
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
+def word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every token over the text-line feed, the empty token included: ``word, count``."""
+    return count_words(read_word_lines(spark, base_dir))
+
+
+def word_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every token over plain text files."""
+    return count_words(read_text_lines(spark, path))
+
+
 def _numbered_space_words(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = read_word_lines(spark, base_dir)
     words = space_words(lines.select("line_id", "line"))
