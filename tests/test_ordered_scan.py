@@ -59,3 +59,32 @@ def test_closing_watermarks_brute_force(spark):
         reached = [v for v in running if v >= thr]
         want[thr] = reached[0] if reached else -1
     assert got == want
+
+
+def test_heavy_order_value_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.ordered_scan import BLOCK, with_blocks
+
+    rng = random.Random(12)
+    # Made-up arrivals: 40% of the rows share one arrival time, as after a bulk load.
+    rows = []
+    for offset in range(4000):
+        arrival = 5_000 if rng.random() < 0.4 else rng.randrange(0, 10_000)
+        rows.append((arrival, offset, rng.randrange(0, 1000)))
+    df = spark.createDataFrame(rows, "arrival long, offset long, v long")
+    blocked = with_blocks(df, ["arrival", "offset"], blocks=20)
+    sizes = [r["count"] for r in blocked.groupBy(BLOCK).count().collect()]
+    assert max(sizes) <= 3 * len(rows) / 20
+    # Blocks follow the (arrival, offset) order.
+    spans = blocked.groupBy(BLOCK).agg(F.min(F.struct("arrival", "offset")).alias("lo"),
+                                       F.max(F.struct("arrival", "offset")).alias("hi")).orderBy(BLOCK).collect()
+    for a, b in zip(spans, spans[1:]):
+        assert tuple(a.hi) < tuple(b.lo)
+    got = {(r.arrival, r.offset): r.out for r in
+           ordered_scan(df, ["arrival", "offset"], "v", "max", "out", inclusive=False, blocks=20).collect()}
+    best, want = None, {}
+    for arrival, offset, v in sorted(rows):
+        want[(arrival, offset)] = best
+        best = v if best is None else max(best, v)
+    assert got == want

@@ -18,6 +18,8 @@ scan runs in two phases over blocks of the order:
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -45,31 +47,52 @@ def _block_key(df: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def with_blocks(df: DataFrame, column: str, blocks: int | None = None,
+def with_blocks(df: DataFrame, order_by: str | Sequence[str], blocks: int | None = None,
                 relative_error: float | None = None, sample_from: DataFrame | None = None) -> DataFrame:
-    """Add the ``BLOCK`` column: the quantile block of ``column`` (0 is the lowest).
-
-    ``blocks`` defaults to twice the shuffle parallelism.  Boundaries come from
-    one pass over ``column`` of ``sample_from`` (default ``df``); pass a cheaper
-    frame holding the same column, such as the raw table before parsing, to
-    keep that pass to a single-column scan.  Only ``blocks - 1`` boundary values
-    reach the driver.
+    """Add the ``BLOCK`` column: consecutive ranges of the order, lowest first, of similar row counts.
+
+    ``blocks`` defaults to twice the shuffle parallelism.  Boundaries are
+    approximate quantiles of the first order column, from one pass over
+    ``sample_from`` (default ``df``); pass a cheaper frame holding the same
+    columns, such as the raw table before parsing, to keep that pass to a
+    narrow scan.  A value holding many rows (say, one arrival time stamped on
+    a third of the log) shows up as a repeated boundary: it gets blocks of
+    its own, split by quantiles of the second order column, so no block is
+    much larger than ``1 / blocks`` of the rows.  Only the boundaries reach
+    the driver: at most ``blocks`` values per level.
     """
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
     n = blocks or 2 * shuffle_partitions(df.sparkSession)
-    keyed = df.withColumn(_BKEY, _block_key(df, column))
-    if n > 1:
-        err = relative_error if relative_error is not None else 1.0 / (10 * n)
-        probs = [i / n for i in range(1, n)]
-        source = sample_from if sample_from is not None else df
-        sampled = source.select(_block_key(source, column).alias(_BKEY))
-        cuts = sorted(set(sampled.approxQuantile(_BKEY, probs, err)))
-    else:
-        cuts = []
-    splits = [float("-inf"), *cuts, float("inf")]
-    if len(splits) == 2:
-        return keyed.drop(_BKEY).withColumn(BLOCK, F.lit(0))
-    bucketed = Bucketizer(splits=splits, inputCol=_BKEY, outputCol=BLOCK, handleInvalid="keep").transform(keyed)
-    return bucketed.withColumn(BLOCK, F.col(BLOCK).cast("int")).drop(_BKEY)
+    if n <= 1:
+        return df.withColumn(BLOCK, F.lit(0).cast("bigint"))
+    source = sample_from if sample_from is not None else df
+    err = relative_error if relative_error is not None else 1.0 / (10 * n)
+    lead = source.select(_block_key(source, order[0]).alias(_BKEY))
+    cuts = lead.approxQuantile(_BKEY, [i / n for i in range(1, n)], err)
+    repeats = Counter(cuts)
+    heavy = sorted(v for v, c in repeats.items() if c > 1)
+    # Each heavy value v gets the bucket [v, next double after v) to itself.
+    splits = sorted({float("-inf"), float("inf"), *cuts, *(math.nextafter(v, math.inf) for v in heavy)})
+    keyed = df.withColumn(_BKEY, _block_key(df, order[0]))
+    outer = Bucketizer(splits=splits, inputCol=_BKEY, outputCol="_tm_outer", handleInvalid="keep").transform(keyed)
+    inner = F.lit(0)
+    # A heavy value repeated as k boundaries holds about k / n of the rows, so
+    # it is cut into k + 1 sub-blocks of about 1 / n each.
+    parts = min(n, max(repeats.values(), default=1) + 1)
+    if heavy and len(order) > 1 and order[1] in source.columns:
+        tie = _block_key(source, order[1])
+        wanted = source.select(_block_key(source, order[0]).alias(_BKEY), tie.alias("_tm_tie")).where(
+            F.col(_BKEY).isin(heavy))
+        per_value = wanted.groupBy(_BKEY).agg(F.percentile_approx(
+            "_tm_tie", [i / parts for i in range(1, parts)], min(10_000_000, 100 * parts)).alias("_tm_cuts"))
+        sub = {row[_BKEY]: sorted(set(row["_tm_cuts"])) for row in per_value.collect()}
+        tie_here = _block_key(df, order[1])
+        inner = F.lit(0)
+        for value, value_cuts in sub.items():
+            count_below = F.size(F.filter(F.array(*[F.lit(c) for c in value_cuts]), lambda c: c <= tie_here))
+            inner = F.when(F.col(_BKEY) == F.lit(value), count_below).otherwise(inner)
+    block = F.col("_tm_outer").cast("bigint") * F.lit(parts + 1).cast("bigint") + inner.cast("bigint")
+    return outer.withColumn(BLOCK, block).drop(_BKEY, "_tm_outer")
 
 
 def ordered_scan(
@@ -97,7 +120,7 @@ def ordered_scan(
     keys = list(keys)
     agg = _AGGS[how]
     val = F.col(value) if isinstance(value, str) else value
-    base = with_blocks(df.withColumn(_LOCAL, val), order_by[0], blocks, sample_from=sample_from)
+    base = with_blocks(df.withColumn(_LOCAL, val), order_by, blocks, sample_from=sample_from)
 
     order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
     end = Window.currentRow if inclusive else -1

@@ -91,7 +91,7 @@ def recent_totals(spark: SparkSession, base_dir: str, size: str = "5 seconds", s
 def timed_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid timed rows with ``prior_max_us``: the largest event time of valid rows before each."""
     rows = src.timed_amounts(spark, base_dir)
-    raw = read_table(spark, base_dir, "timed_amount_lines").select("arrived_at")
+    raw = read_table(spark, base_dir, "timed_amount_lines").select("arrived_at", "line_id")
     return with_prior_max_time(rows, "event_time", ARRIVAL_ORDER, out=PRIOR_MAX, sample_from=raw)
 
 
