@@ -247,3 +247,19 @@ def test_event_time_window_streams_match_batch(spark):
     got = sorted_rows(spark.read.parquet(f"{root}/out/milestones").collect())
     want = sorted_rows(behavior.view_milestones(spark, f"{root}/tables", every=5).collect())
     assert got == want and len(want) > 5
+
+
+def test_hot_items_stream_run(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.hot_items import hot_items_all_views
+    from tidemark.sources.behavior import behavior_events
+    from tidemark.streaming.runs import hot_items_stream
+
+    streamed = sorted_rows(hot_items_stream(spark, small_dir).collect())
+    # One micro-batch sees the whole table, so every view counts; windows the final watermark
+    # (latest event time minus one minute) has not passed stay open.
+    latest_ms = behavior_events(spark, small_dir).agg(F.max(F.unix_millis("event_time"))).first()[0]
+    closed = sorted_rows(r for r in hot_items_all_views(spark, small_dir).collect()
+                         if r.window_end_ms <= latest_ms - 60_000)
+    assert streamed == closed and streamed

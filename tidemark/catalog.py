@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "hot_categories": hot_items.hot_categories,
     "hot_items_per_action": hot_items.hot_items_per_action,
     "ranking_report": hot_items.ranking_report,
+    "hot_items_stream": runs.hot_items_stream,
     # Behaviour log ingest and summaries.
     "read_behavior": behavior.read_behavior,
     "behavior_rejects": behavior.behavior_rejects,

@@ -16,6 +16,7 @@ from tidemark.sources.behavior import EVENT_COLUMNS
 from tidemark.sources.tables import table_path
 from tidemark.streaming import jobs
 from tidemark.streaming.ingest import IngestPaths, run_behavior_ingest
+from tidemark.streaming.hot_items import EVENTS_SCHEMA, read_rankings, run_hot_items
 from tidemark.streaming.keyed_tables import read_keyed_table, start_keyed_upserts
 from tidemark.streaming.lookup import start_named_events
 from tidemark.streaming.sources import AMOUNT_LINES_SCHEMA, stream_table
@@ -39,12 +40,22 @@ def live_dimension_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_dir(spark, "live-lookup")
     paths = IngestPaths.under(f"{root}/ingest")
     run_behavior_ingest(spark, table_path(base_dir, "behavior_lines"), paths)
-    events = stream_table(spark, paths.events, _events_schema(spark, paths.events))
+    events = stream_table(spark, paths.events, EVENTS_SCHEMA)
     query = start_named_events(events, lambda s: read_action_names(s, base_dir), f"{root}/named",
                                f"{root}/_checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
     return spark.read.parquet(f"{root}/named").select(*EVENT_COLUMNS, "action_name")
 
 
-def _events_schema(spark: SparkSession, path: str):
-    return spark.read.parquet(path).select(*EVENT_COLUMNS).schema
+def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the flagship as its streams run: ingest the log, rank each window once it closes.
+
+    Returns the rankings written: ``window_end_ms, rnk, item_id, views``.
+    Windows the final watermark has not yet passed are still open and not in
+    the result; lateness follows Spark's per-micro-batch watermark.
+    """
+    root = fresh_dir(spark, "hot-items-stream")
+    paths = IngestPaths.under(f"{root}/ingest")
+    run_behavior_ingest(spark, table_path(base_dir, "behavior_lines"), paths)
+    run_hot_items(spark, paths.events, f"{root}/rankings", f"{root}/_checkpoint")
+    return read_rankings(spark, f"{root}/rankings")
