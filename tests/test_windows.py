@@ -57,11 +57,11 @@ def test_window_totals_equal_per_row_windows(spark):
     df, _ = _events(spark, n=400, seed=4)
     keyed = df.withColumn("key", F.col("pos") % F.lit(3)).withColumn("amount", F.col("pos") - F.lit(150))
     marked = with_prior_max_time(keyed, "ts", ["pos"], out="prior_max_us")
-    for prior in (None, "prior_max_us"):
+    for prior, pre in ((None, False), (None, True), ("prior_max_us", False), ("prior_max_us", True)):
         per_row = assign_windows(marked, "ts", "1 hour", "5 minutes", prior_max_us=prior, close_after=MIN)
         want = {(r.key, r[WINDOW_END_US]): (r.total, r.n) for r in per_row.groupBy("key", WINDOW_END_US).agg(
             F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")).collect()}
         got = window_totals(marked, ["key"], "ts", "1 hour", "5 minutes",
                             {"total": F.col("amount"), "n": F.lit(1).cast("bigint")}, prior_max_us=prior,
-                            close_after=MIN)
+                            close_after=MIN, preaggregate=pre)
         assert {(r.key, r[WINDOW_END_US]): (r.total, r.n) for r in got.collect()} == want

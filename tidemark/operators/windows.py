@@ -100,15 +100,23 @@ def window_totals(
     measures: dict[str, Column],
     prior_max_us: str | None = None,
     close_after: int = 0,
+    preaggregate: bool = False,
 ) -> DataFrame:
     """Sums of ``measures`` per key and window: ``keys..., window_end_us, measures...``.
 
     The rows a window counts are those of :func:`assign_windows` (with the
-    same lateness rule when ``prior_max_us`` is given).  Rows are first summed
-    per key and range of windows they count in -- mostly one range per slide
-    -- and only those partial sums are fanned out to the ``size / slide``
-    windows, so the fan-out works on partial sums, not on every row.
+    same lateness rule when ``prior_max_us`` is given).  By default each row
+    is fanned out to its windows inside generated code and summed map-side
+    before the shuffle.  With ``preaggregate`` rows are first summed per key
+    and range of windows they count in (mostly one range per slide), and only
+    those sums are fanned out: one more shuffle, but the fan-out then works on
+    sums instead of rows.  That pays when many rows share a key and slide --
+    words under a steep frequency law measured 1.7x faster -- and costs about
+    2x when keys and slides are nearly unique per row, as for items.
     """
+    if not preaggregate:
+        windowed = assign_windows(df, time_col, size, slide, prior_max_us=prior_max_us, close_after=close_after)
+        return windowed.groupBy(*keys, WINDOW_END_US).agg(*[F.sum(c).alias(n) for n, c in measures.items()])
     size_us, slide_us = parse_interval_micros(size), parse_interval_micros(slide)
     t = F.unix_micros(F.col(time_col))
     first, last = _bounds(t, size_us, slide_us)

@@ -99,7 +99,7 @@ def hot_words_per_window(spark: SparkSession, base_dir: str, size: str = "1 hour
     """Top words per sliding window of send time: ``window_end_ms, rnk, word, n``."""
     words = whitespace_words(read_word_lines(spark, base_dir), drop_empty=True)
     counts = (window_totals(words.select("sent_at", "word"), ["word"], "sent_at", size, slide,
-                            {"n": F.lit(1).cast("bigint")})
+                            {"n": F.lit(1).cast("bigint")}, preaggregate=True)
               .select(micros_to_millis(WINDOW_END_US).alias("window_end_ms"), "word", "n"))
     ranked = top_n_per_group(counts, ["window_end_ms"], [F.col("n").desc(), F.col("word").asc()], top)
     return ranked.select("window_end_ms", "rnk", "word", "n")
