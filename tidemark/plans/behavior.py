@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.actions import action_type, ascii_lower, is_action
 from tidemark.functions.timeslots import utc_day, utc_hour_start
 from tidemark.operators.distinct_sets import count_sets, id_sets
+from tidemark.operators.lookup import bounded_broadcast
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.running import occurrence_number
 from tidemark.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -246,7 +247,8 @@ def approx_hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     day_views = views.groupBy("day").agg(F.count(F.lit(1)).alias("day_views"))
     hits = heavy_hitters(views.select("day", "item_id"), ["day"], "item_id", min_share=0.01,
                          report_share=0.0075, max_items=200)
-    return (hits.join(F.broadcast(day_views), "day")
+    # One row per day of event time; broadcast only after a bounded count proves it small.
+    return (hits.join(bounded_broadcast(day_views), "day")
             .where(F.col("est_count") >= F.lit(0.0075) * F.col("day_views"))
             .select("day", "item_id", F.col("est_count").alias("est_views"), "day_views"))
 
