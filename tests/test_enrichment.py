@@ -81,3 +81,29 @@ def test_call_service_bounds_and_defaults(spark):
     assert got[0][:3] == (True, "ab", 2.0) and got[3][:3] == (True, "abc", 3.0)
     assert got[1] == (False, "", 0.0, 500) and got[2] == (False, "", 0.0, 500)
     assert got[4][0] is True and got[4][2] == 0.0
+
+
+def test_geocode_live_over_addresses_table(spark, scratch_dir):
+    import datetime
+
+    from tidemark.plans.geocode import geocode_live
+
+    # Made-up addresses, and a made-up service that answers from the text alone.
+    rows = [(1, "北京市海淀区 1号", datetime.datetime(2026, 11, 23)), (2, "A & B Rd #3", datetime.datetime(2026, 11, 23)),
+            (3, None, datetime.datetime(2026, 11, 23)), (4, "北京市海淀区 1号", datetime.datetime(2026, 11, 23))]
+    base = f"{scratch_dir}/geo"
+    spark.createDataFrame(rows, "address_id long, address string, submitted_at timestamp") \
+        .write.mode("overwrite").parquet(f"{base}/addresses.parquet")
+
+    def factory():
+        def fetch(query, timeout_s):
+            if not query:
+                return 200, '{"status":347,"message":"no match"}'
+            return 200, '{"result":{"title":"T%d","location":{"lng":%d.5,"lat":1}}}' % (len(query), len(query))
+
+        return fetch
+
+    got = {r.address_id: (r.address, r.ok, r.title, r.lng) for r in geocode_live(spark, base, factory).collect()}
+    assert got[1] == got[4] == ("北京市海淀区 1号", True, "T9", 9.5)
+    assert got[2] == ("A & B Rd #3", True, "T11", 11.5)
+    assert got[3] == (None, False, "", 0.0)
