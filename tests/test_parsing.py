@@ -108,3 +108,15 @@ def test_report_lines_format(spark, scratch_dir):
     assert report_lines(report).first().value == "curTime=1795392300001:(7,4,1795392300000)|(3,4,1795392300000)|"
     write_report(report, f"{scratch_dir}/report")
     assert spark.read.text(f"{scratch_dir}/report").count() == 1
+
+
+def test_write_behavior_tables(spark, scratch_dir):
+    from tidemark.plans.behavior import write_behavior_tables
+
+    base = f"{scratch_dir}/behavior-tables"
+    # Made-up log: a valid record, its replayed copy, and a malformed line.
+    _log(spark, [(0, "1,2,3,pv,100"), (0, "1,2,3,pv,100"), (1, "bad")]).write.mode("overwrite").parquet(
+        f"{base}/behavior_lines.parquet")
+    write_behavior_tables(spark, base, f"{base}/events", f"{base}/rejects")
+    assert [r.log_offset for r in spark.read.parquet(f"{base}/events").collect()] == [0]
+    assert [(r.log_offset, r.reason) for r in spark.read.parquet(f"{base}/rejects").collect()] == [(1, "too_few_fields")]

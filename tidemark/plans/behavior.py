@@ -272,3 +272,12 @@ def item_conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("action_type") == F.lit("buy")).alias("buyers"))
     rate = F.when(F.col("viewers") > F.lit(0), F.col("buyers").cast("double") / F.col("viewers").cast("double"))
     return funnel.select("item_id", "day", "viewers", "carters", "buyers", rate.alias("view_to_buy"))
+
+
+def write_behavior_tables(spark: SparkSession, base_dir: str, events_path: str, rejects_path: str) -> None:
+    """Write the typed events and the quarantine of the behaviour log as parquet tables (overwritten).
+
+    Later jobs can read the events table instead of parsing the raw log again.
+    """
+    read_behavior(spark, base_dir).write.mode("overwrite").parquet(events_path)
+    behavior_rejects(spark, base_dir).write.mode("overwrite").parquet(rejects_path)
