@@ -30,9 +30,11 @@ def read_behavior_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_behavior_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a plain text behaviour file as a log: the offset is the line position.
+    """Lines of plain text behaviour files as a log.
 
-    For files written by other tools; ``arrived_at`` is the read time.
+    For files written by other tools.  ``log_offset`` is unique and rises in
+    reading order (file split, then line), with gaps between splits, so it
+    orders records as they were read; ``arrived_at`` is the read time.
     """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     return (lines.withColumn("log_offset", F.monotonically_increasing_id())
