@@ -7,7 +7,9 @@ Every job reads the raw log, collapses replayed copies to one record per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.actions import action_type, ascii_lower, is_action
@@ -47,9 +49,11 @@ def behavior_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_stats_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival hour: log rows, records, replayed copies, valid events and rejects by reason."""
     raw = read_behavior_lines(spark, base_dir)
-    # Copies are identical, so grouping by every column gives one row per
-    # record and a hash aggregate.
-    records = raw.groupBy("log_offset", "arrived_at", "line").agg(F.count(F.lit(1)).alias("copies"))
+    # Copies are identical and validity depends only on the text before the
+    # fifth comma, so grouping by offset, arrival time and that head gives one
+    # row per record without shuffling long trailing fields.
+    heads = raw.select("log_offset", "arrived_at", F.substring_index(F.col("line"), ",", 5).alias("line"))
+    records = heads.groupBy("log_offset", "arrived_at", "line").agg(F.count(F.lit(1)).alias("copies"))
     parsed = parse_behavior(records)
     stats = parsed.groupBy(utc_hour_start("arrived_at").alias("hour_start")).agg(
         F.sum("copies").alias("log_rows"),
@@ -68,7 +72,7 @@ def item_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.groupBy("item_id").agg(F.count(F.lit(1)).alias("views"), F.max("event_time").alias("last_event_time"))
 
 
-def _action_counts(events: DataFrame, keys: list, extra=()) -> DataFrame:
+def _action_counts(events: DataFrame, keys: list[str], extra: Sequence[Column] = ()) -> DataFrame:
     low = ascii_lower("action")
     return events.groupBy(*keys).agg(
         F.count_if(low == F.lit("pv")).alias("views"),
