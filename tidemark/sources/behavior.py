@@ -42,15 +42,6 @@ def read_behavior_text(spark: SparkSession, path: str) -> DataFrame:
             .select("log_offset", "arrived_at", "line"))
 
 
-def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per ``log_offset``.  Copies are exact, so any copy represents the record.
-
-    Planned as a partial (map-side) then final aggregate on the offset alone,
-    which measured faster than grouping by every column.
-    """
-    return raw.select("log_offset", "arrived_at", "line").dropDuplicates(["log_offset"])
-
-
 def _event_seconds_to_time(seconds: Column) -> Column:
     return F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
@@ -87,16 +78,6 @@ def parse_behavior(records: DataFrame) -> DataFrame:
                         _event_seconds_to_time(F.col("_seconds")).alias("event_time"), reason.alias("reason"))
 
 
-def valid_events(parsed: DataFrame) -> DataFrame:
-    """Typed events of the valid records."""
-    return parsed.where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
-
-
-def rejected_records(parsed: DataFrame) -> DataFrame:
-    """The quarantine side output: invalid records with their line verbatim and the reason."""
-    return parsed.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-
-
 def events_from_lines(raw: DataFrame) -> DataFrame:
     """Valid typed events of raw log rows, one row per ``log_offset``.
 
