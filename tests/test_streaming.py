@@ -263,3 +263,24 @@ def test_hot_items_stream_run(spark, small_dir):
     closed = sorted_rows(r for r in hot_items_all_views(spark, small_dir).collect()
                          if r.window_end_ms <= latest_ms - 60_000)
     assert streamed == closed and streamed
+
+
+def test_console_and_text_sinks(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.streaming.sinks import start_console, start_text_lines
+
+    root = tempfile.mkdtemp(prefix="sinks-")
+    # Made-up word lines.
+    _write_parts(spark, [(i, _at_sec(i), f"w{i % 3}") for i in range(9)], WORD_LINES_SCHEMA, f"{root}/words", [4])
+    lines = stream_table(spark, f"{root}/words", WORD_LINES_SCHEMA, max_files_per_trigger=1)
+    start_console(lines.select("line_id", "line"), one_writer=True, trigger={"availableNow": True},
+                  checkpoint=f"{root}/ck/console").awaitTermination()
+    report = lines.select(F.concat(F.lit("line="), F.col("line")).alias("value"))
+    start_text_lines(report, "value", f"{root}/text", f"{root}/ck/text",
+                     trigger={"availableNow": True}).awaitTermination()
+    assert sorted(r.value for r in spark.read.text(f"{root}/text").collect()) == sorted(f"line=w{i % 3}" for i in range(9))
+
+
+def _at_sec(i):
+    return T0 + datetime.timedelta(seconds=i)
