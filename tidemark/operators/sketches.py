@@ -32,21 +32,24 @@ def approx_quantiles(col: str | Column, levels: Sequence[float], accuracy: int =
 
 
 def heavy_hitters(df: DataFrame, group_cols: Sequence[str], item_col: str, min_share: float,
-                  report_share: float, max_items: int) -> DataFrame:
-    """Candidate heavy hitters per group: ``(groups..., item, est_count)``.
-
-    A frequent-items sketch per group, built map-side and merged, keeps the
-    ``max_items`` most frequent items with estimated counts.  The caller
-    compares ``est_count`` with the group's exact total and reports items at
-    ``report_share`` or more; with the sketch's count error below ``min_share -
-    report_share`` every item at ``min_share`` is reported.  ``max_items`` must
-    be at least ``1 / report_share`` so no qualifying item is cut.
+                  report_share: float, max_items: int, total_col: str = "total") -> DataFrame:
+    """Heavy hitters per group: ``(groups..., item, est_count, total)``.
+
+    One aggregation per group builds a frequent-items sketch (map-side, then
+    merged) of at most ``max_items`` candidates with estimated counts, and the
+    group's exact row count in ``total_col``.  Items whose estimate reaches
+    ``report_share`` of the group are reported; with the sketch's count error
+    below ``min_share - report_share``, every item at ``min_share`` is among
+    them.  ``max_items`` must be at least ``1 / report_share`` so no qualifying
+    item is cut.
     """
     if max_items * report_share < 1:
         raise ValueError("max_items must be at least 1 / report_share")
     sketched = df.groupBy(*group_cols).agg(
         F.call_function("approx_top_k", F.col(item_col), F.lit(max_items),
-                        F.lit(FREQUENT_ITEMS_TRACKED)).alias("_tm_top"))
-    exploded = sketched.select(*group_cols, F.explode("_tm_top").alias("_tm_hit"))
-    return exploded.select(*group_cols, F.col("_tm_hit.item").alias(item_col),
-                           F.col("_tm_hit.count").cast("bigint").alias("est_count"))
+                        F.lit(FREQUENT_ITEMS_TRACKED)).alias("_tm_top"),
+        F.count(F.lit(1)).alias(total_col))
+    exploded = sketched.select(*group_cols, total_col, F.explode("_tm_top").alias("_tm_hit"))
+    hits = exploded.select(*group_cols, F.col("_tm_hit.item").alias(item_col),
+                           F.col("_tm_hit.count").cast("bigint").alias("est_count"), total_col)
+    return hits.where(F.col("est_count") >= F.lit(report_share) * F.col(total_col))

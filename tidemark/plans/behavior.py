@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.actions import action_type, ascii_lower, is_action
 from tidemark.functions.timeslots import utc_day, utc_hour_start
 from tidemark.operators.distinct_sets import count_sets, id_sets
-from tidemark.operators.lookup import bounded_broadcast
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.running import occurrence_number
 from tidemark.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -244,17 +243,14 @@ def approx_item_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heavy-hitter items per UTC day: each with at least 1% of the day's views, with estimated counts.
 
-    Each day's exact view count is a grouped count joined back (one row per
-    day), so no day is ever gathered into a single task.
+    One aggregation per day holds both the frequent-items sketch and the
+    day's exact view count, so the views are read once and nothing is joined.
     """
-    views = _events(spark, base_dir).where(is_action("action", VIEW)).withColumn("day", utc_day("event_time"))
-    day_views = views.groupBy("day").agg(F.count(F.lit(1)).alias("day_views"))
-    hits = heavy_hitters(views.select("day", "item_id"), ["day"], "item_id", min_share=0.01,
-                         report_share=0.0075, max_items=200)
-    # One row per day of event time; broadcast only after a bounded count proves it small.
-    return (hits.join(bounded_broadcast(day_views), "day")
-            .where(F.col("est_count") >= F.lit(0.0075) * F.col("day_views"))
-            .select("day", "item_id", F.col("est_count").alias("est_views"), "day_views"))
+    views = _events(spark, base_dir).where(is_action("action", VIEW)).select(
+        utc_day("event_time").alias("day"), "item_id")
+    hits = heavy_hitters(views, ["day"], "item_id", min_share=0.01, report_share=0.0075, max_items=200,
+                         total_col="day_views")
+    return hits.select("day", "item_id", F.col("est_count").alias("est_views"), "day_views")
 
 
 def item_conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
