@@ -80,4 +80,5 @@ JOBS: dict[str, Job] = {
     "geocode_addresses": geocode.geocode_addresses,
     "geocode_failures": geocode.geocode_failures,
     "geocode_by_district": geocode.geocode_by_district,
+    "address_repeats": geocode.address_repeats,
 }
