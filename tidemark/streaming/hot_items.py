@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from tidemark.functions.actions import is_action
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.plans.hot_items import TOP_N, VIEW_ACTION, WINDOW_SIZE, WINDOW_SLIDE
-from tidemark.streaming.sources import stream_table
+from tidemark.streaming.sources import DEFAULT_FILES_PER_TRIGGER, stream_table
 
 WATERMARK_DELAY = "1 minute"
 
@@ -75,7 +75,7 @@ def start_hot_items(events: DataFrame, out_path: str, checkpoint: str, trigger:
 
 
 def run_hot_items(spark: SparkSession, events_path: str, out_path: str, checkpoint: str,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Rank everything now in the events table folder and stop; resumes from the checkpoint if rerun."""
     events = stream_table(spark, events_path, EVENTS_SCHEMA, max_files_per_trigger)
     start_hot_items(events, out_path, checkpoint, trigger={"availableNow": True}).awaitTermination()

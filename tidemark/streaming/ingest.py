@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.session import fresh_dir
 from tidemark.sources.behavior import EVENT_COLUMNS, REJECT_COLUMNS, parse_behavior
 from tidemark.sources.tables import table_path
-from tidemark.streaming.sources import BEHAVIOR_LINES_SCHEMA, stream_table
+from tidemark.streaming.sources import BEHAVIOR_LINES_SCHEMA, DEFAULT_FILES_PER_TRIGGER, stream_table
 
 # How far arrivals may move on before a replayed copy is no longer recognised.
 REPLAY_HORIZON = "10 minutes"
@@ -72,7 +72,7 @@ def start_behavior_ingest(raw: DataFrame, paths: IngestPaths, trigger: dict | No
 
 
 def run_behavior_ingest(spark: SparkSession, source_path: str, paths: IngestPaths,
-                        max_files_per_trigger: int | None = None) -> None:
+                        max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> None:
     """Process everything now under ``source_path`` and stop; resumes from the checkpoints if rerun."""
     raw = stream_table(spark, source_path, BEHAVIOR_LINES_SCHEMA, max_files_per_trigger)
     for query in start_behavior_ingest(raw, paths, trigger={"availableNow": True}):

@@ -23,6 +23,10 @@ WORD_LINES_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
+# Files taken per micro-batch unless the caller says otherwise, so a backlog is
+# processed in bounded batches (keyed state sorts a key's rows of one batch).
+DEFAULT_FILES_PER_TRIGGER = 100
+
 AMOUNT_LINES_SCHEMA = StructType([
     StructField("line_id", LongType()),
     StructField("arrived_at", TimestampType()),
@@ -37,8 +41,8 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hadoop_path).isDirectory()
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
-                 fmt: str = "parquet") -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema: StructType,
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, fmt: str = "parquet") -> DataFrame:
     """Rows of the files under ``path`` as a stream; files are taken oldest first.
 
     ``path`` is normally a folder that files land in.  A single file is read
@@ -54,7 +58,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType, max_files_p
     return reader.option("pathGlobFilter", name).load(folder)
 
 
-def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_text_lines(spark: SparkSession, path: str,
+                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Lines of plain text files under ``path`` as a stream of ``line`` rows."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
