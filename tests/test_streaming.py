@@ -284,3 +284,20 @@ def test_console_and_text_sinks(spark):
 
 def _at_sec(i):
     return T0 + datetime.timedelta(seconds=i)
+
+
+def test_keyed_state_survives_restarts(spark):
+    root = tempfile.mkdtemp(prefix="restart-")
+    rng = random.Random(17)
+    # Made-up keyed amount lines, delivered in three parts with a stop and restart after each.
+    rows = [(i, T0 + datetime.timedelta(seconds=i), f"k{rng.randrange(3)},{rng.randrange(-9, 99)}") for i in range(240)]
+    spark.createDataFrame(rows, AMOUNT_LINES_SCHEMA).write.parquet(f"{root}/tables/keyed_amount_lines.parquet")
+    for lo, hi in ((0, 70), (70, 160), (160, 240)):
+        _write_parts(spark, rows[lo:hi], AMOUNT_LINES_SCHEMA, f"{root}/feed", [])
+        for fn in (jobs.count_window_amounts_stream, jobs.running_amount_totals_stream):
+            lines = stream_table(spark, f"{root}/feed", AMOUNT_LINES_SCHEMA)
+            jobs.run_to_table(fn(lines), f"{root}/out/{fn.__name__}", f"{root}/ck/{fn.__name__}")
+    for fn, batch_fn in ((jobs.count_window_amounts_stream, amounts.count_window_amounts),
+                         (jobs.running_amount_totals_stream, amounts.running_amount_totals)):
+        got = sorted_rows(spark.read.parquet(f"{root}/out/{fn.__name__}").collect())
+        assert got == sorted_rows(batch_fn(spark, f"{root}/tables").collect()), fn.__name__
