@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "hot_items_per_action": hot_items.hot_items_per_action,
     "ranking_report": hot_items.ranking_report,
     "hot_items_stream": runs.hot_items_stream,
+    "late_share_hourly": hot_items.late_share_hourly,
     # Behaviour log ingest and summaries.
     "read_behavior": behavior.read_behavior,
     "behavior_rejects": behavior.behavior_rejects,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.actions import action_type, is_action
+from tidemark.functions.timeslots import utc_hour_start
 from tidemark.operators.lateness import with_prior_max_time
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.windows import WINDOW_END_US, assign_windows, micros_to_millis, window_totals
@@ -130,3 +131,25 @@ def report_lines(report: DataFrame) -> DataFrame:
 def write_report(report: DataFrame, path: str) -> None:
     """Write the report lines as text files under ``path`` (overwritten)."""
     report_lines(report).write.mode("overwrite").text(path)
+
+
+def late_share_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per arrival hour, the share of valid records behind the running maximum of event time.
+
+    A record is behind by ``d`` when the largest event time among valid
+    records that arrived before it exceeds its own by more than ``d``.  The
+    shares at 1 minute, 5 minutes and 1 hour show how many records a
+    watermark of that delay would treat as late, to choose the delay from the
+    data.  Columns: ``hour_start, records, share_1m, share_5m, share_1h``.
+    """
+    events = events_with_watermark(spark, base_dir)
+    behind = F.col(PRIOR_MAX) - F.unix_micros("event_time")
+    minute = 60 * 1_000_000
+    counts = events.groupBy(utc_hour_start("arrived_at").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(behind > F.lit(minute)).alias("_late_1m"),
+        F.count_if(behind > F.lit(5 * minute)).alias("_late_5m"),
+        F.count_if(behind > F.lit(60 * minute)).alias("_late_1h"))
+    return counts.select("hour_start", "records", *[
+        (F.col(f"_late_{d}").cast("double") / F.col("records").cast("double")).alias(f"share_{d}")
+        for d in ("1m", "5m", "1h")])
