@@ -1,7 +1,8 @@
-"""Every batch job of the library by name.
+"""Every job of the library by name.
 
 Each job is a function ``(spark, base_dir) -> DataFrame`` reading the raw
-tables stored as ``<base_dir>/<table>.parquet``.  ``python -m tidemark`` runs one
+tables stored as ``<base_dir>/<table>.parquet``; stream jobs appear as one
+scheduled run over what is there.  ``python -m tidemark`` runs one
 and writes its result.
 """
 
