@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.hashing import distinct, shingle_hashes, text_slices, word_hashes
+from tidemark.llm.hashing import distinct, shingle_hashes, small_batches, text_slices, word_hashes
 from tidemark.llm.ordering import BLOCK, in_id_order, with_id_blocks
 
 KEPT_FRACTION = 16
@@ -96,7 +96,7 @@ _CHANGE_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint
 
 def _edit_and_compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     held: list = []  # the last row so far, waiting for the one after it
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = batch.column("body").fill_null("")
         rows = held + list(zip(batch.column("doc").to_pylist(), texts.to_pylist(),
                                batch.column("guest").to_pylist(), sketches(texts, width)))

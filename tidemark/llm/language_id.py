@@ -35,7 +35,7 @@ _SLOT = (mix(np.arange(2**16, dtype=np.uint64)) & np.uint64(0xFFFFFF)).astype(np
 
 def trigram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, matrix of trigram counts) of consecutive slices of rows."""
-    for row, end, data, offsets in text_slices(texts):
+    for row, end, data, offsets in text_slices(texts, rows=500):
         letters = _LETTER[data]
         padded = np.concatenate([np.zeros(1, np.uint32), letters, np.zeros(1, np.uint32)])
         slots = (_SLOT[(padded[:-2] << np.uint32(8)) | padded[1:-1]] + padded[2:] * np.uint32(40503)) % np.uint32(FEATURES)

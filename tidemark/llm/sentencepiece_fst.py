@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.hashing import small_batches
 from tidemark.llm.unit_cache import UnitCache
 
 MARK = "▁"
@@ -71,7 +72,7 @@ class PieceTransducer:
         for piece in self._ids:
             self._reach[piece[:2]] = max(len(piece), self._reach.get(piece[:2], 1))
         self._unknown = 10 - min(self._scores.values(), default=0)
-        self._apart = UnitCache(lambda pair: self._merged(pair[0] + pair[1]) == list(pair), 1_000_000)
+        self._apart = UnitCache(lambda pair: self._merged(pair[0] + pair[1]) == list(pair))
         self._whole = {piece for piece in self._ids if self._merged(piece) == [piece]} if self._bpe else self._ids
         self._joined = {piece[i:i + 2] for piece in self._ids for i in range(len(piece) - 1)}
         self._words = UnitCache(self._encode_word)
@@ -163,7 +164,7 @@ class PieceTransducer:
 
 def _with_pieces(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     transducer = PieceTransducer(model)
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = batch.column(batch.num_columns - 1).fill_null("").to_pylist()
         encoded = [transducer.encode(text) for text in texts]
         bounds = np.concatenate([[0], np.cumsum([len(ids) for ids in encoded], dtype=np.int64)])

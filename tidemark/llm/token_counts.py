@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.hashing import small_batches
 from tidemark.llm.unit_cache import UnitCache
 
 #: The pattern by which the vocabulary's texts are split before pairs are joined.
@@ -74,7 +75,7 @@ def count_in_sections(text: bytes, lengths: np.ndarray, sections: list[tuple[int
 def _count(batches: Iterator[pa.RecordBatch], ranks: bytes, by_last: bool) -> Iterator[pa.RecordBatch]:
     encoder = ByteLevelEncoder(ranks)
     part = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("tokens", pa.int64())])
-    for batch in batches:
+    for batch in small_batches(batches):
         totals, counts, others = [], [], []
         for text, sections in zip(batch.column(1).cast(pa.binary()).fill_null(b"").to_pylist(), batch.column(2).to_pylist()):
             spans = None if sections is None else sorted((s["start"], s["end"]) for s in sections)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import simple8b
+from tidemark.llm.hashing import small_batches
 from tidemark.llm.ordering import BLOCK, in_id_order, with_id_blocks
 from tidemark.llm.unit_cache import UnitCache
 
@@ -61,7 +62,7 @@ def lower_case_word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
     encode, written = lower_case_word_encoder(tokenizer_json), 0
     end = np.array([end_id], dtype="<u4").tobytes()
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = batch.column("body").cast(pa.binary()).fill_null(b"")
         packed = [encode(text.as_py()) + end for text in texts]
         sizes = np.array([len(ids) // 4 for ids in packed])
@@ -88,7 +89,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         ids = [decode_document(words, chunks, n) for words, chunks, n in zip(
             batch.column("words").to_pylist(), batch.column("chunks").to_pylist(), batch.column("n_tokens").to_pylist())]
         yield pa.record_batch([*batch.columns[:3], pa.array(ids, pa.list_(pa.int32()))],
@@ -117,7 +118,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         sums, counts = [], []
         for words, chunks, n in zip(batch.column("words").to_pylist(), batch.column("chunks").to_pylist(),
                                     batch.column("n_tokens").to_pylist()):
