@@ -5,8 +5,8 @@ The join is exact.  It has three steps:
 1. *Who could link?*  Two sets that reach the threshold differ in at most D hashes, and D follows from the
    smaller size.  The hash range is cut into more than D parts, so at least one part holds the same hashes
    in both sets.  Documents meet on the hash of such a part; documents that meet, directly or through
-   others, form a neighbourhood.  Passages shared by otherwise different documents do not bring them
-   together, since a part mixes hashes from the whole text.
+   others, form a neighbourhood.  Shingles of widespread passages are left out of the parts, or documents
+   that share nothing else would meet; as all sets leave out the same ones, no link is lost.
 2. *Who does link?*  Each neighbourhood is arranged as a signature tree.  A node holds the OR of its sets'
    token bitmaps and the range of their sizes.  Two trees (or one with itself) are traversed together; a
    pair of nodes is left as soon as its largest possible overlap is too small, or when both sides are
@@ -31,6 +31,9 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.hashing import mix, powers, shingle_sets
 
 BLOCK_SETS = 2000
+#: A shingle is common if this share of a batch's different sets has it; at most so many are left out.
+COMMON_SHARE = 0.001
+MOST_COMMON = 50_000
 _LEAF = 8
 _SIZE_STEP = 1.4
 
@@ -58,19 +61,22 @@ def size_classes(largest: int) -> list[int]:
     return bounds
 
 
-def meeting_keys(hashes: np.ndarray, threshold: Threshold) -> np.ndarray:
+def meeting_keys(hashes: np.ndarray, threshold: Threshold, common: np.ndarray) -> np.ndarray:
     """Keys of which any two linked sets share at least one.
 
     A pair belongs to the size class of its smaller set, so a set gives keys for its own class and for each
     lower one from which it can still be reached.  With ``m`` parts and at most D differing hashes, m - D
     parts agree.  Some of these could be empty in both sets, and empty parts must not make documents meet:
     ``spare`` further parts make up for them.  A set with more empty parts than that (a rare case) gives
-    keys for its empty parts too, which only meet the keys of other such sets.
+    keys for its empty parts too, which only meet the keys of other such sets.  ``common``: sorted hashes to
+    leave out, the same for all sets.
     """
     size = len(hashes)
     if not size:
         return np.empty(0, np.uint64)
     bounds, keys = size_classes(size), []
+    if len(common):
+        hashes = hashes[common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] != hashes]
     weighed = mix(hashes ^ np.uint64(0x5851F42D4C957F2D))
     for k in range(len(bounds) - 2, -1, -1):
         largest = bounds[k + 1] - 1
@@ -78,11 +84,11 @@ def meeting_keys(hashes: np.ndarray, threshold: Threshold) -> np.ndarray:
             break
         differing = threshold.differing(largest)
         expected_empty = (differing + 1) * np.exp(-bounds[k] / (differing + 1))
-        spare = int(np.ceil(expected_empty + 3 * np.sqrt(expected_empty))) if differing else 0
+        spare = int(np.ceil(expected_empty + 5 * np.sqrt(expected_empty))) if differing else 0
         parts = differing + 1 + spare
         edges = np.searchsorted(hashes, np.arange(parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts))
-        filled = np.diff(np.append(edges, size)) > 0
-        sums = np.add.reduceat(weighed, edges[filled])
+        filled = np.diff(np.append(edges, len(hashes))) > 0
+        sums = np.add.reduceat(weighed, edges[filled]) if len(hashes) else weighed
         tags = mix(np.arange(parts, dtype=np.uint64) + np.uint64(k << 40))
         keys.append(mix(sums ^ tags[filled]))
         if parts - filled.sum() > spare:
@@ -99,16 +105,28 @@ def set_id(hashes: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Size and identity of each set; the first row of a batch also has the shingles common in the batch."""
+    common_type = pa.list_(pa.struct([("hash", pa.int64()), ("times", pa.int64())]))
     for batch in batches:
-        sizes, ids = [], []
+        sizes, ids, seen = [], [], {}
         for hashes in shingle_sets(batch.column(1), width):
             sizes.append(len(hashes))
             ids.append(set_id(hashes))
-        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-                              names=["doc", "n_shingles", "set_id"])
-
-
-def _meetings(batches: Iterator[pa.RecordBatch], width: int, threshold: Threshold) -> Iterator[pa.RecordBatch]:
+            seen[ids[-1]] = hashes
+        if not ids:
+            continue
+        ordered = np.sort(np.concatenate(list(seen.values())))
+        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, int)
+        times = np.diff(np.append(starts, len(ordered)))
+        often = times >= max(3, len(seen) * COMMON_SHARE)
+        common = [{"hash": h, "times": n} for h, n in zip(ordered[starts[often]].astype(np.int64).tolist(), times[often].tolist())]
+        yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+                               pa.array([common] + [None] * (len(ids) - 1), common_type)],
+                              names=["doc", "n_shingles", "set_id", "common"])
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], width: int, threshold: Threshold,
+              common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows (key, set_id, met): the sets that give a key; ``met`` names another set already seen with it.
 
     Sets that meet within a batch are linked on the spot and pass the key on only once, so a key that many
@@ -117,7 +135,7 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, threshold: Threshol
     for batch in batches:
         keys, owners = [], []
         for hashes in shingle_sets(batch.column(0), width):
-            own = meeting_keys(hashes, threshold)
+            own = meeting_keys(hashes, threshold, common)
             keys.append(own)
             owners.append(np.full(len(own), set_id(hashes), dtype=np.int64))
         if not keys:
@@ -234,9 +252,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     limit = Threshold(*threshold)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("body"))
     described = texts.mapInArrow(lambda it: _describe(it, width),
-                                 "doc long, n_shingles long, set_id long").checkpoint()
-
-    keyed = texts.select("body").mapInArrow(lambda it: _meetings(it, width, limit), "key long, set_id long, met long")
+                                 "doc long, n_shingles long, set_id long, "
+                                 "common array<struct<hash:bigint,times:bigint>>").checkpoint()
+    often = described.select(F.inline("common")).groupBy("hash").agg(F.sum("times").alias("times"))
+    common = np.sort(np.array([row["hash"] for row in often.orderBy(F.desc("times"), "hash").limit(MOST_COMMON).collect()],
+                              dtype=np.int64).astype(np.uint64))
+
+    keyed = texts.select("body").mapInArrow(lambda it: _meetings(it, width, limit, common),
+                                              "key long, set_id long, met long")
     first = F.min("set_id").over(Window.partitionBy("key").orderBy("set_id"))
     met = keyed.withColumn("first", first).select(
         "set_id", F.explode(F.array("met", "first")).alias("other")).where("set_id != other")
