@@ -18,6 +18,7 @@ each worker remembers those of recurring words.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -162,8 +163,12 @@ class PieceTransducer:
         return (joined[1:] if self._prefix and joined[:1] == b" " else joined).decode("utf-8", "replace")
 
 
+#: A worker keeps the compiled model, and the words it remembers, for its next tasks.
+compiled = functools.lru_cache(maxsize=1)(PieceTransducer)
+
+
 def _with_pieces(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
-    transducer = PieceTransducer(model)
+    transducer = compiled(model)
     for batch in small_batches(batches):
         texts = batch.column(batch.num_columns - 1).fill_null("").to_pylist()
         encoded = [transducer.encode(text) for text in texts]

@@ -9,6 +9,7 @@ the section that holds its first character (or, by choice, its last one).
 from __future__ import annotations
 
 import base64
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,10 @@ class ByteLevelEncoder:
         return np.frombuffer(self._ids(first) + b"".join([self._words[word] for word in words]), dtype=np.uint32)
 
 
+#: A worker keeps the encoder, and the words it remembers, for its next tasks.
+encoder_for = functools.lru_cache(maxsize=1)(ByteLevelEncoder)
+
+
 def count_in_sections(text: bytes, lengths: np.ndarray, sections: list[tuple[int, int]] | None,
                       by_last: bool) -> tuple[list[tuple[int, int, int]], int]:
     """(start, end, tokens) of each section, in characters, and the number of tokens in none.
@@ -73,7 +78,7 @@ def count_in_sections(text: bytes, lengths: np.ndarray, sections: list[tuple[int
 
 
 def _count(batches: Iterator[pa.RecordBatch], ranks: bytes, by_last: bool) -> Iterator[pa.RecordBatch]:
-    encoder = ByteLevelEncoder(ranks)
+    encoder = encoder_for(ranks)
     part = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("tokens", pa.int64())])
     for batch in small_batches(batches):
         totals, counts, others = [], [], []

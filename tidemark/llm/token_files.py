@@ -11,6 +11,7 @@ ranges of ids (``part``, counted in the same order):
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -31,12 +32,13 @@ _FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, words
 _WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
+@functools.lru_cache(maxsize=1)
 def lower_case_word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
     """Encodes a text with a vocabulary that lower-cases and drops white space; gives 32-bit ids as bytes.
 
     Such a vocabulary never joins across white space, so a text's ids are those of its words in turn, and each
     worker asks the tokenizer only for words it does not remember.  Punctuation at a word's end is always
-    split off, so words are remembered without it.
+    split off, so words are remembered without it.  A worker keeps the encoder for its next tasks.
     """
     from tokenizers import Tokenizer, pre_tokenizers
 
@@ -88,18 +90,23 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                                               _FILE_SCHEMA).write.parquet(path)
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        ids = [decode_document(words, chunks, n) for words, chunks, n in zip(
-            batch.column("words").to_pylist(), batch.column("chunks").to_pylist(), batch.column("n_tokens").to_pylist())]
-        yield pa.record_batch([*batch.columns[:3], pa.array(ids, pa.list_(pa.int32()))],
-                              names=["doc_id", "start", "n_tokens", "ids"])
+def decode_documents(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of the batch's documents one after another, and where each document starts (with the end)."""
+    words, tokens = batch.column("words").to_pylist(), batch.column("n_tokens").to_pylist()
+    cuts, sizes, before = [], [], 0
+    for packed, chunks, n in zip(words, batch.column("chunks").to_pylist(), tokens):
+        cuts += [before + at for at in chunks[:-1]]
+        sizes += [CHUNK] * (len(chunks) - 2) + [n - CHUNK * (len(chunks) - 2)]
+        before += len(packed) // 8
+    ids = simple8b.decode(np.frombuffer(b"".join(words), dtype="<u8"), np.array([*cuts, before]), np.array(sizes))
+    return ids.astype("<u4"), np.concatenate([[0], np.cumsum(tokens)])
 
 
-def decode_document(words: bytes, chunks: list[int], n_tokens: int) -> np.ndarray:
-    sizes = np.full(len(chunks) - 1, CHUNK)
-    sizes[-1] = n_tokens - CHUNK * (len(sizes) - 1)
-    return simple8b.decode(np.frombuffer(words, dtype="<u8"), np.array(chunks), sizes).astype(np.uint32)
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        ids, bounds = decode_documents(batch)
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.astype(np.int32)))
+        yield pa.record_batch([*batch.columns[:3], lists], names=["doc_id", "start", "n_tokens", "ids"])
 
 
 def _with_starts(spark: SparkSession, path: str) -> DataFrame:
@@ -119,13 +126,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        sums, counts = [], []
-        for words, chunks, n in zip(batch.column("words").to_pylist(), batch.column("chunks").to_pylist(),
-                                    batch.column("n_tokens").to_pylist()):
-            ids = decode_document(words, chunks, n)
-            counts.append(len(ids))
-            sums.append(zlib.crc32(ids.astype("<u4").tobytes()))
-        yield pa.record_batch([*batch.columns[:2], pa.array(counts, pa.int64()), pa.array(sums, pa.int64())],
+        ids, bounds = decode_documents(batch)
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        yield pa.record_batch([*batch.columns[:2], pa.array(np.diff(bounds)), pa.array(sums, pa.int64())],
                               names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
