@@ -15,6 +15,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from tidemark.llm.unit_cache import UnitCache
 CHUNK = 4096
 _FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, words binary, chunks array<int>"
 _WORD = re.compile("[a-zß-öø-ÿ]+")
+#: Byte-level vocabularies write bytes that are no visible Latin-1 character as those from U+0100 on, in order.
+_ALPHABET = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -40,22 +43,22 @@ def lower_case_word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
     worker asks the tokenizer only for words it does not remember.  Punctuation at a word's end is always
     split off, so words are remembered without it.  A worker keeps the encoder for its next tasks.
     """
-    from tokenizers import Tokenizer, pre_tokenizers
+    from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    to_alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenize = tokenizer.model.tokenize
 
     def encode(word: bytes) -> bytes:
         core = word.rstrip(b".,;:!?|")
-        if core != word and core.decode()[-1:].isalpha():
-            return known[core] + known[word[len(core):]]
-        text = word.decode()
-        plain = word.lower().decode()
-        if _WORD.fullmatch(plain):
-            ids = [token.id for token in tokenizer.model.tokenize(to_alphabet.pre_tokenize_str(plain)[0][0])]
+        plain = core.lower()
+        # Special tokens are told by their case and start with "<".
+        if plain != word and b"<" not in word and plain.decode()[-1:].isalpha():
+            return known[plain] + known[word[len(core):]] if len(core) < len(word) else known[plain]
+        if _WORD.fullmatch(word.decode()):
+            ids = [token.id for token in tokenize(word.decode("latin-1").translate(_ALPHABET))]
         else:
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     known = UnitCache(encode)
     return lambda text: b"".join([known[word] for word in text.split()])
