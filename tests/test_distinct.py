@@ -1,4 +1,4 @@
-"""Exact distinct counts agree between the bitmap and the pair forms, for dense and sparse ids."""
+"""Exact distinct counts, for ids close together and far apart."""
 
 from __future__ import annotations
 
@@ -6,17 +6,16 @@ import random
 
 import pytest
 
-from tidemark.operators.distinct_sets import distinct_counts, ids_are_dense, id_sets, merge_sets, count_sets
+from tidemark.operators.distinct_sets import distinct_counts, id_sets, merge_sets, count_sets
 
 
 @pytest.mark.parametrize("sparse", [False, True])
-def test_both_forms_match_brute_force(spark, sparse):
+def test_counts_match_brute_force(spark, sparse):
     rng = random.Random(5)
     draw = (lambda: rng.randrange(-2**62, 2**62)) if sparse else (lambda: rng.randrange(-70_000, 70_000))
     # One group holds a third of the rows; a few NULL ids are left out.
     rows = [(0 if rng.random() < 0.34 else rng.randrange(1, 5), draw()) for _ in range(3000)] + [(1, None)]
     df = spark.createDataFrame(rows, "g int, id long")
-    assert ids_are_dense(df, "id") is (not sparse)
     truth = {}
     for g, i in rows:
         if i is not None:
@@ -24,9 +23,7 @@ def test_both_forms_match_brute_force(spark, sparse):
             truth[g][0].add(i)
             truth[g][1] += 1
     want = sorted((g, len(v[0]), v[1]) for g, v in truth.items())
-    for dense in (True, False):
-        got = sorted(map(tuple, distinct_counts(df, ["g"], "id", "n", dense, rows_out="rows").collect()))
-        assert got == want
+    assert sorted(map(tuple, distinct_counts(df, ["g"], "id", "n", rows_out="rows").collect())) == want
 
 
 def test_hour_sets_merge_without_double_counting(spark):

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 MICROS_PER_MS = 1000
 MICROS_PER_SECOND = 1_000_000
+# The earliest whole second that a timestamp can hold.
+_FIRST_SECOND = -9_223_372_036_854
 
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Floor division of a long column by a positive integer constant."""
     d = F.lit(divisor).cast("bigint")
-    return F.call_function("div", value - F.pmod(value, d), d)
+    below = F.when((value < 0) & (F.pmod(value, d) != 0), F.lit(1)).otherwise(F.lit(0))
+    return F.call_function("div", value, d) - below.cast("bigint")
 
 
 def epoch_micros(ts: Column | str) -> Column:
@@ -53,4 +56,5 @@ def utc_day(ts: Column | str) -> Column:
 def utc_hour_start(ts: Column | str) -> Column:
     """The timestamp truncated to its UTC hour, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_seconds(floor_div(F.unix_seconds(c), 3_600) * F.lit(3_600))
+    start = floor_div(F.unix_seconds(c), 3_600) * F.lit(3_600)
+    return F.timestamp_seconds(F.greatest(start, F.lit(_FIRST_SECOND)))

@@ -35,39 +35,16 @@ def count_sets(sets: DataFrame, group_cols: Sequence[str], out: str, extra_aggs:
     return sets.groupBy(*group_cols).agg(F.sum(F.bitmap_count(BITMAP)).cast("bigint").alias(out), *extra_aggs)
 
 
-# A bitmap bucket costs 4 KB and an exact (group, id) pair about 16 bytes, so
-# bitmaps pay off when a bucket holds at least this many distinct ids on average.
-DENSE_IDS_PER_BUCKET = 256
-
-
-def ids_are_dense(ids: DataFrame, id_col: str) -> bool:
-    """Whether ``id_col`` fills bitmap buckets densely enough for bitmaps to be the cheaper exact form.
-
-    One narrow aggregation with two distinct-count sketches; only two numbers
-    reach the driver.
-    """
-    stats = ids.where(F.col(id_col).isNotNull()).agg(
-        F.approx_count_distinct(id_col).alias("ids"),
-        F.approx_count_distinct(F.bitmap_bucket_number(id_col)).alias("buckets")).first()
-    return not stats["buckets"] or stats["ids"] / stats["buckets"] >= DENSE_IDS_PER_BUCKET
-
-
-def distinct_counts(df: DataFrame, group_cols: Sequence[str], id_col: str, out: str, dense: bool,
+def distinct_counts(df: DataFrame, group_cols: Sequence[str], id_col: str, out: str,
                     rows_out: str | None = None) -> DataFrame:
     """Exact number of distinct ``id_col`` per group, and the group's row count in ``rows_out``.
 
-    Dense ids use bitmaps per bucket; sparse ids use (group, id) pairs reduced
-    map-side and shuffled on both columns, then counted per group.  Rows with
-    a NULL id are left out of both counts.
+    (group, id) pairs are reduced map-side and shuffled on both columns, then
+    counted per group, whatever the range of the ids.  Rows with a NULL id are
+    left out of both counts.
     """
     group_cols = list(group_cols)
-    if dense:
-        extra = [F.count(F.lit(1)).alias("_tm_rows")] if rows_out else []
-        sets = id_sets(df, group_cols, id_col, extra_aggs=extra)
-        totals = [F.sum("_tm_rows").cast("bigint").alias(rows_out)] if rows_out else []
-        return count_sets(sets, group_cols, out, extra_aggs=totals)
-    ids = df.where(F.col(id_col).isNotNull())
-    pairs = ids.groupBy(*group_cols, id_col).agg(F.count(F.lit(1)).alias("_tm_rows"))
+    pairs = df.where(F.col(id_col).isNotNull()).groupBy(*group_cols, id_col).agg(F.count(F.lit(1)).alias("_tm_rows"))
     aggs = [F.count(F.lit(1)).alias(out)]
     if rows_out:
         aggs.append(F.sum("_tm_rows").cast("bigint").alias(rows_out))

@@ -1,9 +1,8 @@
 """Dimension lookups: one output row per input row, never more.
 
 A versioned dimension is first reduced to one row per key (the highest
-version), so duplicates can never multiply events.  The reduced side is
-broadcast only after a bounded count proves it small; otherwise Spark shuffles
-both sides on the key.
+version), so duplicates can never multiply events.  Spark picks
+the join by the reduced side's size in bytes as measured at run time.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 _MATCHED = "_tm_matched"
 
 
@@ -27,25 +23,14 @@ def latest_versions(dim: DataFrame, key: str, version: str, value_cols: Sequence
                           F.col(f"_tm_best.{version}").alias(version))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large ``df`` turns out to be.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def lookup(df: DataFrame, dim: DataFrame, key: str, value_cols: Sequence[str],
-           default: object = None, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+           default: object = None) -> DataFrame:
     """Left lookup of ``value_cols`` by exact ``key``; ``dim`` must be unique on ``key``.
 
     A row without a match gets ``default`` in each value column; a match whose
     value is NULL keeps NULL.
     """
     side = dim.select(F.col(key), *[F.col(c) for c in value_cols], F.lit(True).alias(_MATCHED))
-    joined = df.join(bounded_broadcast(side, max_broadcast_rows), on=key, how="left")
+    joined = df.join(side, on=key, how="left")
     filled = [F.when(F.col(_MATCHED).isNull(), F.lit(default)).otherwise(F.col(c)).alias(c) for c in value_cols]
     return joined.select(*[c for c in df.columns if c not in value_cols], *filled)

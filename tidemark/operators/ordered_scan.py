@@ -69,6 +69,8 @@ def with_blocks(df: DataFrame, order_by: str | Sequence[str], blocks: int | None
     err = relative_error if relative_error is not None else 1.0 / (10 * n)
     lead = source.select(_block_key(source, order[0]).alias(_BKEY))
     cuts = lead.approxQuantile(_BKEY, [i / n for i in range(1, n)], err)
+    if not cuts:  # no rows
+        return df.withColumn(BLOCK, F.lit(0).cast("bigint"))
     repeats = Counter(cuts)
     heavy = sorted(v for v, c in repeats.items() if c > 1)
     # Each heavy value v gets the bucket [v, next double after v) to itself.

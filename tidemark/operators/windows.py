@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeslots import floor_div, parse_interval_micros
 
 WINDOW_END_US = "window_end_us"
+_LARGEST = 2**63 - 1
 
 
 def _slot_range(lo: Column, hi: Column) -> Column:
@@ -27,14 +28,18 @@ def _slot_range(lo: Column, hi: Column) -> Column:
 
 
 def _bounds(time_us: Column, size_us: int, slide_us: int) -> tuple[Column, Column]:
-    first = floor_div(time_us, slide_us) + F.lit(1)
-    last = floor_div(time_us + F.lit(size_us), slide_us)
-    return first, last
+    # Counted in slots from the row's own, since adding the size to an extreme time would overflow.  A
+    # window whose end lies beyond the largest 64-bit time does not exist.
+    own = floor_div(time_us, slide_us)
+    last = own + F.floor((F.pmod(time_us, F.lit(slide_us)) + F.lit(size_us)) / F.lit(slide_us)).cast("bigint")
+    largest = F.lit(_LARGEST // slide_us)
+    return own + F.lit(1), F.when(last > largest, largest).otherwise(last)
 
 
 def _first_open_slot(prior_max_us: Column, close_after_us: int, slide_us: int) -> Column:
     # Window s*slide is still open for the row while prior_max < s*slide + close_after.
-    return floor_div(prior_max_us - F.lit(close_after_us), slide_us) + F.lit(1)
+    earliest = F.lit(-_LARGEST + abs(close_after_us) + slide_us)
+    return floor_div(F.greatest(prior_max_us, earliest) - F.lit(close_after_us), slide_us) + F.lit(1)
 
 
 def assign_windows(
@@ -78,7 +83,8 @@ def assign_windows(
 def tumbling_start_us(time_col: str, size: str) -> Column:
     """Start (epoch microseconds) of the tumbling window of ``size`` holding ``time_col``."""
     size_us = parse_interval_micros(size)
-    return floor_div(F.unix_micros(F.col(time_col)), size_us) * F.lit(size_us)
+    slot = F.greatest(floor_div(F.unix_micros(F.col(time_col)), size_us), F.lit(-(_LARGEST // size_us)))
+    return slot * F.lit(size_us)
 
 
 def micros_to_millis(col: Column | str) -> Column:

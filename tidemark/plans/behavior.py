@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.actions import action_type, ascii_lower, is_action
 from tidemark.functions.timeslots import utc_day, utc_hour_start
 from tidemark.functions.numbers import strict_integer
-from tidemark.operators.distinct_sets import distinct_counts, id_sets, ids_are_dense
+from tidemark.operators.distinct_sets import distinct_counts, id_sets
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.operators.running import occurrence_number
 from tidemark.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -95,25 +95,17 @@ def user_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return _action_counts(events, ["user_id", "day"], extra=[F.count_distinct("item_id").alias("items")])
 
 
-def _user_ids_dense(spark: SparkSession, base_dir: str) -> bool:
-    """Whether user ids fill bitmap buckets densely, judged from the raw log's first field (one narrow scan)."""
-    raw = read_behavior_lines(spark, base_dir)
-    ids = raw.select(strict_integer(F.substring_index(F.col("line"), ",", 1)).alias("user_id"))
-    return ids_are_dense(ids, "user_id")
-
-
 def daily_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact distinct users and events per UTC day of event time, from per-day user sets."""
+    """Exact distinct users and events per UTC day of event time."""
     events = _events(spark, base_dir).withColumn("day", utc_day("event_time"))
-    return distinct_counts(events, ["day"], "user_id", "users", _user_ids_dense(spark, base_dir), rows_out="events")
+    return distinct_counts(events, ["day"], "user_id", "users", rows_out="events")
 
 
 def hourly_user_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event-time hour and action type, the exact set of users as bitmaps.
 
     Merge rows with :func:`tidemark.operators.distinct_sets.merge_sets` to get
-    days or weeks without counting a user twice.  Bitmaps suit dense ids; see
-    :func:`tidemark.operators.distinct_sets.ids_are_dense`.
+    days or weeks without counting a user twice.  Bitmaps suit ids that are close together.
     """
     return id_sets(_typed_hours(spark, base_dir), ["hour_start", "action_type"], "user_id")
 
@@ -125,9 +117,8 @@ def _typed_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hourly_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact distinct users per event-time hour and action type (bitmaps for dense ids, pairs otherwise)."""
-    return distinct_counts(_typed_hours(spark, base_dir), ["hour_start", "action_type"], "user_id", "users",
-                           _user_ids_dense(spark, base_dir))
+    """Exact distinct users per event-time hour and action type."""
+    return distinct_counts(_typed_hours(spark, base_dir), ["hour_start", "action_type"], "user_id", "users")
 
 
 def distinct_user_growth(spark: SparkSession, base_dir: str) -> DataFrame:

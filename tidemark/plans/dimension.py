@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeslots import utc_hour_start
-from tidemark.operators.lookup import bounded_broadcast, latest_versions, lookup
+from tidemark.operators.lookup import latest_versions, lookup
 from tidemark.sources.behavior import behavior_events
 from tidemark.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def unnamed_actions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"))
     codes = read_action_names(spark, base_dir).select("action").distinct()
-    return per_action.join(bounded_broadcast(codes), "action", "left_anti")
+    return per_action.join(codes, "action", "left_anti")
 
 
 def hourly_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def parse_timed(lines: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), ",", -1)
     millis = strict_integer(field(parts, 0), bits=64)
     amount = strict_integer(field(parts, 2), bits=32)
-    event_time = F.when(F.abs(millis) <= F.lit(_MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
+    event_time = F.when(millis.between(-_MAX_EPOCH_MILLIS, _MAX_EPOCH_MILLIS), F.timestamp_millis(millis))
     return lines.select("*", event_time.alias("event_time"), field(parts, 1).alias("account_key"),
                         amount.alias("amount"), _reason(parts, 3, [millis, amount]).alias("reason"))
 

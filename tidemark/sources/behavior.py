@@ -43,7 +43,7 @@ def read_behavior_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _event_seconds_to_time(seconds: Column) -> Column:
-    return F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    return F.when(seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 def parse_behavior(records: DataFrame) -> DataFrame:

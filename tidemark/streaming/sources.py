@@ -23,10 +23,6 @@ WORD_LINES_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
-# Files taken per micro-batch unless the caller says otherwise, so a backlog is
-# processed in bounded batches (keyed state sorts a key's rows of one batch).
-DEFAULT_FILES_PER_TRIGGER = 100
-
 AMOUNT_LINES_SCHEMA = StructType([
     StructField("line_id", LongType()),
     StructField("arrived_at", TimestampType()),
@@ -42,12 +38,15 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, path: str, schema: StructType,
-                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER, fmt: str = "parquet") -> DataFrame:
+                 max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Rows of the files under ``path`` as a stream; files are taken oldest first.
 
     ``path`` is normally a folder that files land in.  A single file is read
     through its folder with a file-name filter, so a table stored as one file
-    can be replayed as a stream too.
+    can be replayed as a stream too.  By default a micro-batch takes all files
+    that are there: a table's files need not be in time order, and with a limit
+    the watermark of one batch could pass rows that a later one still brings.
+    Set ``max_files_per_trigger`` only for folders whose files arrive in order.
     """
     reader = spark.readStream.schema(schema).format(fmt).option("latestFirst", "false")
     if max_files_per_trigger:
@@ -59,7 +58,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
 
 
 def stream_text_lines(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of plain text files under ``path`` as a stream of ``line`` rows."""
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
