@@ -106,7 +106,8 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroid
     usable = labelled.where(F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = usable.select("doc_id", "lang").withColumn("at", first).where(F.col("at") <= per_language).select("doc_id")
-    sample = usable.join(chosen, "doc_id", "left_semi").select("lang", "text").mapInArrow(
+    # At most ``per_language`` ids for each language.
+    sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").mapInArrow(
         _count_sample, "lang string, counts binary").checkpoint()
 
     def frequencies(group: pa.Table) -> pa.Table:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-LIMIT = 250_000
+LIMIT = 80_000
 LONGEST = 100
 
 
