@@ -19,6 +19,7 @@ of more than ``block_sets`` sets is cut into blocks, and every pair of blocks is
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.hashing import mix, powers, shingle_sets
+from tidemark.llm.hashing import distinct, mix, powers, shingle_sets, small_batches
+from tidemark.llm.scratch import shuffles_freed
 
 BLOCK_SETS = 2000
 #: A shingle is common if this share of a batch's different sets has it; at most so many are left out.
@@ -104,6 +106,18 @@ def set_id(hashes: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(hashes))]))[0].astype(np.int64)) or 1
 
 
+def _frequent(sets: dict[int, np.ndarray], least: int) -> list[tuple[int, int]]:
+    """Hashes that at least so many of the sets have, with their number of sets.  Empties ``sets`` to save memory."""
+    ordered = np.concatenate(list(sets.values()))
+    sets.clear()
+    ordered.sort()
+    if len(ordered) < least:
+        return []
+    found = distinct(ordered[least - 1:][ordered[least - 1:] == ordered[:len(ordered) - least + 1]])
+    times = np.searchsorted(ordered, found, side="right") - np.searchsorted(ordered, found)
+    return list(zip(found.astype(np.int64).tolist(), times.tolist()))
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Size and identity of each set; the first row of a batch also has the shingles common in the batch."""
     common_type = pa.list_(pa.struct([("hash", pa.int64()), ("times", pa.int64())]))
@@ -115,11 +129,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             seen[ids[-1]] = hashes
         if not ids:
             continue
-        ordered = np.sort(np.concatenate(list(seen.values())))
-        starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, int)
-        times = np.diff(np.append(starts, len(ordered)))
-        often = times >= max(3, len(seen) * COMMON_SHARE)
-        common = [{"hash": h, "times": n} for h, n in zip(ordered[starts[often]].astype(np.int64).tolist(), times[often].tolist())]
+        common = [{"hash": h, "times": n} for h, n in _frequent(seen, max(3, math.ceil(len(seen) * COMMON_SHARE)))]
         yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
                                pa.array([common] + [None] * (len(ids) - 1), common_type)],
                               names=["doc", "n_shingles", "set_id", "common"])
@@ -132,7 +142,7 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, threshold: Threshol
     Sets that meet within a batch are linked on the spot and pass the key on only once, so a key that many
     documents share shrinks before the shuffle.
     """
-    for batch in batches:
+    for batch in small_batches(batches, 2500):
         keys, owners = [], []
         for hashes in shingle_sets(batch.column(0), width):
             own = meeting_keys(hashes, threshold, common)
@@ -249,8 +259,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shingle.  A null, empty or blank text has an empty set and is alone in its class.  Ids must be distinct
     64-bit integers; other columns of ``docs`` are ignored.
     """
-    limit = Threshold(*threshold)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("body"))
+    with shuffles_freed(docs.sparkSession):
+        described, classes = _linked_sets(texts, width, Threshold(*threshold), block_sets)
+    placed = described.join(classes, F.col("set_id") == F.col("node"), "left").select(
+        "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("class"))
+    smallest = placed.where("class is not null").groupBy("class").agg(F.min("doc").alias("component_id"))
+    return placed.join(smallest, "class", "left").select(
+        F.col("doc").alias(id_col), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))
+
+
+def _linked_sets(texts: DataFrame, width: int, limit: Threshold, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's set (``doc``, ``n_shingles``, ``set_id``), and the classes (``node``, ``root``) of linked sets."""
     described = texts.mapInArrow(lambda it: _describe(it, width),
                                  "doc long, n_shingles long, set_id long, "
                                  "common array<struct<hash:bigint,times:bigint>>").checkpoint()
@@ -275,16 +295,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         lambda it: _with_sets(it, width), "hashes binary, set_id long, root long, blocks long")
     work = sets.withColumn("block", block).select("*", F.inline(tasks))
     links = work.groupBy("root", "left", "right").applyInArrow(lambda t: _links_of_task(t, limit), "a long, b long")
-    classes = connected_components(links)
-
-    placed = described.join(classes, F.col("set_id") == F.col("node"), "left").select(
-        "doc", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")).alias("class"))
-    smallest = placed.where("class is not null").groupBy("class").agg(F.min("doc").alias("component_id"))
-    return placed.join(smallest, "class", "left").select(
-        F.col("doc").alias(id_col), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))
+    return described, connected_components(links)
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         packed = pa.array([hashes.tobytes() for hashes in shingle_sets(batch.column(0), width)], pa.binary())
         yield pa.record_batch([packed, *batch.columns[1:]], names=["hashes", "set_id", "root", "blocks"])
