@@ -15,13 +15,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tidemark.llm.hashing import mix, powers, text_slices, word_hashes
 
 MIN_WORDS = 50
+#: Rows with the same key are spread over at most so many shares.
+SHARES = 256
 
 
 def line_hashes(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,6 +75,19 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
                               names=["mark", "doc", "runs"])
 
 
+def _recurring(rows: DataFrame, key: str, least: dict[str, Column]) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with the smallest value for the key of each column in ``least``.
+
+    Rows are dealt out by key and document, so that a line or passage that very many documents have is spread
+    over many tasks; only one row for each such share is brought together by key alone.
+    """
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)))
+    shares = dealt.groupBy(key, "share").agg(F.count("*").alias("times"), *[F.min(c).alias(n) for n, c in least.items()])
+    whole = shares.groupBy(key).agg(F.sum("times").alias("times"), F.collect_list("share").alias("shares"),
+                                    *[F.min(n).alias(n) for n in least]).where("times > 1")
+    return dealt.join(whole.select(key, F.explode("shares").alias("share"), *least), [key, "share"])
+
+
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``doc`` and ``repeats``: the (first, last) lines of its runs that stand earlier, counted from 0.
 
@@ -81,10 +96,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     marks = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         lambda it: _fingerprints(it, min_words),
         "mark long, doc long, runs array<struct<run:bigint,first:int,last:int>>")
-    recurring = marks.groupBy("mark").count().where("count > 1").select("mark")
-    runs = marks.join(recurring, "mark", "left_semi").select("doc", F.inline("runs"))
-    origins = runs.groupBy("run").agg(F.count("*").alias("times"), F.min(F.struct("doc", "first", "last")).alias("origin")).where("times > 1")
-    later = runs.join(origins, "run").where("doc != origin.doc or first > origin.last")
+    runs = _recurring(marks, "mark", {}).select("doc", F.inline("runs"))
+    later = _recurring(runs, "run", {"origin": F.struct("doc", "first", "last")}).where(
+        "doc != origin.doc or first > origin.last")
     return later.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
 
 
