@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import mix, text_slices
+from tidemark.session import shuffle_partitions
 
 FEATURES = 4096
 #: Training reads at most this many texts of each language, those with the smallest hash of their id.
@@ -104,8 +105,13 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroid
     their centroids and document frequencies reach the driver.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    first = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.select("doc_id", "lang").withColumn("at", first).where(F.col("at") <= per_language).select("doc_id")
+    chosen = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
+    # First within shares of each language, so that no task gets all documents of a frequent one.
+    shares = F.pmod(F.xxhash64("order"), F.lit(shuffle_partitions(labelled.sparkSession)))
+    for group in (["lang", shares], ["lang"]):
+        first = F.row_number().over(Window.partitionBy(*group).orderBy("order", "doc_id"))
+        chosen = chosen.withColumn("at", first).where(F.col("at") <= per_language).drop("at")
+    chosen = chosen.select("doc_id")
     # At most ``per_language`` ids for each language.
     sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").mapInArrow(
         _count_sample, "lang string, counts binary").checkpoint()
