@@ -217,6 +217,18 @@ def test_neighbours_match_brute_force(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_neighbours_are_found_among_hundreds_of_lists(spark):
+    vectors = np.random.default_rng(6).normal(size=(75_000, 24))
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.FixedSizeListArray.from_arrays(vectors.ravel(), 24).cast(pa.list_(pa.float64()))})
+    assert len(vectors) // nearest_neighbours.LIST_SIZE == 300
+    got = {}
+    for r in nearest_neighbours.nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 1000 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert sorted(got) == list(range(0, 75_000, 1000))
+    best = {q: set(np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11].tolist()) for q in got}
+    assert sum(len(got[q] & best[q]) for q in got) >= 0.9 * 10 * len(got)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.near_duplicate_classes(none).count() == 0

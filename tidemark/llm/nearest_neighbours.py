@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by adaptive dimension scans of inverted lists.
 
 Vectors are assigned to the nearest of a set of centroids, and a query scans the lists of its nearest
-centroids.  All vectors are turned by one random rotation, after which any first d of D dimensions are a fair
+centroids.  In many dimensions its neighbours are spread over a share of all lists that hardly shrinks as the
+table grows, so it scans a share of the lists, not a number.  Every task holds a part of each list, so a list
+of any length is spread evenly and a query goes once to each task, however many lists it scans.  All vectors are turned by one random rotation, after which any first d of D dimensions are a fair
 sample of a distance.  The scan goes through the dimensions in column blocks and drops a candidate as soon as
 a hypothesis test on its partial distance says that it is farther than the neighbours found so far.  Those
 that remain are measured exactly, on the original vectors in double precision.
@@ -9,6 +11,7 @@ that remain are measured exactly, on the original vectors in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +23,12 @@ from pyspark.sql import functions as F
 TRAINING_VECTORS = 20_000
 LIST_SIZE = 250
 MOST_LISTS = 4096
-PROBES = 40
-#: A longer list is cut into parts that are searched by tasks of their own.
-PART_SIZE = 4000
+#: A query scans this share of the lists, but at least so many.
+PROBED_SHARE = 0.6
+LEAST_PROBES = 40
+#: The vectors are dealt into so many parts, or more where a part would get longer than this.
+PARTS = 64
+PART_SIZE = 50_000
 BLOCK = 16
 #: Strictness of the test: a larger value keeps more candidates.
 CONFIDENCE = 2.1
@@ -55,10 +61,10 @@ def fit_centroids(sample: np.ndarray, lists: int, rounds: int = 8) -> np.ndarray
 
 
 def scan(query: np.ndarray, turned_query: np.ndarray, vectors: np.ndarray, turned: np.ndarray,
-         ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and exact distances of the ``k`` nearest vectors; rows are in ascending id order."""
+         ids: np.ndarray, alive: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and exact distances of the ``k`` nearest vectors among the rows ``alive``."""
     dims = len(query)
-    alive, partial = np.arange(len(vectors)), np.zeros(len(vectors))
+    partial = np.zeros(len(alive))
     bound = np.inf
     for at in range(0, dims, BLOCK):
         gap = turned[alive, at:at + BLOCK] - turned_query[at:at + BLOCK]
@@ -81,7 +87,7 @@ def _as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
-                       vector_col: str = "embedding", probes: int = PROBES) -> DataFrame:
+                       vector_col: str = "embedding", probed_share: float = PROBED_SHARE) -> DataFrame:
     """The ``k`` nearest other vectors of every row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance; ties go to the
@@ -101,39 +107,47 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     lists = int(np.clip(about["n"] // LIST_SIZE, 1, MOST_LISTS))
     centres = fit_centroids(_as_matrix(sample.select("vector").toArrow().column(0)), lists)
 
+    probes = min(lists, max(LEAST_PROBES, math.ceil(probed_share * lists)))
+    parts = max(PARTS, math.ceil(about["n"] / PART_SIZE))
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             far = _distances(_as_matrix(batch.column("vector")), centres)
-            near = np.argsort(far, axis=1)[:, :probes]
-            asked = [row.tolist() if asks else [] for row, asks in zip(near, batch.column("asks").to_pylist())]
-            yield pa.record_batch([*batch.columns[:2], pa.array(near[:, 0].astype(np.int32)),
-                                   pa.array(asked, pa.list_(pa.int32()))], names=["id", "vector", "list", "probes"])
-
-    placed = rows.mapInArrow(assign, "id long, vector array<double>, list int, probes array<int>").checkpoint()
-    # One row per list, at most MOST_LISTS.
-    parts = placed.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias("parts"))
-    stored = placed.join(F.broadcast(parts), "list").select(
-        "list", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), "id", "vector", F.lit(False).alias("asks"))
-    asking = placed.select("id", "vector", F.explode("probes").alias("list")).join(F.broadcast(parts), "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "id", "vector", F.lit(True).alias("asks"))
+            asks = np.flatnonzero(batch.column("asks").to_numpy(zero_copy_only=False))
+            scanned = np.zeros((len(asks), len(centres)), dtype=bool)
+            np.put_along_axis(scanned, np.argsort(far[asks], axis=1)[:, :probes], True, axis=1)
+            bits = np.full(len(far), None, dtype=object)
+            for row, packed in zip(asks, np.packbits(scanned, axis=1)):
+                bits[row] = packed.tobytes()
+            yield pa.record_batch([*batch.columns[:2], pa.array(far.argmin(axis=1).astype(np.int32)), pa.array(bits, pa.binary())],
+                                  names=["id", "vector", "list", "probes"])
+
+    # ``probes`` has a bit for each list, so at most MOST_LISTS; only queries have it.
+    placed = rows.mapInArrow(assign, "id long, vector array<double>, list int, probes binary").checkpoint()
+    stored = placed.select(F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part"), "id", "vector", "list",
+                           F.lit(None).cast("binary").alias("probes"))
+    asking = placed.where("probes IS NOT NULL").select(
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), "id", "vector", "list", "probes")
     turn = rotation(dims)
 
     def search(group: pa.Table) -> pa.Table:
-        group = group.sort_by("id")
-        asks = group.column("asks").to_numpy()
+        asks = group.column("probes").is_valid().to_numpy()
         ids, matrix = group.column("id").to_numpy(), _as_matrix(group.column("vector"))
-        own, data = ids[~asks], matrix[~asks]
+        own, data, place = ids[~asks], matrix[~asks], group.column("list").to_numpy()[~asks]
         turned, out = matrix @ turn, []
         turned_data = turned[~asks]
-        for query, vector, turned_vector in zip(ids[asks], matrix[asks], turned[asks]):
-            found, far = scan(vector, turned_vector, data, turned_data, own, k + 1) if len(own) else ([], [])
-            out += [(query, own[i], d) for i, d in zip(found, far) if own[i] != query]
+        for query, vector, turned_vector, bits in zip(ids[asks], matrix[asks], turned[asks],
+                                                      group.column("probes").drop_null().to_pylist()):
+            scanned = np.unpackbits(np.frombuffer(bits, dtype=np.uint8)).astype(bool)
+            alive = np.flatnonzero(scanned[place] & (own != query))
+            found, far = scan(vector, turned_vector, data, turned_data, own, alive, k)
+            out += [(query, own[i], d) for i, d in zip(found, far)]
         queries, near, far = zip(*out) if out else ((), (), ())
         return pa.table({"query_id": pa.array(queries, pa.int64()), "vec_id": pa.array(near, pa.int64()),
                          "score": pa.array(far, pa.float64())})
 
-    found = stored.union(asking).groupBy("list", "part").applyInArrow(search, "query_id long, vec_id long, score double")
+    found = stored.union(asking).groupBy("part").applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
