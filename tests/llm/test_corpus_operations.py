@@ -72,7 +72,7 @@ def test_near_duplicate_classes_match_all_pairs(docs, texts, width, threshold, b
 
 
 def test_repeated_runs_match_all_runs(docs, texts):
-    lines, runs = {}, {}
+    lines, runs, stretches, around_lines = {}, {}, {}, {}
     for i, text in enumerate(texts):
         numbered = [(n, tuple(words_of(line))) for n, line in enumerate((text or "").split("\n"))]
         lines[3 * i - 50] = own = [(n, w) for n, w in numbered if w]
@@ -80,16 +80,51 @@ def test_repeated_runs_match_all_runs(docs, texts):
             for b in range(a, len(own)):
                 if sum(len(w) for _, w in own[a:b + 1]) >= 20:
                     runs.setdefault(tuple(w for _, w in own[a:b + 1]), []).append((3 * i - 50, own[a][0], own[b][0]))
+        words = words_of(text)
+        for a in range(len(words) - 19):
+            stretches.setdefault(tuple(words[a:a + 20]), []).append((3 * i - 50, a))
+        end = 0
+        for _, line in own:
+            start, end = end, end + len(line)
+            for a in range(max(0, end - 20), min(start, len(words) - 20) + 1):
+                around_lines.setdefault((start - a, end - a, *words[a:a + 20]), []).append((3 * i - 50, a))
     gone = {i: set() for i in lines}
     for places in runs.values():
         first = min(places)
         for doc, a, b in places:
             if doc != first[0] or a > first[2]:
                 gone[doc] |= set(range(a, b + 1))
+
+    def later(found):
+        out = {i: set() for i in lines}
+        for places in found.values():
+            first = min(places)
+            for doc, a in places:
+                if doc != first[0] or a >= first[1] + 20:
+                    out[doc] |= set(range(a, a + 20))
+        return out
+
+    least, most = later(around_lines), later(stretches)
     got = {r.doc_id: r for r in line_dedup.drop_repeated_runs(docs, min_words=20).collect()}
+    starts = {r.doc: r.repeats for r in line_dedup.repeated_runs(docs, min_words=20).collect()}
     assert any(gone.values()) and got[-50].text is None and got[-50].mark == "x"
-    for i, text in enumerate(texts[1:], 1):
-        assert got[3 * i - 50].text == "\n".join(x for n, x in enumerate(text.split("\n")) if n not in gone[3 * i - 50])
+    for doc, text in zip(range(-47, 3 * len(texts), 3), texts[1:]):
+        cut = {n for a in starts.get(doc, []) for n in range(a, a + 20)}
+        of_line = [n for n, line in lines[doc] for _ in line]
+        assert least[doc] | {i for i, n in enumerate(of_line) if n in gone[doc]} <= cut <= most[doc]
+        assert words_of(got[doc].text) == [w for i, w in enumerate(words_of(text)) if i not in cut]
+        assert cut or got[doc].text == text
+
+
+def test_repeated_passages_reach_into_lines(spark):
+    words = [f"w{i}" for i in range(300)]
+    shared = " ".join(words[:30]) + "\n" + " ".join(words[30:35]) + "\n\n" + " ".join(words[35:200])
+    texts = [f"one two {shared} three\nfour", f"five\n six  {shared}  seven eight \n\nnine", " ".join(words[200:249]) + "\nten",
+             " ".join(words[200:249]) + "\neleven"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_runs(frame, repeats_col="cut").collect()}
+    assert [got[i].text for i in range(4)] == [texts[0], "five\n six\nseven eight \n\nnine", *texts[2:]]
+    assert [tuple(r) for r in got[1].cut] == [(1, 4)] and got[0].cut is None
 
 
 def test_sketches_estimate_likeness_and_merge():

@@ -20,7 +20,7 @@ def _tokenizer(name: str) -> bytes:
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the runs of 50 words or more that stand earlier in the corpus, and what was cut."""
+    """Every document without the runs of 50 words or more that stand earlier in the corpus, and which lines lost words."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     return line_dedup.drop_repeated_runs(docs, repeats_col="removed_lines")
 

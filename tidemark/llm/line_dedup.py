@@ -1,127 +1,212 @@
-"""Removal of runs of lines that already stand earlier in the corpus, found by winnowing.
+"""Removal of passages that already stand earlier in the corpus, found by the lines that they hold.
 
-Lines are compared by their words.  Every stretch of lines that just reaches ``min_words`` is a window, and the
-smallest line hash in it is its fingerprint.  Neighbouring windows mostly share their fingerprint, so a document
-has few, yet two places with a common run of ``min_words`` words or more are sure to share one.  Fingerprints
-that occur once in the corpus are dropped; those that recur are extended both ways to the windows around
-them, and a window that has an earlier equal is removed.  Windows of a longer run overlap, so all of it goes.
+A passage may begin and end inside a line.  Every line is a starting point: it is hashed together with as many
+words before it, and once more with as many after it, as make up half of what it lacks to ``min_words``.  Two
+places with a common passage of ``min_words`` words around a common line share at least one of the two hashes.
+Only documents with a hash that recurs are looked at word by word: every stretch of ``min_words`` words in them
+that has an earlier equal is removed.  Stretches of a longer passage overlap, so all of it goes.
+
+A passage without a whole common line is found only in documents that share another one with such a line.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tidemark.llm.hashing import mix, powers, text_slices, word_hashes
 
 MIN_WORDS = 50
 #: Rows with the same key are spread over at most so many shares.
 SHARES = 256
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
+_BASE = np.uint64(0xDA942042E4DD58B5)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+
+
+class Stretches:
+    """Hashes of any stretches of a sequence of words, from running sums."""
 
+    def __init__(self, words: np.ndarray):
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(_BASE, len(words) + 1)[:-1], dtype=np.uint64)])
+        self._shifts = powers(_INVERSE, len(words) + 1)
 
-def line_hashes(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each row: hash, number of words and line number of every line that has words."""
-    breaks = np.flatnonzero(data == 10) + 1
-    bounds = np.unique(np.concatenate([offsets, breaks]))
-    words, ranges = word_hashes(data, bounds)
-    counts = np.diff(ranges)
-    place = np.arange(len(words)) - np.repeat(ranges[:-1], counts)
-    weighed = words * powers(np.uint64(0xDA942042E4DD58B5), int(counts.max(initial=0)) + 1)[place]
-    filled = np.flatnonzero(counts)
-    hashes = mix(np.add.reduceat(weighed, ranges[:-1][filled])) if len(filled) else np.empty(0, np.uint64)
-    for a, b in zip(offsets[:-1], offsets[1:]):
-        first, last = np.searchsorted(bounds, [a, b])
-        mine = slice(*np.searchsorted(filled, [first, last]))
-        yield hashes[mine], counts[filled[mine]], filled[mine] - first
-
-
-def windows(words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """(first, last) of the shortest stretches with ``min_words`` words that start or end at each line."""
-    total = np.concatenate([[0], np.cumsum(words)])
-    n = len(words)
-    ends = np.searchsorted(total, total[:-1] + min_words) - 1
-    starts = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-    return sorted({(i, e) for i, e in enumerate(ends.tolist()) if e < n} |
-                  {(s, i) for i, s in enumerate(starts.tolist()) if s >= 0})
-
-
-def _fingerprints(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """One row for each fingerprint, with the windows that it stands for."""
-    span = pa.struct([("run", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
+    def hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[first]) * self._shifts[first])
+
+
+def _starting_points(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The two hashes of every line that has words, in texts of ``min_words`` words or more."""
     for batch in batches:
-        marks, docs, runs, row = [], [], [], 0
-        ids = batch.column(0).to_pylist()
-        for _, _, data, offsets in text_slices(batch.column(1)):
-            for hashes, words, numbers in line_hashes(data, offsets):
-                chosen: dict[int, list[dict]] = {}
-                for first, last in windows(words, min_words):
-                    inside = hashes[first:last + 1]
-                    run = xxhash.xxh64_intdigest(inside.tobytes()) - 2**63
-                    chosen.setdefault(first + int(inside.argmin()), []).append(
-                        {"run": run, "first": int(numbers[first]), "last": int(numbers[last])})
-                for place, found in chosen.items():
-                    marks.append(int(hashes[place].astype(np.int64)))
-                    docs.append(ids[row])
-                    runs.append(found)
-                row += 1
-        yield pa.record_batch([pa.array(marks, pa.int64()), pa.array(docs, pa.int64()), pa.array(runs, pa.list_(span))],
-                              names=["mark", "doc", "runs"])
-
-
-def _recurring(rows: DataFrame, key: str, least: dict[str, Column]) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, with the smallest value for the key of each column in ``least``.
-
-    Rows are dealt out by key and document, so that a line or passage that very many documents have is spread
-    over many tasks; only one row for each such share is brought together by key alone.
+        for row, _, data, offsets in text_slices(batch.column(1)):
+            bounds = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+            words, ranges = word_hashes(data, bounds)
+            limits = ranges[np.searchsorted(bounds, offsets)]
+            filled = np.flatnonzero(np.diff(ranges))
+            first, end = ranges[:-1][filled], ranges[1:][filled]
+            text = np.searchsorted(offsets, bounds[filled], side="right") - 1
+            more = np.maximum(0, min_words - (end - first) + 1) // 2
+            before = first - more >= limits[text]
+            after = (end + more <= limits[text + 1]) & (more > 0)
+            stretches = Stretches(words)
+            marks = np.concatenate([stretches.hashes((first - more)[before], end[before]),
+                                    stretches.hashes(first[after], (end + more)[after])])
+            docs = batch.column(0).take(pa.array(row + np.concatenate([text[before], text[after]])))
+            yield pa.record_batch([pa.array(marks.view(np.int64)), docs], names=["mark", "doc"])
+
+
+def _lists(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The distinct keys, and for each column the list of every key's values."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    bounds = pa.array(np.append(starts, len(keys)), pa.int32())
+    return distinct, [pa.ListArray.from_arrays(bounds, pa.array(column[order])) for column in columns]
+
+
+def _part(docs: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+
+
+def _compared(runs: np.ndarray, docs: np.ndarray, places: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """The stretches in order, and whether each comes after the first of its equals without overlap."""
+    order = np.lexsort((places, docs, runs))
+    runs, docs, places = runs[order], docs[order], places[order]
+    changes = np.append(True, runs[1:] != runs[:-1])[:len(runs)]
+    first = np.maximum.accumulate(np.where(changes, np.arange(len(runs)), 0))
+    return runs, docs, places, (docs != docs[first]) | (places >= places[first] + min_words)
+
+
+def _all_stretches(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Every stretch of ``min_words`` words, dealt into parts by its hash.
+
+    A stretch with an earlier equal in the same slice of texts is ``known`` to be a repeat and needs no more
+    comparing, so one that very many documents have comes to its part once for each slice.
+    """
+    for batch in batches:
+        for row, _, data, offsets in text_slices(batch.column(1)):
+            words, ranges = word_hashes(data, offsets)
+            counts = np.maximum(0, np.diff(ranges) - min_words + 1)
+            text = np.repeat(np.arange(len(counts)), counts)
+            places = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+            first = ranges[text] + places
+            hashes = Stretches(words).hashes(first, first + min_words).view(np.int64)
+            docs = batch.column(0).take(pa.array(row + text)).to_numpy()
+            runs, docs, places, later = _compared(hashes, docs, places.astype(np.int32), min_words)
+            for known in (False, True):
+                mine = later == known
+                keys = _part(docs[mine], parts) if known else runs[mine] % parts
+                part, columns = _lists(keys, runs[mine], docs[mine], places[mine])
+                yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(np.full(len(part), known)), *columns],
+                                      names=["part", "known", "runs", "docs", "places"])
+
+
+def _recurring(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once.
+
+    Rows are dealt out by key and document, so that a line that very many documents have is spread over many
+    tasks; only one row for each such share is brought together by key alone.
     """
     dealt = rows.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)))
-    shares = dealt.groupBy(key, "share").agg(F.count("*").alias("times"), *[F.min(c).alias(n) for n, c in least.items()])
-    whole = shares.groupBy(key).agg(F.sum("times").alias("times"), F.collect_list("share").alias("shares"),
-                                    *[F.min(n).alias(n) for n in least]).where("times > 1")
-    return dealt.join(whole.select(key, F.explode("shares").alias("share"), *least), [key, "share"])
+    shares = dealt.groupBy(key, "share").agg(F.count("*").alias("times"))
+    whole = shares.groupBy(key).agg(F.sum("times").alias("times"), F.collect_list("share").alias("shares")).where("times > 1")
+    return dealt.join(whole.select(key, F.explode("shares").alias("share")), [key, "share"])
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc`` and ``repeats``: the (first, last) lines of its runs that stand earlier, counted from 0.
+    """``doc`` and ``repeats``: the first words, counted from 0, of its stretches of ``min_words`` that stand earlier.
 
-    Earlier means a smaller id, or a smaller line in the same text without overlap.
+    Earlier means a smaller id, or a smaller place in the same text without overlap.
     """
-    marks = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        lambda it: _fingerprints(it, min_words),
-        "mark long, doc long, runs array<struct<run:bigint,first:int,last:int>>")
-    runs = _recurring(marks, "mark", {}).select("doc", F.inline("runs"))
-    later = _recurring(runs, "run", {"origin": F.struct("doc", "first", "last")}).where(
-        "doc != origin.doc or first > origin.last")
-    return later.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("repeats"))
-
-
-@F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, repeats: pd.Series) -> pd.Series:
-    def cut(text, runs):
-        if runs is None or not len(runs):
-            return text
-        gone = {i for run in runs for i in range(run["first"], run["last"] + 1)}
-        return "\n".join([line for i, line in enumerate(text.split("\n")) if i not in gone])
-    return pd.Series([cut(text, runs) for text, runs in zip(texts, repeats)], dtype=object)
+    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    marks = texts.mapInArrow(lambda it: _starting_points(it, min_words), "mark long, doc long")
+    sharing = _recurring(marks, "mark").select(F.col("doc").alias("_tm_sharing")).distinct()
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An outer join, as in drop_repeated_runs: Spark then shuffles the texts once for both.
+    marked = docs.join(sharing, docs[id_col] == F.col("_tm_sharing"), "left").select(
+        docs[id_col].cast("long").alias("doc"), F.when(F.col("_tm_sharing").isNotNull(), docs[text_col]).alias("text"))
+    stretches = marked.mapInArrow(
+        lambda it: _all_stretches(it, min_words, parts),
+        "part int, known boolean, runs array<long>, docs array<long>, places array<int>")
+
+    def later(part: pa.Table) -> pa.Table:
+        known = part.filter(part.column("known"))
+        runs, docs, places = (part.filter(pc.invert(part.column("known"))).column(c).combine_chunks().flatten().to_numpy()
+                              for c in ("runs", "docs", "places"))
+        _, docs, places, repeats = _compared(runs, docs, places, min_words)
+        docs = np.append(docs[repeats], known.column("docs").combine_chunks().flatten().to_numpy())
+        places = np.append(places[repeats], known.column("places").combine_chunks().flatten().to_numpy())
+        home, columns = _lists(_part(docs, parts), docs, places)
+        return pa.table([pa.array(home), *columns], names=["home", "docs", "places"])
+
+    def by_document(home: pa.Table) -> pa.Table:
+        docs, places = (home.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "places"))
+        docs, columns = _lists(docs, places)
+        return pa.table([pa.array(docs), *columns], names=["doc", "repeats"])
+
+    found = stretches.groupBy("part").applyInArrow(later, "home int, docs array<long>, places array<int>")
+    return found.groupBy("home").applyInArrow(by_document, "doc long, repeats array<int>")
+
+
+def without_stretches(text: str, starts: np.ndarray, min_words: int) -> tuple[str, list[dict[str, int]]]:
+    """``text`` without the words of the stretches, and the (first, last) lines, from 0, that lost words.
+
+    A line that loses all its words goes, and so does a blank line inside a stretch.
+    """
+    lines = text.split("\n")
+    spans = [[m.span() for m in _WORD.finditer(line)] for line in lines]
+    change = np.zeros((2, sum(map(len, spans)) + 1), dtype=np.int64)
+    np.add.at(change[0], starts, 1)
+    np.add.at(change[1], starts + 1, 1)
+    for row in change:
+        np.subtract.at(row, starts + min_words, 1)
+    gone, joined = (np.cumsum(change, axis=1) > 0).tolist()  # joined: with the word before, in one stretch
+    kept, cut, at = [], [], 0
+    for number, (line, places) in enumerate(zip(lines, spans)):
+        lost = gone[at:at + len(places)]
+        if any(lost) or (not places and joined[at]):
+            if cut and cut[-1]["last"] == number - 1 and joined[at]:
+                cut[-1]["last"] = number
+            else:
+                cut.append({"first": number, "last": number})
+        if not any(lost):
+            if places or not joined[at]:
+                kept.append(line)
+        elif not all(lost):
+            rest, copied = [], 0
+            for i, (start, end) in enumerate(places):
+                if lost[i] and (i == 0 or not lost[i - 1]):
+                    last = all(lost[i:])
+                    rest.append(line[copied:places[i - 1][1] if last and i else start])
+                if lost[i]:
+                    copied = places[i + 1][0] if i + 1 < len(places) else end
+            kept.append("".join(rest) + line[copied:])
+        at += len(places)
+    return "\n".join(kept), cut
 
 
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
                        repeats_col: str | None = None) -> DataFrame:
-    """``docs`` with every repeated run of lines cut from the text; all rows stay.
+    """``docs`` with every repeated passage cut from the text; all rows stay.
 
-    The first copy of a run stays whole, so nothing is lost from the corpus.  A text of which all lines are
+    The first copy of a passage stays whole, so nothing is lost from the corpus.  A text of which all words are
     repeated becomes empty; a null text stays null.  Upper and lower case A-Z and white space make no
-    difference; blank lines inside a run go with it.  ``repeats_col`` names a column to add with the line
-    ranges that were cut (null where there were none).  Ids must be distinct 64-bit integers.
+    difference; blank lines inside a passage go with it.  ``repeats_col`` names a column to add with the ranges
+    of lines that lost words (null where there were none).  Ids must be distinct 64-bit integers.
     """
+    @F.pandas_udf("text string, cut array<struct<first:int,last:int>>")
+    def without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        rows = [(text, None) if starts is None else without_stretches(text, np.asarray(starts), min_words)
+                for text, starts in zip(texts, repeats)]
+        return pd.DataFrame({"text": pd.Series([r[0] for r in rows], dtype=object), "cut": pd.Series([r[1] for r in rows], dtype=object)})
+
     found = repeated_runs(docs, id_col, text_col, min_words).select(F.col("doc").alias("_tm_doc"), F.col("repeats").alias("_tm_repeats"))
-    joined = docs.join(found, docs[id_col] == F.col("_tm_doc"), "left")
-    columns = [_without_lines(docs[c], "_tm_repeats").alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return joined.select(*columns, *([F.col("_tm_repeats").alias(repeats_col)] if repeats_col else []))
+    joined = docs.join(found, docs[id_col] == F.col("_tm_doc"), "left").withColumn("_tm_left", without(docs[text_col], "_tm_repeats"))
+    columns = [F.col("_tm_left.text").alias(c) if c == text_col else docs[c] for c in docs.columns]
+    return joined.select(*columns, *([F.col("_tm_left.cut").alias(repeats_col)] if repeats_col else []))
