@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (fingerprints, jaccard_join, language_id, line_dedup, mixing, nearest_neighbours,
-                          sentencepiece_fst, shards, token_counts, token_files)
+from tidemark.llm import (fingerprints, jaccard_join, language_id, lexical_search, line_dedup, mixing,
+                          nearest_neighbours, quality_rules, sentencepiece_fst, shards, token_counts, token_files,
+                          whitening)
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import read_table
 
@@ -77,3 +78,24 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest other embeddings of every hundredth one."""
     return nearest_neighbours.nearest_neighbours(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The embeddings whitened over their first 32 principal components, one row for each component."""
+    white = whitening.whiten(read_table(spark, base_dir, "embeddings"))
+    return white.select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "n", "deviation", "explained",
+                        "identity_error").select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation",
+                                                 "whitened", F.get("explained", "at").alias("explained"), "identity_error")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measurements and failed rules of every document, and whether the current policy keeps it."""
+    ledger = quality_rules.rule_ledger(read_table(spark, base_dir, "documents"))
+    base, current = quality_rules.rejected_by("base"), quality_rules.rejected_by("v1")
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base.alias("base_failed"), (~(base | current)).alias("kept"), "failures")
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

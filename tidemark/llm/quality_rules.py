@@ -16,19 +16,15 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 
 
-def _more(count: str, percent: int, of: str) -> Column:
-    return 100 * F.col(count) > percent * F.col(of)
-
-
-#: Rules by name; a rule's place is its bit, so new rules go to the end.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 20,
-    "repeated_words": _more("n_repeat_words", 30, "n_words"),
-    "short_words": F.col("word_chars") < 3 * F.col("n_words"),
-    "long_words": F.col("word_chars") > 10 * F.col("n_words"),
-    "symbols": _more("n_symbols", 10, "n_words"),
-    "repeated_lines": _more("n_dup_lines", 30, "n_lines"),
-    "capitals": _more("n_capitals", 50, "word_chars"),
+#: Conditions on the measurements under which a document fails; a rule's place is its bit, so new rules go to the end.
+RULES: dict[str, str] = {
+    "few_words": "n_words < 20",
+    "repeated_words": "100 * n_repeat_words > 30 * n_words",
+    "short_words": "word_chars < 3 * n_words",
+    "long_words": "word_chars > 10 * n_words",
+    "symbols": "100 * n_symbols > 10 * n_words",
+    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "capitals": "100 * n_capitals > 50 * word_chars",
 }
 
 #: Rules that reject a document, by version of the policy.
@@ -92,9 +88,12 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         "windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
     measured = placed.withColumn("n_repeat_words", F.when(
         F.col("places").isNull(), 0).otherwise(_repeated_words("places")).cast("long"))
+    # As the output of a generator, the measurements stay computed once: a filter on the ledger would otherwise be
+    # moved below them and repeat all of their work inside its condition.
+    measured = measured.select("_tm_id", F.inline(F.array(F.struct(*MEASUREMENTS))))
     failures = F.lit(0).cast("long")
     for bit, fails in enumerate(RULES.values()):
-        failures = failures.bitwiseOR(F.when(fails, F.lit(1 << bit)).otherwise(0).cast("long"))
+        failures = failures.bitwiseOR(F.when(F.expr(fails), F.lit(1 << bit)).otherwise(0).cast("long"))
     return measured.select(F.col("_tm_id").alias(id_col), *MEASUREMENTS).withColumn("failures", failures)
 
 
