@@ -62,7 +62,7 @@ def test_streams_keep_every_row_of_many_unordered_files(spark, tmp_path_factory)
     for kind in ("many", "one"):
         paths = ingest.IngestPaths.under(f"{folder}/{kind}-out")
         ingest.run_behavior_ingest(spark, f"{folder}/{kind}/behavior_lines.parquet", paths)
-        assert spark.read.parquet(paths.events).count() == len(log)
-        run_hot_items(spark, paths.events, f"{folder}/{kind}-rankings", f"{folder}/{kind}-checkpoint")
+        assert ingest.read_events(spark, paths).count() == len(log)
+        run_hot_items(spark, paths, f"{folder}/{kind}-rankings", f"{folder}/{kind}-checkpoint")
         rankings.append(sorted(map(tuple, read_rankings(spark, f"{folder}/{kind}-rankings").collect())))
     assert rankings[0] == rankings[1] and rankings[0]

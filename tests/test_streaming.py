@@ -14,10 +14,10 @@ from helpers import sorted_rows
 from tidemark.plans import hot_items as hot
 from tidemark.plans import words
 from tidemark.plans import amounts
-from tidemark.sources.behavior import EVENT_COLUMNS, events_from_lines, rejects_from_lines
+from tidemark.sources.behavior import events_from_lines, rejects_from_lines
 from tidemark.streaming import jobs
 from tidemark.streaming.hot_items import read_rankings, run_hot_items
-from tidemark.streaming.ingest import IngestPaths, run_behavior_ingest
+from tidemark.streaming.ingest import IngestPaths, read_events, read_rejects, run_behavior_ingest, stream_events
 from tidemark.streaming.sources import AMOUNT_LINES_SCHEMA, WORD_LINES_SCHEMA, stream_table
 
 T0 = datetime.datetime(2026, 11, 23, tzinfo=datetime.timezone.utc)
@@ -83,10 +83,22 @@ def test_ingest_survives_restarts(spark):
     run_behavior_ingest(spark, source, paths, max_files_per_trigger=1)
     run_behavior_ingest(spark, source, paths, max_files_per_trigger=1)
     raw = spark.createDataFrame(rows, schema)
-    got = spark.read.parquet(paths.events).select(*EVENT_COLUMNS)
+    got = read_events(spark, paths)
     assert got.count() == got.select("log_offset").distinct().count()
     assert sorted_rows(got.collect()) == sorted_rows(events_from_lines(raw).collect())
-    assert sorted_rows(spark.read.parquet(paths.rejects).collect()) == sorted_rows(rejects_from_lines(raw).collect())
+    assert sorted_rows(read_rejects(spark, paths).collect()) == sorted_rows(rejects_from_lines(raw).collect())
+
+
+def test_late_deliveries_are_kept_once(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    rows = _made_up_log(n=300)
+    early = [(10_000 + o, t - datetime.timedelta(hours=3), line) for o, t, line in rows[:100]]
+    schema, paths = "log_offset long, arrived_at timestamp, line string", IngestPaths.under(f"{root}/out")
+    for part in (rows, early, early[:50] + rows[:50]):  # hours behind what came before; then copies of both
+        _write_parts(spark, part, schema, f"{root}/log", [])
+        run_behavior_ingest(spark, f"{root}/log", paths)
+    want = events_from_lines(spark.createDataFrame(rows + early, schema))
+    assert sorted_rows(read_events(spark, paths).collect()) == sorted_rows(want.collect())
 
 
 def test_streaming_flagship_matches_batch_without_late_rows(spark):
@@ -102,7 +114,7 @@ def test_streaming_flagship_matches_batch_without_late_rows(spark):
     for lo, hi in zip(bounds, bounds[1:]):
         _write_parts(spark, rows[lo:hi], schema, f"{root}/log", [])
         run_behavior_ingest(spark, f"{root}/log", paths)
-        run_hot_items(spark, paths.events, f"{root}/rankings", f"{root}/_ck_rank")
+        run_hot_items(spark, paths, f"{root}/rankings", f"{root}/_ck_rank")
     streamed = sorted_rows(read_rankings(spark, f"{root}/rankings").collect())
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/tables/behavior_lines.parquet")
     cutoff = int((T0 + datetime.timedelta(days=2)).timestamp() * 1000)
@@ -144,8 +156,7 @@ def test_keyed_tables_and_live_lookup(spark):
     from pyspark.sql import functions as F
 
     from tidemark.plans import behavior
-    from tidemark.streaming.hot_items import EVENTS_SCHEMA
-    from tidemark.streaming.keyed_tables import read_keyed_table, start_keyed_upserts
+    from tidemark.streaming.merged_tables import MergedTable, start_merging
     from tidemark.streaming.lookup import start_named_events
 
     root = tempfile.mkdtemp(prefix="keyed-")
@@ -153,6 +164,8 @@ def test_keyed_tables_and_live_lookup(spark):
     schema = "log_offset long, arrived_at timestamp, line string"
     paths = IngestPaths.under(f"{root}/ingest")
     dim_path = f"{root}/dim"
+    views = MergedTable(f"{root}/views", ("item_id",), jobs.ITEM_VIEW_TOTALS)
+    latest = MergedTable(f"{root}/latest", ("user_id",), jobs.USER_LATEST_EVENT)
     # Made-up dimension versions: 'cart' gets a new name between runs.
     versions = [[("pv", "view", 1), ("cart", "basket", 1)], [("pv", "view", 1), ("cart", "basket", 1), ("cart", "cart", 2)]]
     bounds = [0, 250, len(rows)]
@@ -161,21 +174,18 @@ def test_keyed_tables_and_live_lookup(spark):
         run_behavior_ingest(spark, f"{root}/log", paths)
         spark.createDataFrame(versions[run], "action string, action_name string, version int") \
             .write.mode("overwrite").parquet(dim_path)
-        for name, updates, transform in (
-                ("views", jobs.item_view_totals_updates, None),
-                ("latest", jobs.user_latest_event_updates, jobs.flatten_latest_event)):
-            events = stream_table(spark, paths.events, EVENTS_SCHEMA)
-            start_keyed_upserts(updates(events), f"{root}/{name}", f"{root}/ck/{name}",
-                                trigger={"availableNow": True}, transform=transform).awaitTermination()
-        events = stream_table(spark, paths.events, EVENTS_SCHEMA)
+        for table, shape in ((views, jobs.item_view_rows), (latest, jobs.latest_event_rows)):
+            start_merging(stream_events(spark, paths), table, f"{table.path}-ck", trigger={"availableNow": True},
+                          shape=shape).awaitTermination()
+        events = stream_events(spark, paths)
         start_named_events(events, lambda s: s.read.parquet(dim_path), f"{root}/named", f"{root}/ck/named",
                            trigger={"availableNow": True}).awaitTermination()
 
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/tables/behavior_lines.parquet")
     tables = f"{root}/tables"
-    assert sorted_rows(read_keyed_table(spark, f"{root}/views", ["item_id"]).collect()) == \
+    assert sorted_rows(views.read(spark).collect()) == \
         sorted_rows(behavior.item_view_totals(spark, tables).collect())
-    assert sorted_rows(read_keyed_table(spark, f"{root}/latest", ["user_id"]).collect()) == \
+    assert sorted_rows(jobs.flatten_latest_event(latest.read(spark)).collect()) == \
         sorted_rows(behavior.user_latest_event(spark, tables).collect())
     named = spark.read.parquet(f"{root}/named")
     assert named.count() == behavior.read_behavior(spark, tables).count()
@@ -196,9 +206,22 @@ def test_wall_clock_totals_law(spark, small_dir):
     assert totals.where(F.col("emit_second") != F.unix_seconds("window_end") - 1).count() == 0
 
 
+def test_clock_windows_close_without_new_input(spark):
+    root = tempfile.mkdtemp(prefix="clock-")
+    # Made-up amounts in one file; nothing follows it.
+    _write_parts(spark, [(i, T0, f"k{i % 3},{i}") for i in range(30)], AMOUNT_LINES_SCHEMA, f"{root}/feed", [])
+    query = (jobs.clock_totals_stream(stream_table(spark, f"{root}/feed", AMOUNT_LINES_SCHEMA), "2 seconds", "1 second")
+             .writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/ck")
+             .trigger(processingTime="1 second").start())
+    jobs.stop_when_closed(query, span_seconds=2)
+    rows = spark.read.parquet(f"{root}/out").collect()
+    assert len(rows) == len({(r.window_start, r.account_key) for r in rows}) == 6
+    assert sum(r.total for r in rows) == 2 * sum(range(30))
+    assert query.lastProgress.stateOperators[0].numRowsTotal <= 4  # the ticks' own windows
+
+
 def test_event_time_window_streams_match_batch(spark):
     from tidemark.plans import behavior
-    from tidemark.streaming.hot_items import EVENTS_SCHEMA
     from tidemark.streaming.sources import AMOUNT_LINES_SCHEMA as TIMED_SCHEMA
 
     root = tempfile.mkdtemp(prefix="windows-")
@@ -241,7 +264,7 @@ def test_event_time_window_streams_match_batch(spark):
     for lo, hi in ((0, 150), (150, len(log_rows))):
         _write_parts(spark, log_rows[lo:hi], schema, f"{root}/log", [])
         run_behavior_ingest(spark, f"{root}/log", paths)
-        events = stream_table(spark, paths.events, EVENTS_SCHEMA)
+        events = stream_events(spark, paths)
         jobs.run_to_table(jobs.view_milestones_stream(events, every=5), f"{root}/out/milestones", f"{root}/ck/ms")
     spark.createDataFrame(log_rows, schema).coalesce(1).write.parquet(f"{root}/tables/behavior_lines.parquet")
     got = sorted_rows(spark.read.parquet(f"{root}/out/milestones").collect())

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import amounts, behavior, dimension, geocode, hot_items, words
+from tidemark.plans import amounts, behavior, dimension, geocode, hot_items, published, shoppers, words
 from tidemark.streaming import ingest, runs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,19 +28,20 @@ JOBS: dict[str, Job] = {
     "ranking_report": hot_items.ranking_report,
     "hot_items_stream": runs.hot_items_stream,
     "late_share_hourly": hot_items.late_share_hourly,
+    "ranking_corrections": published.ranking_corrections,
     # Behaviour log ingest and summaries.
     "read_behavior": behavior.read_behavior,
     "behavior_rejects": behavior.behavior_rejects,
     "behavior_stream_ingest": ingest.behavior_stream_ingest,
     "ingest_stats_hourly": behavior.ingest_stats_hourly,
-    "item_view_totals": behavior.item_view_totals,
+    "item_view_totals": runs.item_view_totals,
     "item_action_counts": behavior.item_action_counts,
     "user_daily_activity": behavior.user_daily_activity,
     "daily_distinct_users": behavior.daily_distinct_users,
     "hourly_distinct_users": behavior.hourly_distinct_users,
     "distinct_user_growth": behavior.distinct_user_growth,
     "recent_items_per_user": behavior.recent_items_per_user,
-    "user_latest_event": behavior.user_latest_event,
+    "user_latest_event": runs.user_latest_event,
     "busiest_users_hourly": behavior.busiest_users_hourly,
     "item_category_conflicts": behavior.item_category_conflicts,
     "repeated_events": behavior.repeated_events,
@@ -51,6 +52,12 @@ JOBS: dict[str, Job] = {
     "approx_item_reach": behavior.approx_item_reach,
     "approx_hot_items": behavior.approx_hot_items,
     "item_conversion_funnel": behavior.item_conversion_funnel,
+    # Shoppers: visits, carts, what follows what.
+    "cart_outcomes": shoppers.cart_outcomes,
+    "user_sessions": shoppers.user_sessions,
+    "next_items": shoppers.next_items,
+    "recommended_items": shoppers.recommended_items,
+    "user_retention": shoppers.user_retention,
     # Text lines.
     "word_count": words.word_count,
     "running_word_count": words.running_word_count,

@@ -115,14 +115,17 @@ def ordered_scan(
     within each group of ``keys``; ``order_by`` must be a total order within a
     group.  ``inclusive`` includes the row itself; otherwise an empty prefix
     gives NULL for 'max'/'min' and 0 for 'sum'.  Keys must not be NULL.
-    ``blocks`` and ``sample_from`` are passed to :func:`with_blocks`.
+    ``blocks`` and ``sample_from`` are passed to :func:`with_blocks`; a frame that went through it already, in
+    the same order, keeps its blocks, so several scans share them.
     """
     if how not in _AGGS:
         raise ValueError(f"unsupported scan: {how}")
     keys = list(keys)
     agg = _AGGS[how]
     val = F.col(value) if isinstance(value, str) else value
-    base = with_blocks(df.withColumn(_LOCAL, val), order_by, blocks, sample_from=sample_from)
+    base = df.withColumn(_LOCAL, val)
+    if BLOCK not in df.columns:
+        base = with_blocks(base, order_by, blocks, sample_from=sample_from)
 
     order_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order_by]
     end = Window.currentRow if inclusive else -1

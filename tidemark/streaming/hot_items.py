@@ -25,26 +25,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tidemark.functions.actions import is_action
 from tidemark.operators.ranking import top_n_per_group
 from tidemark.plans.hot_items import TOP_N, VIEW_ACTION, WINDOW_SIZE, WINDOW_SLIDE
-from tidemark.streaming.sources import stream_table
+from tidemark.streaming.ingest import IngestPaths, stream_events
 
 WATERMARK_DELAY = "1 minute"
 
-EVENTS_SCHEMA = StructType([
-    StructField("log_offset", LongType()),
-    StructField("arrived_at", TimestampType()),
-    StructField("user_id", LongType()),
-    StructField("item_id", LongType()),
-    StructField("category_id", LongType()),
-    StructField("action", StringType()),
-    StructField("event_time", TimestampType()),
-])
-
-
 def windowed_view_counts(events: DataFrame) -> DataFrame:
     """Append-mode counts per (window, item): ``window_end_ms, item_id, views``; zero counts included."""
     counted = (events.withWatermark("event_time", WATERMARK_DELAY)
@@ -74,10 +62,10 @@ def start_hot_items(events: DataFrame, out_path: str, checkpoint: str, trigger:
     return writer.start()
 
 
-def run_hot_items(spark: SparkSession, events_path: str, out_path: str, checkpoint: str,
+def run_hot_items(spark: SparkSession, ingested: IngestPaths, out_path: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> None:
-    """Rank everything now in the events table folder and stop; resumes from the checkpoint if rerun."""
-    events = stream_table(spark, events_path, EVENTS_SCHEMA, max_files_per_trigger)
+    """Rank everything ingested so far and stop; resumes from the checkpoint if rerun."""
+    events = stream_events(spark, ingested, max_files_per_trigger)
     start_hot_items(events, out_path, checkpoint, trigger={"availableNow": True}).awaitTermination()
 
 

@@ -9,8 +9,12 @@ input was split into micro-batches and however often the query restarted.
 
 from __future__ import annotations
 
+import time
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.actions import is_action
 from tidemark.plans.words import space_words
@@ -70,39 +74,61 @@ def run_to_table(result: DataFrame, path: str, checkpoint: str, trigger: dict |
     writer.start().awaitTermination()
 
 
-def item_view_totals_updates(events: DataFrame) -> DataFrame:
-    """Update-mode aggregate of ``item_id, views, last_event_time`` over a stream of typed events."""
-    views = events.where(is_action("action", "pv"))
-    return views.groupBy("item_id").agg(F.count(F.lit(1)).alias("views"),
-                                        F.max("event_time").alias("last_event_time"))
+#: How the columns of the keyed tables below merge.
+ITEM_VIEW_TOTALS = {"views": "sum", "last_event_time": "max"}
+USER_LATEST_EVENT = {"latest": "max", "events": "sum"}
+
 
+def item_view_rows(events: DataFrame) -> DataFrame:
+    """Views as rows of the table of all-time view totals, keyed by ``item_id``."""
+    return events.where(is_action("action", "pv")).select(
+        "item_id", F.lit(1).cast("bigint").alias("views"), F.col("event_time").alias("last_event_time"))
 
-def user_latest_event_updates(events: DataFrame) -> DataFrame:
-    """Update-mode aggregate of each user's latest event by event time (ties to later arrival) and event count."""
-    return events.groupBy("user_id").agg(
-        F.max(F.struct("event_time", "arrived_at", "log_offset", "item_id", "action")).alias("latest"),
-        F.count(F.lit(1)).alias("events"))
 
+def latest_event_rows(events: DataFrame) -> DataFrame:
+    """Events as rows of the table of latest events, keyed by ``user_id``; later arrival decides between equal times."""
+    return events.select("user_id", F.struct("event_time", "arrived_at", "log_offset", "item_id", "action").alias("latest"),
+                         F.lit(1).cast("bigint").alias("events"))
 
-def flatten_latest_event(batch: DataFrame) -> DataFrame:
-    return batch.select("user_id", F.col("latest.log_offset").alias("log_offset"),
-                        F.col("latest.item_id").alias("item_id"), F.col("latest.action").alias("action"),
-                        F.col("latest.event_time").alias("event_time"), "events")
 
+def flatten_latest_event(table: DataFrame) -> DataFrame:
+    return table.select("user_id", *[f"latest.{c}" for c in ("log_offset", "item_id", "action", "event_time")], "events")
 
-def wall_clock_totals_updates(lines: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
-    """Keyed sums over sliding windows of the machine clock at processing time.
 
-    Every row of a micro-batch gets the batch's processing time, as a
-    processing-time window sees it; results are updated as
-    batches arrive.  Columns: ``window_start, window_end, account_key, total,
-    emit_second``.
+def clock_totals_stream(lines: DataFrame, size: str = "5 seconds", slide: str = "1 second") -> DataFrame:
+    """Keyed sums over sliding windows of the machine's clock, each window once, when the clock has passed it.
+
+    Rows count at the time at which they are processed.  A tick a second comes along with them and moves the
+    watermark on, so windows close, and their state goes, while no input comes.  Ticks need a query that keeps
+    running, for example ``trigger(processingTime="1 second")``.
+    Columns: ``window_start, window_end, account_key, total, emit_second``.
     """
-    rows = _valid_keyed(lines).withColumn("clock", F.current_timestamp())
-    sums = rows.groupBy(F.window("clock", size, slide).alias("w"), "account_key").agg(
-        F.sum(F.col("amount").cast("bigint")).alias("total"))
-    return sums.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "account_key",
-                       "total", (F.unix_seconds(F.col("w.end")) - F.lit(1)).alias("emit_second"))
+    rows = _valid_keyed(lines).select("account_key", F.col("amount").cast("bigint").alias("amount"),
+                                      F.current_timestamp().alias("clock"))
+    ticks = lines.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load().select(
+        F.lit("").alias("account_key"), F.lit(None).cast("bigint").alias("amount"), F.col("timestamp").alias("clock"))
+    sums = (rows.union(ticks).withWatermark("clock", "0 seconds")
+            .groupBy(F.window("clock", size, slide).alias("w"), "account_key").agg(F.sum("amount").alias("total")))
+    # Ticks have no amount.  A condition on their key would drop them before they move the watermark.
+    return sums.where(F.col("total").isNotNull()).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "account_key", "total",
+        (F.unix_seconds(F.col("w.end")) - F.lit(1)).alias("emit_second"))
+
+
+def stop_when_closed(query: StreamingQuery, span_seconds: float) -> None:
+    """Stop a query of :func:`clock_totals_stream` once no input is left and every window with rows has closed."""
+    moment = lambda text: datetime.fromisoformat(text.replace("Z", "+00:00"))
+    while query.isActive:
+        steps = query.recentProgress
+        # A source other than the ticks that still brought rows.
+        fed = [i for i, step in enumerate(steps) if any(
+            source.numInputRows for source in step.sources if not source.description.startswith("Rate"))]
+        if steps and (not fed or fed[-1] < len(steps) - 1 and moment(steps[-1].eventTime["watermark"]) - moment(
+                steps[fed[-1]].eventTime["max"]) > timedelta(seconds=span_seconds)):
+            query.stop()
+        time.sleep(0.2)
+    if query.exception():
+        raise query.exception()
 
 
 def windowed_word_count_stream(lines: DataFrame, size: str = "1 minute", delay: str = "0 seconds") -> DataFrame:

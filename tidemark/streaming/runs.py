@@ -8,6 +8,8 @@ it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.dimension import read_action_names
@@ -15,23 +17,46 @@ from tidemark.session import fresh_dir
 from tidemark.sources.behavior import EVENT_COLUMNS
 from tidemark.sources.tables import table_path
 from tidemark.streaming import jobs
-from tidemark.streaming.ingest import IngestPaths, run_behavior_ingest
-from tidemark.streaming.hot_items import EVENTS_SCHEMA, read_rankings, run_hot_items
-from tidemark.streaming.keyed_tables import read_keyed_table, start_keyed_upserts
+from tidemark.streaming.ingest import IngestPaths, run_behavior_ingest, stream_events
+from tidemark.streaming.hot_items import read_rankings, run_hot_items
 from tidemark.streaming.lookup import start_named_events
+from tidemark.streaming.merged_tables import MergedTable, start_merging
 from tidemark.streaming.sources import AMOUNT_LINES_SCHEMA, stream_table
 
-WINDOW_KEYS = ["window_start", "window_end", "account_key"]
+CLOCK_TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, account_key string, total long, emit_second long"
 
 
 def wall_clock_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keyed sliding sums of the keyed feed with the processing-time clock, as the current keyed table."""
+    """Keyed sliding sums of the keyed feed with the processing-time clock.
+
+    Runs until the clock has closed every window that holds a row, a few seconds after the last input.
+    """
     root = fresh_dir(spark, "wall-clock-totals")
     lines = stream_table(spark, table_path(base_dir, "keyed_amount_lines"), AMOUNT_LINES_SCHEMA)
-    query = start_keyed_upserts(jobs.wall_clock_totals_updates(lines), f"{root}/table", f"{root}/_checkpoint",
-                                trigger={"availableNow": True})
-    query.awaitTermination()
-    return read_keyed_table(spark, f"{root}/table", WINDOW_KEYS).select(*WINDOW_KEYS, "total", "emit_second")
+    query = (jobs.clock_totals_stream(lines).writeStream.format("parquet").option("path", f"{root}/table")
+             .option("checkpointLocation", f"{root}/_checkpoint").trigger(processingTime="1 second").start())
+    jobs.stop_when_closed(query, span_seconds=5)
+    return spark.read.schema(CLOCK_TOTALS_SCHEMA).parquet(f"{root}/table")
+
+
+def _merged_events(spark: SparkSession, base_dir: str, key: str, merge: dict[str, str],
+                   shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    root = fresh_dir(spark, f"merged-by-{key}")
+    paths, table = IngestPaths.under(f"{root}/ingest"), MergedTable(f"{root}/table", (key,), merge)
+    run_behavior_ingest(spark, table_path(base_dir, "behavior_lines"), paths)
+    start_merging(stream_events(spark, paths), table, f"{root}/_checkpoint", trigger={"availableNow": True},
+                  shape=shape).awaitTermination()
+    return table.read(spark)
+
+
+def item_view_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-time views of every item, kept by merging each batch of the ingested log into a keyed table."""
+    return _merged_events(spark, base_dir, "item_id", jobs.ITEM_VIEW_TOTALS, jobs.item_view_rows)
+
+
+def user_latest_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's latest event and number of events, kept by merging each batch of the ingested log."""
+    return jobs.flatten_latest_event(_merged_events(spark, base_dir, "user_id", jobs.USER_LATEST_EVENT, jobs.latest_event_rows))
 
 
 def live_dimension_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +65,7 @@ def live_dimension_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_dir(spark, "live-lookup")
     paths = IngestPaths.under(f"{root}/ingest")
     run_behavior_ingest(spark, table_path(base_dir, "behavior_lines"), paths)
-    events = stream_table(spark, paths.events, EVENTS_SCHEMA)
+    events = stream_events(spark, paths)
     query = start_named_events(events, lambda s: read_action_names(s, base_dir), f"{root}/named",
                                f"{root}/_checkpoint", trigger={"availableNow": True})
     query.awaitTermination()
@@ -57,5 +82,5 @@ def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     root = fresh_dir(spark, "hot-items-stream")
     paths = IngestPaths.under(f"{root}/ingest")
     run_behavior_ingest(spark, table_path(base_dir, "behavior_lines"), paths)
-    run_hot_items(spark, paths.events, f"{root}/rankings", f"{root}/_checkpoint")
+    run_hot_items(spark, paths, f"{root}/rankings", f"{root}/_checkpoint")
     return read_rankings(spark, f"{root}/rankings")
