@@ -1,12 +1,10 @@
-"""Removal of passages that already stand earlier in the corpus, found by the lines that they hold.
+"""Removal of passages that already stand earlier in the corpus, wherever in their lines they begin and end.
 
-A passage may begin and end inside a line.  Every line is a starting point: it is hashed together with as many
-words before it, and once more with as many after it, as make up half of what it lacks to ``min_words``.  Two
-places with a common passage of ``min_words`` words around a common line share at least one of the two hashes.
-Only documents with a hash that recurs are looked at word by word: every stretch of ``min_words`` words in them
-that has an earlier equal is removed.  Stretches of a longer passage overlap, so all of it goes.
-
-A passage without a whole common line is found only in documents that share another one with such a line.
+Documents are compared by winnowing: of the hashes of all runs of ``min_words / 2`` words within a stretch of
+``min_words`` words, the smallest is its fingerprint.  Equal stretches have the same fingerprint, so a passage that
+recurs is sure to share one, and most stretches next to each other have it in common, which leaves few.  Around each
+fingerprint that stands at several positions, the match is extended both ways, stretch by stretch: every stretch with
+an earlier equal is removed, and as those of a longer passage overlap, all of it goes.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.hashing import mix, powers, text_slices, word_hashes
+from tidemark.session import shuffle_partitions
 
 MIN_WORDS = 50
 #: Rows with the same key are spread over at most so many shares.
@@ -42,24 +41,35 @@ class Stretches:
         return mix((self._sums[end] - self._sums[first]) * self._shifts[first])
 
 
-def _starting_points(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The two hashes of every line that has words, in texts of ``min_words`` words or more."""
+def _stretches(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """All stretches of ``min_words`` words in a slice of texts.
+
+    Returns each one's text, first word, hash, and the first word and the hash of its fingerprint; and each text's
+    first word.  Words are counted over the whole slice.
+    """
+    words, ranges = word_hashes(data, offsets)
+    counts = np.maximum(0, np.diff(ranges) - min_words + 1)
+    text = np.repeat(np.arange(len(counts)), counts)
+    first = ranges[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    if not len(text):
+        return text, first, words[:0], first, words[:0], ranges
+    run, hashes = (min_words + 1) // 2, Stretches(words)
+    starts = np.arange(len(words) - run + 1)
+    runs = hashes.hashes(starts, starts + run)
+    marked = first + np.lib.stride_tricks.sliding_window_view(runs, min_words - run + 1)[first].argmin(axis=1)
+    return text, first, hashes.hashes(first, first + min_words), marked, runs[marked], ranges
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """The distinct fingerprints of every text and their places in it."""
     for batch in batches:
         for row, _, data, offsets in text_slices(batch.column(1)):
-            bounds = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
-            words, ranges = word_hashes(data, bounds)
-            limits = ranges[np.searchsorted(bounds, offsets)]
-            filled = np.flatnonzero(np.diff(ranges))
-            first, end = ranges[:-1][filled], ranges[1:][filled]
-            text = np.searchsorted(offsets, bounds[filled], side="right") - 1
-            more = np.maximum(0, min_words - (end - first) + 1) // 2
-            before = first - more >= limits[text]
-            after = (end + more <= limits[text + 1]) & (more > 0)
-            stretches = Stretches(words)
-            marks = np.concatenate([stretches.hashes((first - more)[before], end[before]),
-                                    stretches.hashes(first[after], (end + more)[after])])
-            docs = batch.column(0).take(pa.array(row + np.concatenate([text[before], text[after]])))
-            yield pa.record_batch([pa.array(marks.view(np.int64)), docs], names=["mark", "doc"])
+            text, _, _, marked, marks, ranges = _stretches(data, offsets, min_words)
+            # One of several next to each other; a later return to the same place does no harm.
+            new = np.append(True, marked[1:] != marked[:-1])[:len(marked)]
+            text, marked, marks = text[new], marked[new], marks[new]
+            yield pa.record_batch([pa.array(marks.view(np.int64)), batch.column(0).take(pa.array(row + text)),
+                                   pa.array((marked - ranges[text]).astype(np.int32))], names=["mark", "doc", "place"])
 
 
 def _lists(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
@@ -83,22 +93,22 @@ def _compared(runs: np.ndarray, docs: np.ndarray, places: np.ndarray, min_words:
     return runs, docs, places, (docs != docs[first]) | (places >= places[first] + min_words)
 
 
-def _all_stretches(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Every stretch of ``min_words`` words, dealt into parts by its hash.
+def _matching(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The stretches around fingerprints that recur, dealt into parts by their hash.
 
     A stretch with an earlier equal in the same slice of texts is ``known`` to be a repeat and needs no more
     comparing, so one that very many documents have comes to its part once for each slice.
     """
     for batch in batches:
-        for row, _, data, offsets in text_slices(batch.column(1)):
-            words, ranges = word_hashes(data, offsets)
-            counts = np.maximum(0, np.diff(ranges) - min_words + 1)
-            text = np.repeat(np.arange(len(counts)), counts)
-            places = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-            first = ranges[text] + places
-            hashes = Stretches(words).hashes(first, first + min_words).view(np.int64)
+        for row, end, data, offsets in text_slices(batch.column(1)):
+            text, first, hashes, marked, _, ranges = _stretches(data, offsets, min_words)
+            shared = np.zeros(ranges[-1] + 1, dtype=bool)
+            places = batch.column(2).slice(row, end - row)
+            shared[np.repeat(ranges[:-1], pc.fill_null(pc.list_value_length(places), 0)) + places.flatten().to_numpy()] = True
+            keep = shared[marked]
+            text, first, hashes = text[keep], first[keep], hashes[keep].view(np.int64)
             docs = batch.column(0).take(pa.array(row + text)).to_numpy()
-            runs, docs, places, later = _compared(hashes, docs, places.astype(np.int32), min_words)
+            runs, docs, places, later = _compared(hashes, docs, (first - ranges[text]).astype(np.int32), min_words)
             for known in (False, True):
                 mine = later == known
                 keys = _part(docs[mine], parts) if known else runs[mine] % parts
@@ -125,14 +135,14 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Earlier means a smaller id, or a smaller place in the same text without overlap.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    marks = texts.mapInArrow(lambda it: _starting_points(it, min_words), "mark long, doc long")
-    sharing = _recurring(marks, "mark").select(F.col("doc").alias("_tm_sharing")).distinct()
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    marks = texts.mapInArrow(lambda it: _fingerprints(it, min_words), "mark long, doc long, place int")
+    sharing = _recurring(marks, "mark").groupBy(F.col("doc").alias("_tm_sharing")).agg(F.collect_list("place").alias("places"))
+    parts = shuffle_partitions(docs.sparkSession)
     # An outer join, as in drop_repeated_runs: Spark then shuffles the texts once for both.
     marked = docs.join(sharing, docs[id_col] == F.col("_tm_sharing"), "left").select(
-        docs[id_col].cast("long").alias("doc"), F.when(F.col("_tm_sharing").isNotNull(), docs[text_col]).alias("text"))
+        docs[id_col].cast("long").alias("doc"), F.when(F.col("places").isNotNull(), docs[text_col]).alias("text"), "places")
     stretches = marked.mapInArrow(
-        lambda it: _all_stretches(it, min_words, parts),
+        lambda it: _matching(it, min_words, parts),
         "part int, known boolean, runs array<long>, docs array<long>, places array<int>")
 
     def later(part: pa.Table) -> pa.Table:
@@ -198,7 +208,8 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The first copy of a passage stays whole, so nothing is lost from the corpus.  A text of which all words are
     repeated becomes empty; a null text stays null.  Upper and lower case A-Z and white space make no
     difference; blank lines inside a passage go with it.  ``repeats_col`` names a column to add with the ranges
-    of lines that lost words (null where there were none).  Ids must be distinct 64-bit integers.
+    of lines that lost words (null where there were none), in place of a column that has this name already.  Ids
+    must be distinct 64-bit integers.
     """
     @F.pandas_udf("text string, cut array<struct<first:int,last:int>>")
     def without(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
@@ -206,7 +217,13 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 for text, starts in zip(texts, repeats)]
         return pd.DataFrame({"text": pd.Series([r[0] for r in rows], dtype=object), "cut": pd.Series([r[1] for r in rows], dtype=object)})
 
-    found = repeated_runs(docs, id_col, text_col, min_words).select(F.col("doc").alias("_tm_doc"), F.col("repeats").alias("_tm_repeats"))
-    joined = docs.join(found, docs[id_col] == F.col("_tm_doc"), "left").withColumn("_tm_left", without(docs[text_col], "_tm_repeats"))
-    columns = [F.col("_tm_left.text").alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return joined.select(*columns, *([F.col("_tm_left.cut").alias(repeats_col)] if repeats_col else []))
+    # The texts are shuffled once, for both uses, as long as both read the same two columns.
+    texts = docs.select(id_col, text_col)
+    found = repeated_runs(texts, id_col, text_col, min_words).select(F.col("doc").alias("_tm_doc"), F.col("repeats").alias("_tm_repeats"))
+    cut = texts.join(found, texts[id_col] == F.col("_tm_doc"), "left").select(
+        texts[id_col].alias("_tm_id"), without(texts[text_col], "_tm_repeats").alias("_tm_left"))
+    kept = [c for c in docs.columns if c != repeats_col]
+    others = docs.select([c for c in kept if c != text_col])
+    joined = others.join(cut, others[id_col] == F.col("_tm_id"), "left") if len(others.columns) > 1 else cut.withColumnRenamed("_tm_id", id_col)
+    return joined.select(*[F.col("_tm_left.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in kept],
+                         *([F.col("_tm_left.cut").alias(repeats_col)] if repeats_col else []))
