@@ -1,9 +1,8 @@
 """Document fingerprints: scaled sketches of word shingles.
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range, so its size follows the text and
-two sketches can be merged, or compared for containment, however different in length the texts are.  A text
-with few such hashes keeps its ``LEAST`` smallest ones instead; with fewer shingles than that, all of them,
-and comparisons of short texts are exact.
+two sketches can be merged, or compared for containment, however different in length the texts are.  The fraction
+is the same for every text; it is large enough that a text of twenty words has a few hashes in its sketch.
 """
 
 from __future__ import annotations
@@ -20,16 +19,14 @@ from pyspark.sql import functions as F
 from tidemark.llm.hashing import distinct, shingle_hashes, small_batches, text_slices, word_hashes
 from tidemark.llm.ordering import BLOCK, in_id_order, with_id_blocks
 
-KEPT_FRACTION = 16
-LEAST = 64
+#: One shingle hash in so many is kept, whatever the length of the text.
+KEPT_FRACTION = 4
 _CEILING = np.uint64(2**64 // KEPT_FRACTION)
-_TOP = np.uint64(2**64 - 1)
 
 
 def trim(hashes: np.ndarray) -> np.ndarray:
     """The sketch of a bag of shingle hashes."""
-    below = distinct(hashes[hashes < _CEILING])
-    return below if len(below) >= LEAST else distinct(hashes)[:LEAST]
+    return distinct(hashes[hashes < _CEILING])
 
 
 def sketches(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
@@ -41,35 +38,25 @@ def sketches(texts: pa.Array, width: int = 5) -> list[np.ndarray]:
     return out
 
 
-def _known_below(sketch: np.ndarray) -> np.uint64:
-    """The sketch holds every hash of its text up to this value."""
-    return _TOP if len(sketch) < LEAST else max(_CEILING, sketch[-1])
-
-
-def _compared(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    limit = min(_known_below(a), _known_below(b))
-    a, b = a[:np.searchsorted(a, limit, "right")], b[:np.searchsorted(b, limit, "right")]
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
     both = np.sort(np.concatenate([a, b]))
-    return int((both[1:] == both[:-1]).sum()), len(a), len(b)
+    return int((both[1:] == both[:-1]).sum())
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated Jaccard index of two texts' shingle sets; 1 for two texts without words."""
-    shared, left, right = _compared(a, b)
-    return shared / (left + right - shared) if left + right else 1.0
+    """Estimated Jaccard index of two texts' shingle sets; 0 if neither sketch holds a hash, as they say nothing then."""
+    shared = _shared(a, b)
+    return shared / max(1, len(a) + len(b) - shared)
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second has; 1 if the first has none."""
-    shared, left, _ = _compared(a, b)
-    return shared / left if left else 1.0
+    """Estimated share of the first text's shingles that the second has; 0 if the first sketch is empty."""
+    return _shared(a, b) / max(1, len(a))
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The sketch of two texts' shingles together."""
-    limit = min(_known_below(a), _known_below(b))
-    both = distinct(np.concatenate([a, b]))
-    return trim(both[:np.searchsorted(both, limit, "right")])
+    return distinct(np.concatenate([a, b]))
 
 
 def pack(sketch: np.ndarray) -> str:
@@ -104,8 +91,12 @@ def _edit_and_compare(batches: Iterator[pa.RecordBatch], width: int) -> Iterator
         edited = [text[:len(text) - len(text) // 4] + after[:len(text) // 4] for (_, text, _, _), (_, after, _, _) in pairs]
         out = []
         for (row, after), text, sketch in zip(pairs, edited, sketches(pa.array(edited, pa.large_string()), width)):
+            # Equal texts are alike even if they are too short for a hash in their sketch.
+            near_edited, near_next, kept = (
+                1.0 if row[1] == other else measure(row[3], own)
+                for measure, other, own in ((likeness, text, sketch), (likeness, after[1], after[3]), (containment, text, sketch)))
             out.append((row[0], len(row[1]), hashlib.sha256(text.encode()).hexdigest(), pack(row[3]), pack(sketch),
-                        likeness(row[3], sketch), likeness(row[3], after[3]), containment(row[3], sketch)))
+                        near_edited, near_next, kept))
         held = rows[-1:]
         if out:
             yield pa.record_batch([pa.array(column) for column in zip(*out)], names=[
