@@ -34,6 +34,10 @@ from tidemark.llm.unit_cache import UnitCache
 MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 _UNIGRAM, _BPE = 1, 2
+#: Words, ends of words and pairs of pieces that a worker remembers, each.
+REMEMBERED = 150_000
+#: Longer words are searched without recursion.
+SHORT = 60
 
 
 class PieceTransducer:
@@ -69,14 +73,17 @@ class PieceTransducer:
                 raise ValueError("models with user-defined or unused pieces can't be compiled")
             self._texts.append(text)
         self._longest = max(map(len, self._ids), default=1)
-        self._reach: dict[str, int] = {}  # by first two characters: length of the longest piece
+        self._reach: dict[str, int] = {}  # by first four characters: length of the longest piece, if more than three
         for piece in self._ids:
-            self._reach[piece[:2]] = max(len(piece), self._reach.get(piece[:2], 1))
+            if len(piece) > 3:
+                self._reach[piece[:4]] = max(len(piece), self._reach.get(piece[:4], 4))
         self._unknown = 10 - min(self._scores.values(), default=0)
-        self._apart = UnitCache(lambda pair: self._merged(pair[0] + pair[1]) == list(pair))
+        self._apart = UnitCache(lambda pair: self._merged(pair[0] + pair[1]) == list(pair), REMEMBERED)
         self._whole = {piece for piece in self._ids if self._merged(piece) == [piece]} if self._bpe else self._ids
         self._joined = {piece[i:i + 2] for piece in self._ids for i in range(len(piece) - 1)}
-        self._words = UnitCache(self._encode_word)
+        self._codes = {piece: np.int32(i).tobytes() for piece, i in self._ids.items()}
+        self._ends = UnitCache(self._finite_end, REMEMBERED)
+        self._words = UnitCache(self._encode_word, REMEMBERED)
 
     def _merged(self, text: str) -> list[str]:
         """The characters of ``text`` joined by rank: best-scored pair first, the leftmost of equals."""
@@ -94,11 +101,31 @@ class PieceTransducer:
 
     def _arcs(self, word: str, start: int, longest: int) -> Iterator[str]:
         """The pieces that match at a position, longest first; a character without one stands for itself."""
-        for length in range(min(longest, self._reach.get(word[start:start + 2], 1), len(word) - start), 0, -1):
+        for length in range(min(longest, self._reach.get(word[start:start + 4], 3), len(word) - start), 0, -1):
             piece = word[start:start + length]
             if piece in self._whole or (length == 1 and piece not in self._ids):
                 yield piece
 
+    def _finite_end(self, state: tuple[str, str]) -> bytes | None:
+        """Ids of the one finite path over the rest of a word after a piece; None where there is none.
+
+        Words share their ends, so most of a new word's path is remembered from others.
+        """
+        before, rest = state
+        whole, ids, apart = self._whole, self._ids, self._apart
+        for end in range(min(len(rest), self._reach.get(rest[:4], 3)), 0, -1):
+            piece = rest[:end]
+            if (piece in whole or (end == 1 and piece not in ids)) and (not before or apart[before, piece]):
+                left = rest[end:]
+                after = self._ends[piece, left] if left else b""
+                if after is not None:
+                    return (self._codes.get(piece) or self._code(piece)) + after
+        return None
+
+    def _code(self, piece: str) -> bytes:
+        own = self._ids.get(piece)
+        return np.array([own] if own is not None else [self._bytes[b] for b in piece.encode()], dtype=np.int32).tobytes()
+
     def _finite_path(self, word: str) -> list[str]:
         """The one path without an infinite arc, found depth first.
 
@@ -108,7 +135,7 @@ class PieceTransducer:
         path, at, limit, closed, before = [], 0, self._longest, set(), ""
         whole, reach, ids, apart, size = self._whole, self._reach, self._ids, self._apart, len(word)
         while at < size:
-            for end in range(min(size, at + min(limit, reach.get(word[at:at + 2], 1))), at, -1):
+            for end in range(min(size, at + min(limit, reach.get(word[at:at + 4], 3))), at, -1):
                 piece = word[at:end]
                 if (piece in whole or (end == at + 1 and piece not in ids)) and end not in closed and (
                         not before or apart[before, piece]):
@@ -136,19 +163,17 @@ class PieceTransducer:
             end -= len(last[end])
         return path[::-1]
 
-    def _shortest_path(self, word: str) -> np.ndarray:
-        ids = []
-        for piece in self._finite_path(word) if self._bpe else self._lightest_path(word):
-            own = self._ids.get(piece)
-            ids += [own] if own is not None else [self._bytes[b] for b in piece.encode()]
-        return np.array(ids, dtype=np.int32)
+    def _shortest_path(self, word: str) -> bytes:
+        if self._bpe and len(word) <= SHORT:
+            return self._finite_end(("", word))
+        return b"".join([self._code(piece) for piece in (self._finite_path(word) if self._bpe else self._lightest_path(word))])
 
     def _encode_word(self, word: str) -> bytes:
         # No piece reaches over two characters that stand together in none, so a path can be cut there.
         # Punctuation at the end mostly comes off this way, which leaves fewer different words.
         if not word[-1].isalnum() and word[-2:-1].isalnum() and word[-2:] not in self._joined:
             return self._words[word[:-1]] + self._words[word[-1]]
-        return self._shortest_path(word).tobytes()
+        return self._shortest_path(word)
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the pieces of ``text``, as 32-bit integers."""
