@@ -22,7 +22,7 @@ from tidemark.llm import (fingerprints, jaccard_join, language_id, line_dedup, m
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", "  \n\t ", "Alpha", "alpha", "日本語のテスト。", "x " * 3000, "a" * 20_000, "é é \U0001F600", "<|endoftext|> It's 12.5%!",
-       "two  spaces\n\n \n end ", "▁ mark", "..,,!!" * 50]
+       "KADİ. ADİ", "two  spaces\n\n \n end ", "▁ mark", "..,,!!" * 50]
 
 
 def words_of(text):
@@ -72,48 +72,22 @@ def test_near_duplicate_classes_match_all_pairs(docs, texts, width, threshold, b
 
 
 def test_repeated_runs_match_all_runs(docs, texts):
-    lines, runs, stretches, around_lines = {}, {}, {}, {}
+    stretches = {}
     for i, text in enumerate(texts):
-        numbered = [(n, tuple(words_of(line))) for n, line in enumerate((text or "").split("\n"))]
-        lines[3 * i - 50] = own = [(n, w) for n, w in numbered if w]
-        for a in range(len(own)):
-            for b in range(a, len(own)):
-                if sum(len(w) for _, w in own[a:b + 1]) >= 20:
-                    runs.setdefault(tuple(w for _, w in own[a:b + 1]), []).append((3 * i - 50, own[a][0], own[b][0]))
         words = words_of(text)
         for a in range(len(words) - 19):
             stretches.setdefault(tuple(words[a:a + 20]), []).append((3 * i - 50, a))
-        end = 0
-        for _, line in own:
-            start, end = end, end + len(line)
-            for a in range(max(0, end - 20), min(start, len(words) - 20) + 1):
-                around_lines.setdefault((start - a, end - a, *words[a:a + 20]), []).append((3 * i - 50, a))
-    gone = {i: set() for i in lines}
-    for places in runs.values():
+    gone = {3 * i - 50: set() for i in range(len(texts))}
+    for places in stretches.values():
         first = min(places)
-        for doc, a, b in places:
-            if doc != first[0] or a > first[2]:
-                gone[doc] |= set(range(a, b + 1))
-
-    def later(found):
-        out = {i: set() for i in lines}
-        for places in found.values():
-            first = min(places)
-            for doc, a in places:
-                if doc != first[0] or a >= first[1] + 20:
-                    out[doc] |= set(range(a, a + 20))
-        return out
-
-    least, most = later(around_lines), later(stretches)
+        for doc, a in places:
+            if doc != first[0] or a >= first[1] + 20:
+                gone[doc] |= set(range(a, a + 20))
     got = {r.doc_id: r for r in line_dedup.drop_repeated_runs(docs, min_words=20).collect()}
-    starts = {r.doc: r.repeats for r in line_dedup.repeated_runs(docs, min_words=20).collect()}
     assert any(gone.values()) and got[-50].text is None and got[-50].mark == "x"
     for doc, text in zip(range(-47, 3 * len(texts), 3), texts[1:]):
-        cut = {n for a in starts.get(doc, []) for n in range(a, a + 20)}
-        of_line = [n for n, line in lines[doc] for _ in line]
-        assert least[doc] | {i for i, n in enumerate(of_line) if n in gone[doc]} <= cut <= most[doc]
-        assert words_of(got[doc].text) == [w for i, w in enumerate(words_of(text)) if i not in cut]
-        assert cut or got[doc].text == text
+        assert words_of(got[doc].text) == [w for i, w in enumerate(words_of(text)) if i not in gone[doc]]
+        assert gone[doc] or got[doc].text == text
 
 
 def test_repeated_passages_reach_into_lines(spark):
@@ -130,10 +104,18 @@ def test_repeated_passages_reach_into_lines(spark):
 def test_sketches_estimate_likeness_and_merge():
     rng = random.Random(3)
     base = [str(rng.random()) for _ in range(4000)]
-    a, b, part = fingerprints.sketches(pa.array([" ".join(base[:3000]), " ".join(base[1000:]), " ".join(base[:600])]))
-    assert abs(fingerprints.likeness(a, b) - 0.5) < 0.15 and fingerprints.containment(part, a) == 1
-    assert np.array_equal(fingerprints.unpack(fingerprints.pack(a)), a)
-    assert fingerprints.likeness(fingerprints.merge(part, a), a) == 1
+    texts = [" ".join(base[a:b]) for a, b in ((0, 3000), (1000, 4000), (0, 600), (0, 2000), (2900, 3050), (5, 9))]
+    exact = [{tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} for words in map(str.split, texts)]
+    found = fingerprints.sketches(pa.array(texts))
+    for a, own in zip(found, exact):
+        assert abs(len(a) * fingerprints.KEPT_FRACTION - len(own)) <= 4 * (3 * len(own)) ** 0.5  # one fraction for all lengths
+        assert np.array_equal(fingerprints.unpack(fingerprints.pack(a)), a)
+        for b, other in zip(found, exact):
+            assert abs(fingerprints.likeness(a, b) - len(own & other) / len(own | other)) < 0.1 or len(own) == 1
+            if len(a) > 100:
+                assert abs(fingerprints.containment(a, b) - len(own & other) / len(own)) < 0.15
+    both = fingerprints.sketches(pa.array([" ".join(base)]))[0]
+    assert np.array_equal(fingerprints.merge(found[0], found[1]), both)
 
 
 def test_edited_fingerprints_follow_id_order(docs, texts):
@@ -264,6 +246,23 @@ def test_neighbours_are_found_among_hundreds_of_lists(spark):
     assert sum(len(got[q] & best[q]) for q in got) >= 0.9 * 10 * len(got)
 
 
+def test_a_text_is_judged_by_itself():
+    alone = [next(language_id.trigram_counts(pa.array([t])))[1][0] for t in ("no", "", "à la")]
+    for _, together in language_id.trigram_counts(pa.array(["xyz", "no", "", "à la", "q"])):
+        assert np.array_equal(together[1:4], alone)
+
+
+def test_clashing_column_names(spark, docs):
+    taken = docs.withColumns({c: F.lit(7) for c in ("copies", "size", "repeats", "share", "doc", "places", "lang", "rejected", "cut")})
+    assert mixing.mix_sources(taken).columns == taken.columns and mixing.mix_sources(taken).count() == mixing.mix_sources(docs).count()
+    cut = line_dedup.drop_repeated_runs(taken, min_words=20, repeats_col="cut")
+    assert sorted(cut.columns) == sorted(taken.columns) and cut.where("cut is not null").count() > 0
+    assert cut.where("share = 7 and doc = 7").count() == docs.count()
+    kept = language_id.without_rejected(taken, language_id.train(taken.withColumn("lang", F.lit("xx"))))
+    assert kept.columns == taken.columns and 0 < kept.count() < docs.count()
+    assert jaccard_join.near_duplicate_classes(taken).count() == shards.shard_documents(taken).count() == docs.count()
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert jaccard_join.near_duplicate_classes(none).count() == 0

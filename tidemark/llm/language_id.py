@@ -38,8 +38,10 @@ def trigram_counts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(first row, matrix of trigram counts) of consecutive slices of rows."""
     for row, end, data, offsets in text_slices(texts, rows=500):
         letters = _LETTER[data]
-        padded = np.concatenate([np.zeros(1, np.uint32), letters, np.zeros(1, np.uint32)])
-        slots = (_SLOT[(padded[:-2] << np.uint32(8)) | padded[1:-1]] + padded[2:] * np.uint32(40503)) % np.uint32(FEATURES)
+        before, after = np.roll(letters, 1), np.roll(letters, -1)
+        filled = np.diff(offsets) > 0
+        before[offsets[:-1][filled]] = after[offsets[1:][filled] - 1] = 0  # nothing of the neighbouring rows
+        slots = (_SLOT[(before << np.uint32(8)) | letters] + after * np.uint32(40503)) % np.uint32(FEATURES)
         counts = np.zeros((end - row, FEATURES), dtype=np.float32)
         for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
             own = slots[a:b][letters[a:b] > 0]
@@ -143,31 +145,50 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, centroid
                          REJECTED_BELOW * least)
 
 
+def _judged(model: LanguageModel, texts: pa.Array, letters: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and whether it is rejected for every text of a batch."""
+    names = np.array([*model.languages, UNKNOWN], dtype=object)
+    has_letter = letters.to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
+    found = np.full(len(has_letter), UNKNOWN, dtype=object)
+    scores, far = np.zeros(len(found)), ~has_letter
+    for row, counts in trigram_counts(texts):
+        here = slice(row, row + len(counts))
+        best, score, rejected = model.nearest(counts)
+        found[here] = names[np.where(has_letter[here], best, len(names) - 1)]
+        scores[here] = np.where(has_letter[here], score, 0.0)
+        far[here] |= rejected
+    return found, scores, far
+
+
+_HAS_LETTER = r"coalesce(text rlike '\\p{L}', false)"
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (cosine to the nearest centroid) and ``rejected`` for every whole text.
 
     A null text, and one without a letter, is ``und`` with score 0 and rejected.  So is every text if the model
-    was trained on nothing.
+    was trained on nothing.  Repeated rows are judged one by one; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x centroids x features: a few hundred kB
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], dtype=object)
         for batch in batches:
-            letters = batch.column(2).to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
-            found, scores, far = [], [], []
-            for row, counts in trigram_counts(batch.column(1)):
-                known = letters[row:row + len(counts)]
-                best, score, rejected = model.nearest(counts)
-                found.append(names[np.where(known, best, len(names) - 1)])
-                scores.append(np.where(known, score, 0.0))
-                far.append(rejected | ~known)
-            if found:
-                yield pa.record_batch([batch.column(0), pa.array(np.concatenate(found), pa.string()),
-                                       pa.array(np.concatenate(scores).astype(float)), pa.array(np.concatenate(far))],
-                                      names=["doc_id", "lang_pred", "score", "rejected"])
-
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", has_letter.alias("letters")).mapInArrow(
+            found, scores, far = _judged(shared.value, batch.column(1), batch.column(2))
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.string()), pa.array(scores), pa.array(far)],
+                                  names=["doc_id", "lang_pred", "score", "rejected"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.expr(_HAS_LETTER)).mapInArrow(
         run, "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def without_rejected(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text :func:`identify` does not reject; nothing is shuffled."""
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            far = _judged(shared.value, batch.column(text), batch.column(batch.num_columns - 1))[2]
+            kept = batch.filter(pa.array(~far))
+            yield pa.record_batch(kept.columns[:-1], names=kept.schema.names[:-1])
+
+    return docs.select("*", F.expr(_HAS_LETTER).alias("_tm_letters")).mapInArrow(run, docs.schema)

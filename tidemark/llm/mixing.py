@@ -67,6 +67,7 @@ def planned_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: in
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 17) -> DataFrame:
     """The mixed corpus: rows of ``docs``, each as often as it is taken, in the same columns."""
-    copies = planned_copies(docs, weights, most, seed).select(F.col("doc_id").alias("_tm_doc"), "copies").where("copies > 0")
+    copies = planned_copies(docs, weights, most, seed).select(F.col("doc_id").alias("_tm_doc"), F.col("copies").alias("_tm_copies")).where(
+        "_tm_copies > 0")
     return docs.join(copies, docs["doc_id"] == F.col("_tm_doc")).withColumn(
-        "_tm_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*[docs[c] for c in docs.columns])
+        "_tm_copy", F.explode(F.sequence(F.lit(1), F.col("_tm_copies")))).select(*[docs[c] for c in docs.columns])

@@ -52,7 +52,7 @@ def lower_case_word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
         core = word.rstrip(b".,;:!?|")
         plain = core.lower()
         # Special tokens are told by their case and start with "<".
-        if plain != word and b"<" not in word and plain.decode()[-1:].isalpha():
+        if plain != word and b"<" not in word and plain.decode().lower()[-1:].isalpha():
             return known[plain] + known[word[len(core):]] if len(core) < len(word) else known[plain]
         if _WORD.fullmatch(word.decode()):
             ids = [token.id for token in tokenize(word.decode("latin-1").translate(_ALPHABET))]
