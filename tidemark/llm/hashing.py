@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from tidemark.llm.unit_cache import forget_units
+
 SLICE_BYTES = 500_000
 
 # Freeing one large block makes glibc keep later arrays of up to this size for reuse, rather than
@@ -55,6 +57,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES, rows: int = 10_000) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, row offsets) for consecutive slices; a null text is empty."""
+    forget_units()  # a worker that encoded texts before needs its memory for arrays now
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     binary = texts.cast(pa.large_string()).cast(pa.large_binary()).fill_null(b"")
     if len(binary) == 0:

@@ -109,6 +109,8 @@ def _matching(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) ->
             text, first, hashes = text[keep], first[keep], hashes[keep].view(np.int64)
             docs = batch.column(0).take(pa.array(row + text)).to_numpy()
             runs, docs, places, later = _compared(hashes, docs, (first - ranges[text]).astype(np.int32), min_words)
+            order = np.lexsort((places, docs))  # runs of equal ids compress well
+            runs, docs, places, later = runs[order], docs[order], places[order], later[order]
             for known in (False, True):
                 mine = later == known
                 keys = _part(docs[mine], parts) if known else runs[mine] % parts
@@ -117,16 +119,20 @@ def _matching(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) ->
                                       names=["part", "known", "runs", "docs", "places"])
 
 
-def _recurring(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs more than once.
+def _recurring(marks: DataFrame) -> DataFrame:
+    """The rows whose ``mark`` stands at more than one place.
 
-    Rows are dealt out by key and document, so that a line that very many documents have is spread over many
-    tasks; only one row for each such share is brought together by key alone.
+    Rows are dealt out by mark and document, so that a passage that very many documents have is spread over many
+    tasks; only one row for each such share is brought together by mark alone.
     """
-    dealt = rows.withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)))
-    shares = dealt.groupBy(key, "share").agg(F.count("*").alias("times"))
-    whole = shares.groupBy(key).agg(F.sum("times").alias("times"), F.collect_list("share").alias("shares")).where("times > 1")
-    return dealt.join(whole.select(key, F.explode("shares").alias("share")), [key, "share"])
+    share = F.pmod(F.xxhash64("doc"), F.lit(SHARES)).cast("int")
+    dealt = marks.withColumn("share", share).repartition(shuffle_partitions(marks.sparkSession), "mark", "share")
+    # First and last place rather than a count: both uses then read the same columns, and Spark shuffles them once.
+    at = F.struct("doc", "place")
+    shares = dealt.groupBy("mark", "share").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    whole = shares.groupBy("mark").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                       F.collect_list("share").alias("shares")).where("first != last")
+    return dealt.join(whole.select("mark", F.explode("shares").alias("share")), ["mark", "share"])
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -136,7 +142,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     marks = texts.mapInArrow(lambda it: _fingerprints(it, min_words), "mark long, doc long, place int")
-    sharing = _recurring(marks, "mark").groupBy(F.col("doc").alias("_tm_sharing")).agg(F.collect_list("place").alias("places"))
+    sharing = _recurring(marks).groupBy(F.col("doc").alias("_tm_sharing")).agg(F.collect_list("place").alias("places"))
     parts = shuffle_partitions(docs.sparkSession)
     # An outer join, as in drop_repeated_runs: Spark then shuffles the texts once for both.
     marked = docs.join(sharing, docs[id_col] == F.col("_tm_sharing"), "left").select(
@@ -220,10 +226,11 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # The texts are shuffled once, for both uses, as long as both read the same two columns.
     texts = docs.select(id_col, text_col)
     found = repeated_runs(texts, id_col, text_col, min_words).select(F.col("doc").alias("_tm_doc"), F.col("repeats").alias("_tm_repeats"))
-    cut = texts.join(found, texts[id_col] == F.col("_tm_doc"), "left").select(
-        texts[id_col].alias("_tm_id"), without(texts[text_col], "_tm_repeats").alias("_tm_left"))
+    joined = texts.join(found, texts[id_col] == F.col("_tm_doc"), "left").select(
+        texts[id_col].alias("_tm_id"), texts[text_col].alias("_tm_text"), "_tm_repeats")
     kept = [c for c in docs.columns if c != repeats_col]
     others = docs.select([c for c in kept if c != text_col])
-    joined = others.join(cut, others[id_col] == F.col("_tm_id"), "left") if len(others.columns) > 1 else cut.withColumnRenamed("_tm_id", id_col)
+    # The other columns are joined before the texts are cut: after Python code Spark would shuffle the texts again.
+    joined = joined.join(others, F.col("_tm_id") == others[id_col], "left").withColumn("_tm_left", without("_tm_text", "_tm_repeats"))
     return joined.select(*[F.col("_tm_left.text").alias(c) if c == text_col else F.col(f"`{c}`") for c in kept],
                          *([F.col("_tm_left.cut").alias(repeats_col)] if repeats_col else []))
