@@ -1,6 +1,6 @@
 """Removal of passages that already stand earlier in the corpus, wherever in their lines they begin and end.
 
-Documents are compared by winnowing: of the hashes of all runs of ``min_words / 2`` words within a stretch of
+Documents are compared by winnowing: of the hashes of all runs of ``min_words / 5`` words within a stretch of
 ``min_words`` words, the smallest is its fingerprint.  Equal stretches have the same fingerprint, so a passage that
 recurs is sure to share one, and most stretches next to each other have it in common, which leaves few.  Around each
 fingerprint that stands at several positions, the match is extended both ways, stretch by stretch: every stretch with
@@ -10,7 +10,7 @@ an earlier equal is removed, and as those of a longer passage overlap, all of it
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,8 +23,6 @@ from tidemark.llm.hashing import mix, powers, text_slices, word_hashes
 from tidemark.session import shuffle_partitions
 
 MIN_WORDS = 50
-#: Rows with the same key are spread over at most so many shares.
-SHARES = 256
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _BASE = np.uint64(0xDA942042E4DD58B5)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -53,25 +51,13 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[n
     first = ranges[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     if not len(text):
         return text, first, words[:0], first, words[:0], ranges
-    run, hashes = (min_words + 1) // 2, Stretches(words)
+    run, hashes = max(1, min_words // 5), Stretches(words)
     starts = np.arange(len(words) - run + 1)
     runs = hashes.hashes(starts, starts + run)
     marked = first + np.lib.stride_tricks.sliding_window_view(runs, min_words - run + 1)[first].argmin(axis=1)
     return text, first, hashes.hashes(first, first + min_words), marked, runs[marked], ranges
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """The distinct fingerprints of every text and their places in it."""
-    for batch in batches:
-        for row, _, data, offsets in text_slices(batch.column(1)):
-            text, _, _, marked, marks, ranges = _stretches(data, offsets, min_words)
-            # One of several next to each other; a later return to the same place does no harm.
-            new = np.append(True, marked[1:] != marked[:-1])[:len(marked)]
-            text, marked, marks = text[new], marked[new], marks[new]
-            yield pa.record_batch([pa.array(marks.view(np.int64)), batch.column(0).take(pa.array(row + text)),
-                                   pa.array((marked - ranges[text]).astype(np.int32))], names=["mark", "doc", "place"])
-
-
 def _lists(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """The distinct keys, and for each column the list of every key's values."""
     order = np.argsort(keys, kind="stable")
@@ -93,6 +79,56 @@ def _compared(runs: np.ndarray, docs: np.ndarray, places: np.ndarray, min_words:
     return runs, docs, places, (docs != docs[first]) | (places >= places[first] + min_words)
 
 
+def _dealt(runs: np.ndarray, docs: np.ndarray, places: np.ndarray, known: bool, parts: int) -> Iterator[pa.RecordBatch]:
+    """Places with the hashes of their runs, by part: that of the document if known to count, else that of the hash."""
+    part, columns = _lists(_part(docs, parts) if known else runs % parts, runs, docs, places)
+    yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(np.full(len(part), known)), *columns],
+                          names=["part", "known", "runs", "docs", "places"])
+
+
+_DEALT = "part int, known boolean, runs array<long>, docs array<long>, places array<int>"
+
+
+def _by_document(dealt: DataFrame, parts: int, chosen: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``doc`` and ``places``: the places known to count and those that ``chosen`` picks among all of a part."""
+
+    def pick(part: pa.Table) -> pa.Table:
+        known = part.filter(part.column("known"))
+        docs, places = chosen(*(part.filter(pc.invert(part.column("known"))).column(c).combine_chunks().flatten().to_numpy()
+                                for c in ("runs", "docs", "places")))
+        docs = np.append(docs, known.column("docs").combine_chunks().flatten().to_numpy())
+        places = np.append(places, known.column("places").combine_chunks().flatten().to_numpy())
+        home, columns = _lists(_part(docs, parts), docs, places)
+        return pa.table([pa.array(home), *columns], names=["home", "docs", "places"])
+
+    def gather(home: pa.Table) -> pa.Table:
+        docs, places = (home.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "places"))
+        docs, columns = _lists(docs, places)
+        return pa.table([pa.array(docs), *columns], names=["doc", "places"])
+
+    found = dealt.groupBy("part").applyInArrow(pick, "home int, docs array<long>, places array<int>")
+    return found.groupBy("home").applyInArrow(gather, "doc long, places array<int>")
+
+
+def _fingerprints(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """The fingerprints of every text, dealt into parts by their hash.
+
+    One that stands twice in the same slice of texts is ``known`` to recur; only the first such place is also
+    compared with other slices, so one that very many documents have comes to its part once for each slice.
+    """
+    for batch in batches:
+        for row, _, data, offsets in text_slices(batch.column(1)):
+            text, _, _, marked, marks, ranges = _stretches(data, offsets, min_words)
+            new = np.append(True, marked[1:] != marked[:-1])[:len(marked)]  # one of several next to each other
+            text, marked, marks = text[new], marked[new], marks[new].view(np.int64)
+            docs, places = batch.column(0).take(pa.array(row + text)).to_numpy(), (marked - ranges[text]).astype(np.int32)
+            _, first, group, times = np.unique(marks, return_index=True, return_inverse=True, return_counts=True)
+            first.sort()
+            yield from _dealt(marks[first], docs[first], places[first], False, parts)
+            recurs = times[group] > 1
+            yield from _dealt(marks[recurs], docs[recurs], places[recurs], True, parts)
+
+
 def _matching(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) -> Iterator[pa.RecordBatch]:
     """The stretches around fingerprints that recur, dealt into parts by their hash.
 
@@ -113,26 +149,7 @@ def _matching(batches: Iterator[pa.RecordBatch], min_words: int, parts: int) ->
             runs, docs, places, later = runs[order], docs[order], places[order], later[order]
             for known in (False, True):
                 mine = later == known
-                keys = _part(docs[mine], parts) if known else runs[mine] % parts
-                part, columns = _lists(keys, runs[mine], docs[mine], places[mine])
-                yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(np.full(len(part), known)), *columns],
-                                      names=["part", "known", "runs", "docs", "places"])
-
-
-def _recurring(marks: DataFrame) -> DataFrame:
-    """The rows whose ``mark`` stands at more than one place.
-
-    Rows are dealt out by mark and document, so that a passage that very many documents have is spread over many
-    tasks; only one row for each such share is brought together by mark alone.
-    """
-    share = F.pmod(F.xxhash64("doc"), F.lit(SHARES)).cast("int")
-    dealt = marks.withColumn("share", share).repartition(shuffle_partitions(marks.sparkSession), "mark", "share")
-    # First and last place rather than a count: both uses then read the same columns, and Spark shuffles them once.
-    at = F.struct("doc", "place")
-    shares = dealt.groupBy("mark", "share").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    whole = shares.groupBy("mark").agg(F.min("first").alias("first"), F.max("last").alias("last"),
-                                       F.collect_list("share").alias("shares")).where("first != last")
-    return dealt.join(whole.select("mark", F.explode("shares").alias("share")), ["mark", "share"])
+                yield from _dealt(runs[mine], docs[mine], places[mine], known, parts)
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -141,33 +158,23 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Earlier means a smaller id, or a smaller place in the same text without overlap.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    marks = texts.mapInArrow(lambda it: _fingerprints(it, min_words), "mark long, doc long, place int")
-    sharing = _recurring(marks).groupBy(F.col("doc").alias("_tm_sharing")).agg(F.collect_list("place").alias("places"))
     parts = shuffle_partitions(docs.sparkSession)
-    # An outer join, as in drop_repeated_runs: Spark then shuffles the texts once for both.
-    marked = docs.join(sharing, docs[id_col] == F.col("_tm_sharing"), "left").select(
-        docs[id_col].cast("long").alias("doc"), F.when(F.col("places").isNotNull(), docs[text_col]).alias("text"), "places")
-    stretches = marked.mapInArrow(
-        lambda it: _matching(it, min_words, parts),
-        "part int, known boolean, runs array<long>, docs array<long>, places array<int>")
 
-    def later(part: pa.Table) -> pa.Table:
-        known = part.filter(part.column("known"))
-        runs, docs, places = (part.filter(pc.invert(part.column("known"))).column(c).combine_chunks().flatten().to_numpy()
-                              for c in ("runs", "docs", "places"))
-        _, docs, places, repeats = _compared(runs, docs, places, min_words)
-        docs = np.append(docs[repeats], known.column("docs").combine_chunks().flatten().to_numpy())
-        places = np.append(places[repeats], known.column("places").combine_chunks().flatten().to_numpy())
-        home, columns = _lists(_part(docs, parts), docs, places)
-        return pa.table([pa.array(home), *columns], names=["home", "docs", "places"])
+    def recurring(runs: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, group, times = np.unique(runs, return_inverse=True, return_counts=True)
+        return docs[times[group] > 1], places[times[group] > 1]
 
-    def by_document(home: pa.Table) -> pa.Table:
-        docs, places = (home.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "places"))
-        docs, columns = _lists(docs, places)
-        return pa.table([pa.array(docs), *columns], names=["doc", "repeats"])
+    def later(runs: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, docs, places, repeats = _compared(runs, docs, places, min_words)
+        return docs[repeats], places[repeats]
 
-    found = stretches.groupBy("part").applyInArrow(later, "home int, docs array<long>, places array<int>")
-    return found.groupBy("home").applyInArrow(by_document, "doc long, repeats array<int>")
+    marks = texts.mapInArrow(lambda it: _fingerprints(it, min_words, parts), _DEALT)
+    sharing = _by_document(marks, parts, recurring).withColumnRenamed("doc", "_tm_sharing")
+    # An outer join, as in drop_repeated_runs: Spark then shuffles the texts once for both.
+    marked = docs.join(sharing, docs[id_col] == F.col("_tm_sharing"), "left").select(
+        docs[id_col].cast("long").alias("doc"), F.when(F.col("places").isNotNull(), docs[text_col]).alias("text"), "places")
+    stretches = marked.mapInArrow(lambda it: _matching(it, min_words, parts), _DEALT)
+    return _by_document(stretches, parts, later).withColumnRenamed("places", "repeats")
 
 
 def without_stretches(text: str, starts: np.ndarray, min_words: int) -> tuple[str, list[dict[str, int]]]:
