@@ -14,9 +14,11 @@ from helpers import sorted_rows
 from test_streaming import T0, _made_up_log, _write_parts
 from tidemark.plans import amounts, published
 from tidemark.sources.amounts import parse_keyed
+from tidemark.streaming.address_book import book_table, flatten_book, start_address_book
 from tidemark.streaming.carried_scans import read_results, start_count_windows, start_running_totals
 from tidemark.streaming.merged_tables import MergedTable
-from tidemark.streaming.sources import AMOUNT_LINES_SCHEMA, stream_table
+from tidemark.streaming.sources import ADDRESSES_SCHEMA, AMOUNT_LINES_SCHEMA, stream_table
+from tidemark.streaming.unusual_amounts import _far_outside, read_alerts, start_alerts
 
 ONCE = {"availableNow": True}
 
@@ -74,3 +76,60 @@ def test_corrections_replace_only_changed_windows(spark):
     assert sorted_rows(published.read_published(spark, f"{root}/t").collect()) == sorted_rows(new.collect())
     assert files(1) == before[1] and files(3) == before[3] and files(2) != before[2]
     assert published.correct_published(spark, f"{root}/t", new, f"{root}/log2").count() == 0
+
+
+def test_amounts_are_judged_by_all_earlier_ones_across_restarts(spark):
+    root, rng = tempfile.mkdtemp(prefix="alerts-"), random.Random(8)
+    value = {"hot": lambda: rng.choice([1, 2, 3, 9, 2147483647 if rng.random() < 0.02 else 4]), "same": lambda: 7, "few": lambda: 5}
+    keys = [rng.choice(["hot", "hot", "hot", "same"]) for _ in range(700)]
+    rows = [(i, T0, f"{k},{value[k]()}") for i, k in enumerate(keys)] + [
+        (700, T0, "same,8"), (701, T0, "same,7"), (702, T0, "few,5"), (703, T0, "few,999"), (704, T0, "hot,-2147483648")]
+    for low, high in ((0, 20), (20, 21), (21, 500), (500, 705)):
+        _write_parts(spark, rows[low:high], AMOUNT_LINES_SCHEMA, f"{root}/feed", [])
+        lines = parse_keyed(stream_table(spark, f"{root}/feed", AMOUNT_LINES_SCHEMA)).where("reason is null")
+        start_alerts(lines.select("line_id", "account_key", "amount"), f"{root}/out", trigger=ONCE).awaitTermination()
+    shown, want = {}, []
+    for line_id, _, line in rows:
+        key, amount = line.split(",")[0], int(line.split(",")[1])
+        seen = shown.setdefault(key, [])
+        n, total = len(seen), sum(seen)
+        if n >= 30 and (n * amount - total) ** 2 > 9 * (n * sum(a * a for a in seen) - total ** 2):
+            want.append((line_id, key, amount, n, total / n))
+        seen.append(amount)
+    assert {700, 704} <= {w[0] for w in want}
+    assert sorted_rows(read_alerts(spark, f"{root}/out").collect()) == sorted_rows(want)
+
+
+def test_three_deviations_are_exact_for_very_long_histories(spark):
+    cases = []
+    for n in (30, 10**9 + 7, 10**17):
+        # Half of the history is -d and half d (one more 0 if n is odd), so three deviations are about 3 d.
+        half, d = n // 2, 10**8
+        for amount in (3 * d - 1, 3 * d, 3 * d + 1, -3 * d, -3 * d - 1):
+            cases.append((n, amount, 2 * half * d * d, n * n * amount**2 > 9 * n * 2 * half * d * d))
+    frame = spark.createDataFrame([(n, a, str(q), w) for n, a, q, w in cases], "n long, amount int, q string, want boolean")
+    far = _far_outside(F.col("amount"), F.col("n"), F.lit(0).cast("decimal(38,0)"), F.col("q").cast("decimal(38,0)"))
+    assert [r for r in frame.select("*", far.alias("got")).collect() if r.got != r.want] == []
+
+
+def test_address_book_asks_until_a_text_succeeds(spark):
+    root = tempfile.mkdtemp(prefix="book-")
+    # Made-up submissions; requests 2, 3, 5 and 8 succeed.
+    texts = ["a", "a", "a", "b", "b ", "b", None, "", "a", "b"]
+    rows = [(i + 1, text, T0) for i, text in enumerate(texts)]
+    asked = f"{root}/asked"
+
+    def lookup(requests):
+        requests.write.mode("append").parquet(asked)
+        return requests.select("address_id", F.col("address_id").isin(2, 3, 5, 8).alias("ok"), F.concat(F.lit("t"), "address_id").alias("title"),
+                               F.lit(1.5).alias("lng"), F.lit(2.5).alias("lat"))
+
+    table = book_table(f"{root}/book")
+    for low, high in ((0, 4), (4, 7), (7, 10)):
+        _write_parts(spark, rows[low:high], ADDRESSES_SCHEMA, f"{root}/feed", [])
+        start_address_book(stream_table(spark, f"{root}/feed", ADDRESSES_SCHEMA), table, f"{root}/checkpoint", lookup,
+                           trigger=ONCE).awaitTermination()
+    assert sorted_rows(flatten_book(table.read(spark)).collect()) == sorted_rows([
+        ("a", True, 2, "t2", 1.5, 2.5, 2, 2), ("b", False, None, "", 0.0, 0.0, 3, 0), ("b ", True, 5, "t5", 1.5, 2.5, 1, 0),
+        ("", True, 8, "t8", 1.5, 2.5, 1, 0)])
+    assert 9 not in {r.address_id for r in spark.read.parquet(asked).collect()}

@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "late_timed_amounts": amounts.late_timed_amounts,
     "sliding_amount_totals": amounts.sliding_amount_totals,
     "wall_clock_totals": runs.wall_clock_totals,
+    "unusual_amounts": runs.unusual_amounts,
     # Action dimension.
     "latest_action_names": dimension.latest_action_names,
     "named_events": dimension.named_events,
@@ -90,4 +91,5 @@ JOBS: dict[str, Job] = {
     "geocode_failures": geocode.geocode_failures,
     "geocode_by_district": geocode.geocode_by_district,
     "address_repeats": geocode.address_repeats,
+    "address_book": runs.address_book,
 }

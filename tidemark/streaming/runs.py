@@ -13,15 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.plans.dimension import read_action_names
+from tidemark.plans.geocode import flatten, read_replies
 from tidemark.session import fresh_dir
+from tidemark.sources.amounts import parse_keyed
 from tidemark.sources.behavior import EVENT_COLUMNS
 from tidemark.sources.tables import table_path
 from tidemark.streaming import jobs
+from tidemark.streaming.address_book import book_table, flatten_book, start_address_book
 from tidemark.streaming.ingest import IngestPaths, run_behavior_ingest, stream_events
 from tidemark.streaming.hot_items import read_rankings, run_hot_items
 from tidemark.streaming.lookup import start_named_events
 from tidemark.streaming.merged_tables import MergedTable, start_merging
-from tidemark.streaming.sources import AMOUNT_LINES_SCHEMA, stream_table
+from tidemark.streaming.sources import ADDRESSES_SCHEMA, AMOUNT_LINES_SCHEMA, stream_table
+from tidemark.streaming.unusual_amounts import read_alerts, start_alerts
 
 CLOCK_TOTALS_SCHEMA = "window_start timestamp, window_end timestamp, account_key string, total long, emit_second long"
 
@@ -84,3 +88,28 @@ def hot_items_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run_behavior_ingest(spark, table_path(base_dir, "behavior_lines"), paths)
     run_hot_items(spark, paths, f"{root}/rankings", f"{root}/_checkpoint")
     return read_rankings(spark, f"{root}/rankings")
+
+
+def unusual_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Amounts more than three standard deviations from the mean of their account's 30 or more earlier ones."""
+    root = fresh_dir(spark, "unusual-amounts")
+    lines = stream_table(spark, table_path(base_dir, "keyed_amount_lines"), AMOUNT_LINES_SCHEMA)
+    amounts = parse_keyed(lines).where("reason is null").select("line_id", "account_key", "amount")
+    start_alerts(amounts, root, trigger={"availableNow": True}).awaitTermination()
+    return read_alerts(spark, root)
+
+
+def address_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every address text with its first successful lookup, the requests it took and those it saved.
+
+    The recorded replies stand for the service.
+    """
+    root = fresh_dir(spark, "address-book")
+    table = book_table(f"{root}/book")
+    submissions = stream_table(spark, table_path(base_dir, "addresses"), ADDRESSES_SCHEMA)
+
+    def recorded(requests: DataFrame) -> DataFrame:
+        return flatten(read_replies(spark, base_dir).join(requests.select("address_id"), "address_id", "left_semi"))
+
+    start_address_book(submissions, table, f"{root}/_checkpoint", recorded, trigger={"availableNow": True}).awaitTermination()
+    return flatten_book(table.read(spark))

@@ -29,6 +29,12 @@ AMOUNT_LINES_SCHEMA = StructType([
     StructField("line", StringType()),
 ])
 
+ADDRESSES_SCHEMA = StructType([
+    StructField("address_id", LongType()),
+    StructField("address", StringType()),
+    StructField("submitted_at", TimestampType()),
+])
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
