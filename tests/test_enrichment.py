@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import http.client
 import time
+from types import SimpleNamespace
+
+import pytest
 
 from tidemark.functions.replies import flattened_reply
-from tidemark.operators.service import call_service
+from tidemark.operators.service import call_service, http_fetcher
 from tidemark.plans.dimension import current_names, name_events
 from tidemark.plans.geocode import attach_replies, flatten
+from tidemark.streaming.lookup import read_jdbc
 
 
 def test_lookup_picks_latest_version_and_keeps_rows(spark):
@@ -107,3 +112,63 @@ def test_geocode_live_over_addresses_table(spark, scratch_dir):
     assert got[1] == got[4] == ("北京市海淀区 1号", True, "T9", 9.5)
     assert got[2] == ("A & B Rd #3", True, "T11", 11.5)
     assert got[3] == (None, False, "", 0.0)
+
+
+def test_fetcher_keeps_its_connection_and_one_deadline(monkeypatch):
+    opened, asked = [], []
+
+    class Connection:
+        """A made-up server: closes the connection after two requests; the path /slow trickles for ever."""
+
+        sock = None
+
+        def __init__(self, place):
+            self.left = 2
+            opened.append(place)
+
+        def request(self, method, target):
+            if not self.left:
+                raise http.client.RemoteDisconnected("closed")
+            self.left -= 1
+            self.target = target
+            asked.append(target)
+
+        def getresponse(self):
+            parts = iter([b"o", b"k", b""])
+
+            def read1(size):
+                if "slow" in self.target:
+                    time.sleep(0.02)
+                    return b"."
+                return next(parts)
+
+            return SimpleNamespace(status=200, read1=read1)
+
+        def close(self):
+            self.left = 0
+
+    monkeypatch.setattr(http.client, "HTTPConnection", Connection)
+    fetch = http_fetcher("http://service.example:81/find?q={query}&n=1")()
+    assert [fetch(q, 1.0) for q in ("a b", "&", "", None, "c")] == [(200, "ok")] * 5
+    assert asked == ["/find?q=a%20b&n=1", "/find?q=%26&n=1", "/find?q=&n=1", "/find?q=&n=1", "/find?q=c&n=1"]
+    assert opened == ["service.example:81"] * 3
+    start = time.monotonic()
+    with pytest.raises(TimeoutError):
+        fetch("slow", 0.2)
+    assert time.monotonic() - start < 1
+    assert fetch("d", 1.0) == (200, "ok") and len(opened) == 4
+
+
+@pytest.mark.parametrize("low, high, want", [(1, 100, (1, 101, 4)), (5, 6, (5, 7, 2)), (7, 7, (7, 8, 1)), (-3, 2**63 - 1, (-3, 2**63 - 1, 4))])
+def test_database_table_is_shared_among_readers(low, high, want):
+    calls = []
+
+    def jdbc(url, table, **options):
+        calls.append((table, options))
+        return SimpleNamespace(first=lambda: (low, high))
+
+    read_jdbc(SimpleNamespace(read=SimpleNamespace(jdbc=jdbc)), "jdbc:made:up", "customer", {}, "c_custkey", readers=4)
+    assert calls[0][0] == "(SELECT MIN(c_custkey) AS lowest, MAX(c_custkey) AS highest FROM customer) bounds"
+    table, options = calls[1]
+    assert (table, options["column"]) == ("customer", "c_custkey")
+    assert (options["lowerBound"], options["upperBound"], options["numPartitions"]) == want

@@ -13,10 +13,10 @@ twice for the same key must give the same answer.
 
 from __future__ import annotations
 
+import http.client
+import threading
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -33,17 +33,63 @@ MAX_IN_FLIGHT = 10
 TIMEOUT_MS = 3000
 
 
+def _read_reply(connection: http.client.HTTPConnection, target: str, deadline: float) -> tuple[int, str]:
+    """Send a GET request and read its whole reply before ``deadline``."""
+
+    def wait() -> float:
+        left = deadline - time.monotonic()
+        if left <= 0:
+            raise TimeoutError(f"no complete reply to {target}")
+        if connection.sock:
+            connection.sock.settimeout(left)
+        return left
+
+    connection.timeout = wait()
+    connection.request("GET", target)
+    wait()
+    reply, parts = connection.getresponse(), []
+    while part := reply.read1(65536):
+        parts.append(part)
+        wait()
+    return reply.status, b"".join(parts).decode("utf-8", errors="replace")
+
+
 def http_fetcher(url_template: str) -> FetchFactory:
-    """A factory of GET fetchers; ``url_template`` holds ``{query}``, replaced by the URL-encoded request."""
+    """A factory of GET fetchers; ``url_template`` holds ``{query}``, replaced by the URL-encoded request.
+
+    Each thread of a task keeps one connection open for all its requests.  The timeout is a deadline for the whole
+    request, however slowly the reply trickles in.  Redirects are not followed; their status is returned.
+    """
 
     def factory() -> Fetch:
+        own = threading.local()
+
         def fetch(query: str, timeout_s: float) -> tuple[int, str]:
-            url = url_template.format(query=urllib.parse.quote(query or "", safe=""))
+            deadline = time.monotonic() + timeout_s
+            url = urllib.parse.urlsplit(url_template.format(query=urllib.parse.quote(query or "", safe="")))
+            target = urllib.parse.urlunsplit(("", "", url.path or "/", url.query, ""))
+            server = (url.scheme, url.netloc)
+            kept = getattr(own, "kept", {})
+            own.kept = {}  # kept again only after a complete reply
+            if server in kept:
+                try:
+                    reply = _read_reply(kept[server], target, deadline)
+                    own.kept = kept
+                    return reply
+                except TimeoutError:
+                    kept[server].close()
+                    raise
+                except (http.client.HTTPException, OSError):
+                    kept[server].close()  # the server had closed it in the meantime; ask again on a new one
+            kind = http.client.HTTPSConnection if url.scheme == "https" else http.client.HTTPConnection
+            connection = kind(url.netloc)
             try:
-                with urllib.request.urlopen(url, timeout=timeout_s) as reply:
-                    return reply.status, reply.read().decode("utf-8", errors="replace")
-            except urllib.error.HTTPError as err:
-                return err.code, err.read().decode("utf-8", errors="replace")
+                reply = _read_reply(connection, target, deadline)
+            except Exception:
+                connection.close()
+                raise
+            own.kept = {server: connection}
+            return reply
 
         return fetch
 
