@@ -36,7 +36,7 @@ def log_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["user_sessions"])
+@pytest.mark.parametrize("name", ["user_sessions", "next_items", "recommended_items"])
 def test_order_holds_across_slots_and_days(spark, log_dir, name):
     result = JOBS[name](spark, log_dir)
     assert sorted_rows(result.collect()) == sorted_rows(duckdb_rows(log_dir, f"SELECT {', '.join(result.columns)} FROM ({reference_sql(name)})"))
@@ -46,6 +46,6 @@ def test_lines_are_split_once(spark, log_dir):
     assert _plan(JOBS["read_behavior"](spark, log_dir)).count("split(") == 1
 
 
-@pytest.mark.parametrize("name", ["user_sessions"])
+@pytest.mark.parametrize("name", ["user_sessions", "next_items"])
 def test_log_is_read_at_most_twice(spark, log_dir, name):
     assert _plan(JOBS[name](spark, log_dir)).count("FileScan parquet") <= 2
