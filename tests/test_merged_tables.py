@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from helpers import sorted_rows
 from test_streaming import T0, _made_up_log, _write_parts
+from tidemark.operators.ranking import top_n_per_group
 from tidemark.plans import amounts, published
 from tidemark.sources.amounts import parse_keyed
 from tidemark.streaming.address_book import book_table, flatten_book, start_address_book
@@ -78,6 +79,15 @@ def test_corrections_replace_only_changed_windows(spark):
     assert published.correct_published(spark, f"{root}/t", new, f"{root}/log2").count() == 0
 
 
+def test_windows_are_written_by_several_tasks(spark):
+    counts = spark.range(40).selectExpr("id as window_end_ms", "id as item_id", "id + 1 as views")
+    ranked = top_n_per_group(counts, ["window_end_ms"], [F.col("views").desc()], 5)
+    path = f"{tempfile.mkdtemp(prefix='published-')}/t"
+    published.publish_windows(ranked.select("window_end_ms", "rnk", "item_id", "views"), path)
+    files = glob.glob(f"{path}/window_end_ms=*/*.parquet")
+    assert len(files) == 40 and len({os.path.basename(f).split("-")[1] for f in files}) > 1
+
+
 def test_amounts_are_judged_by_all_earlier_ones_across_restarts(spark):
     root, rng = tempfile.mkdtemp(prefix="alerts-"), random.Random(8)
     value = {"hot": lambda: rng.choice([1, 2, 3, 9, 2147483647 if rng.random() < 0.02 else 4]), "same": lambda: 7, "few": lambda: 5}

@@ -20,9 +20,10 @@ PLACE = [WINDOW, "rnk"]
 def publish_windows(rankings: DataFrame, path: str) -> None:
     """Write the windows of ``rankings`` to the table at ``path``, in place of what it has for them."""
     # A window is a handful of rows, so each gets one file.  The number of tasks is given, because Spark would put
-    # so few rows into one task, which then writes all files in turn.
+    # so few rows into one task, which then writes all files in turn.  It also would where the rankings are already
+    # dealt out by window, as it then leaves out a second shuffle by the same column; so they are dealt by its hash.
     tasks = shuffle_partitions(rankings.sparkSession)
-    (rankings.repartition(tasks, WINDOW).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rankings.repartition(tasks, F.xxhash64(WINDOW)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(WINDOW).parquet(path))
 
 
