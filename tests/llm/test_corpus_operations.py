@@ -71,6 +71,24 @@ def test_near_duplicate_classes_match_all_pairs(docs, texts, width, threshold, b
     assert {r[0]: (r[1], r[2]) for r in got} == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+def test_shared_passages_leave_no_large_neighbourhood(spark, monkeypatch):
+    passages = [" ".join(f"p{i}w{j}" for j in range(30)) for i in range(12)]
+    texts = [f"{passages[i % 12]} {passages[i * 5 // 12 % 12]} " + " ".join(f"own{i}w{j}" for j in range(25)) for i in range(120)]
+    texts.append(texts[7] + " more")
+    too_large, by_size = [], jaccard_join._by_size
+
+    def counted(near, block_sets):
+        fitting, crowded = by_size(near, block_sets)
+        too_large.append(crowded.count())
+        return fitting, crowded
+
+    monkeypatch.setattr(jaccard_join, "_by_size", counted)
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = jaccard_join.near_duplicate_classes(frame, block_sets=20).where("doc_id != component_id").collect()
+    assert [(r.doc_id, r.component_id) for r in got] == [(120, 7)]
+    assert too_large[0] > 100 and too_large[-1] == 0
+
+
 def test_repeated_runs_match_all_runs(docs, texts):
     stretches = {}
     for i, text in enumerate(texts):

@@ -6,7 +6,10 @@ The join is exact.  It has three steps:
    smaller size.  The hash range is cut into more than D parts, so at least one part holds the same hashes
    in both sets.  Documents meet on the hash of such a part; documents that meet, directly or through
    others, form a neighbourhood.  Shingles of widespread passages are left out of the parts, or documents
-   that share nothing else would meet; as all sets leave out the same ones, no link is lost.
+   that share nothing else would meet; as all sets leave out the same ones, no link is lost.  Rarer passages
+   can still chain many documents up: a neighbourhood of more than ``block_sets`` sets is taken apart by its
+   sets' rarest shingles.  With a threshold t, two linked sets of n shingles share one of the (1 - t) n + 1
+   that come first when all sets are put in the same order.
 2. *Who does link?*  Each neighbourhood is arranged as a signature tree.  A node holds the OR of its sets'
    token bitmaps and the range of their sizes.  Two trees (or one with itself) are traversed together; a
    pair of nodes is left as soon as its largest possible overlap is too small, or when both sides are
@@ -14,14 +17,16 @@ The join is exact.  It has three steps:
 3. *Classes.*  Links are joined up to connected components.
 
 Equal sets are one node throughout, so a group of copies costs as much as one document.  A neighbourhood
-of more than ``block_sets`` sets is cut into blocks, and every pair of blocks is a task of its own.
+that stays larger than ``block_sets`` sets is cut into blocks, and every pair of blocks is a task of its own.
+The pairs are worked through in turns, so that few copies of a set are on disk at a time.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,8 @@ BLOCK_SETS = 2000
 #: A shingle is common if this share of a batch's different sets has it; at most so many are left out.
 COMMON_SHARE = 0.001
 MOST_COMMON = 50_000
+#: Blocks that a block is compared with in one turn, on either side of it.
+BLOCKS_AT_ONCE = 4
 _LEAF = 8
 _SIZE_STEP = 1.4
 
@@ -98,6 +105,20 @@ def meeting_keys(hashes: np.ndarray, threshold: Threshold, common: np.ndarray) -
     return np.concatenate(keys)
 
 
+def rarest_hashes(hashes: np.ndarray, threshold: Threshold, frequent: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The rarest hashes of a set, so many that any two linked sets share at least one.
+
+    ``frequent``: sorted hashes with their number of sets in ``times``; any others count as rarer.  Both must be
+    the same for all sets.
+    """
+    often = np.zeros(len(hashes), np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+        often = np.where(frequent[at] == hashes, times[at], 0)
+    shared = -(-threshold.part * len(hashes) // threshold.whole)
+    return hashes[np.lexsort((hashes, often))[:len(hashes) - shared + 1]]
+
+
 def set_id(hashes: np.ndarray) -> int:
     """A 64-bit identity of the whole set, the same for equal sets; 0 for the empty set."""
     if not len(hashes):
@@ -135,8 +156,8 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                               names=["doc", "n_shingles", "set_id", "common"])
 
 
-def _meetings(batches: Iterator[pa.RecordBatch], width: int, threshold: Threshold,
-              common: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _meetings(batches: Iterator[pa.RecordBatch], width: int,
+              keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Rows (key, set_id, met): the sets that give a key; ``met`` names another set already seen with it.
 
     Sets that meet within a batch are linked on the spot and pass the key on only once, so a key that many
@@ -145,7 +166,7 @@ def _meetings(batches: Iterator[pa.RecordBatch], width: int, threshold: Threshol
     for batch in small_batches(batches, 2500):
         keys, owners = [], []
         for hashes in shingle_sets(batch.column(0), width):
-            own = meeting_keys(hashes, threshold, common)
+            own = keys_of(hashes)
             keys.append(own)
             owners.append(np.full(len(own), set_id(hashes), dtype=np.int64))
         if not keys:
@@ -275,27 +296,70 @@ def _linked_sets(texts: DataFrame, width: int, limit: Threshold, block_sets: int
                                  "doc long, n_shingles long, set_id long, "
                                  "common array<struct<hash:bigint,times:bigint>>").checkpoint()
     often = described.select(F.inline("common")).groupBy("hash").agg(F.sum("times").alias("times"))
-    common = np.sort(np.array([row["hash"] for row in often.orderBy(F.desc("times"), "hash").limit(MOST_COMMON).collect()],
-                              dtype=np.int64).astype(np.uint64))
+    common, _ = _most_common(often)
+    near, crowded = _by_size(_neighbourhoods(texts, width, lambda hashes: meeting_keys(hashes, limit, common)), block_sets)
+    first_docs = described.groupBy("set_id").agg(F.min("doc").alias("doc"))
+
+    def sets_of(neighbourhoods: DataFrame) -> DataFrame:
+        members = first_docs.join(neighbourhoods, F.col("set_id") == F.col("node")).select("doc", "set_id", "root", "blocks")
+        return texts.join(members, "doc").select("body", "set_id", "root", "blocks")
+
+    left, before = crowded.count(), math.inf
+    while 0 < left <= before / 2:
+        hashes = sets_of(crowded).mapInArrow(lambda it: _all_hashes(it, width), "hash long")
+        frequent, times = _most_common(hashes.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1"))
+        rarest = partial(rarest_hashes, threshold=limit, frequent=frequent, times=times)
+        smaller, crowded = _by_size(_neighbourhoods(sets_of(crowded), width, rarest), block_sets)
+        near, before, left = near.union(smaller), left, crowded.count()
+    near = near.union(crowded)
+
+    links, most = None, near.agg(F.max("blocks")).first()[0] or 1
+    for turn in range(0, most // 2 + 1, BLOCKS_AT_ONCE):
+        found = _links_between_blocks(sets_of(near.where(F.col("blocks") >= 2 * turn)), width, limit, turn).checkpoint()
+        links = found if links is None else links.union(found)
+    return described, connected_components(links)
+
+
+def _most_common(often: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes with the largest ``times``, sorted, and these times."""
+    rows = sorted(often.orderBy(F.desc("times"), "hash").limit(MOST_COMMON).collect(), key=lambda row: row["hash"] % 2**64)
+    return (np.array([row["hash"] for row in rows], dtype=np.int64).astype(np.uint64),
+            np.array([row["times"] for row in rows], dtype=np.int64))
+
 
-    keyed = texts.select("body").mapInArrow(lambda it: _meetings(it, width, limit, common),
-                                              "key long, set_id long, met long")
+def _neighbourhoods(texts: DataFrame, width: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Sets (``node``) that meet on a key, directly or through others, have the same ``root``; the rest is left out."""
+    keyed = texts.select("body").mapInArrow(lambda it: _meetings(it, width, keys_of), "key long, set_id long, met long")
     first = F.min("set_id").over(Window.partitionBy("key").orderBy("set_id"))
     met = keyed.withColumn("first", first).select(
         "set_id", F.explode(F.array("met", "first")).alias("other")).where("set_id != other")
-    near = connected_components(met.select(F.col("set_id").alias("a"), F.col("other").alias("b")))
+    return connected_components(met.select(F.col("set_id").alias("a"), F.col("other").alias("b")))
 
+
+def _by_size(near: DataFrame, block_sets: int) -> tuple[DataFrame, DataFrame]:
+    """The neighbourhoods that fit in one block and the others, with their number of ``blocks``."""
     sizes = near.groupBy("root").agg(F.ceil(F.count("*") / F.lit(block_sets)).alias("blocks"))
-    members = described.groupBy("set_id").agg(F.min("doc").alias("doc")).join(
-        near.join(sizes, "root"), F.col("set_id") == F.col("node")).select("doc", "set_id", "root", "blocks")
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    tasks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
+    sized = near.join(sizes, "root").select("node", "root", "blocks").checkpoint()
+    return sized.where("blocks = 1"), sized.where("blocks > 1")
+
+
+def _links_between_blocks(texts: DataFrame, width: int, limit: Threshold, turn: int) -> DataFrame:
+    """Links between blocks that are ``turn`` to ``turn + BLOCKS_AT_ONCE - 1`` apart, counted around the circle of blocks."""
+    block, blocks = F.pmod(F.xxhash64("set_id"), F.col("blocks")), F.col("blocks")
+    steps = F.filter(F.sequence(F.lit(turn), F.lit(turn + BLOCKS_AT_ONCE - 1)), lambda step: 2 * step <= blocks)
+    others = F.array_distinct(F.flatten(F.transform(steps, lambda step: F.array(
+        F.pmod(F.col("block") + step, blocks), F.pmod(F.col("block") - step, blocks)))))
+    tasks = F.transform(others, lambda other: F.struct(
         F.least(other, F.col("block")).alias("left"), F.greatest(other, F.col("block")).alias("right")))
-    sets = texts.join(members, "doc").select("body", "set_id", "root", "blocks").mapInArrow(
-        lambda it: _with_sets(it, width), "hashes binary, set_id long, root long, blocks long")
+    sets = texts.mapInArrow(lambda it: _with_sets(it, width), "hashes binary, set_id long, root long, blocks long")
     work = sets.withColumn("block", block).select("*", F.inline(tasks))
-    links = work.groupBy("root", "left", "right").applyInArrow(lambda t: _links_of_task(t, limit), "a long, b long")
-    return described, connected_components(links)
+    return work.groupBy("root", "left", "right").applyInArrow(lambda t: _links_of_task(t, limit), "a long, b long")
+
+
+def _all_hashes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        hashes = np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column(0), width)])
+        yield pa.record_batch([pa.array(hashes.view(np.int64))], names=["hash"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
