@@ -178,6 +178,16 @@ def test_pieces_equal_the_library(docs, texts):
         assert row.piece_ids == library.encode(text) and row.restored == ("▁" not in text)
 
 
+def test_recurring_words_are_cut_into_pieces_once():
+    with open(token_files.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        transducer = sentencepiece_fst.PieceTransducer(file.read())
+    searched, search = [], transducer._words._encode
+    transducer._words._encode = lambda word: searched.append(word) or search(word)
+    text = " ".join(f"{i:x}" for i in range(150_000))
+    first = transducer.encode(text)
+    assert np.array_equal(transducer.encode(text), first) and len(searched) == 150_000
+
+
 def test_section_tokens_add_up(spark, docs, texts):
     with open(token_files.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()

@@ -35,7 +35,7 @@ MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 _UNIGRAM, _BPE = 1, 2
 #: Words, ends of words and pairs of pieces that a worker remembers, each.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Longer words are searched without recursion.
 SHORT = 60
 
