@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import (fingerprints, jaccard_join, language_id, line_dedup, mixing, nearest_neighbours,
-                          sentencepiece_fst, shards, simple8b, token_counts, token_files)
+                          sentencepiece_fst, shards, simple8b, token_counts, token_files, unit_cache)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", "  \n\t ", "Alpha", "alpha", "日本語のテスト。", "x " * 3000, "a" * 20_000, "é é \U0001F600", "<|endoftext|> It's 12.5%!",
@@ -188,6 +188,19 @@ def test_recurring_words_are_cut_into_pieces_once():
     assert np.array_equal(transducer.encode(text), first) and len(searched) == 150_000
 
 
+def test_recurring_words_are_tokenized_once(monkeypatch):
+    asked = []
+
+    def counted(encode, limit):
+        return unit_cache.UnitCache(lambda word: asked.append(word) or encode(word), limit)
+
+    monkeypatch.setattr(token_files, "UnitCache", counted)
+    with open(token_files.tokenizer_file("word_bpe_49k.json")) as file:
+        encode = token_files.lower_case_word_encoder.__wrapped__(file.read())
+    text = " ".join(f"{i:x}" for i in range(150_000)).encode()
+    assert encode(text) == encode(text) and len(asked) == 150_000
+
+
 def test_section_tokens_add_up(spark, docs, texts):
     with open(token_files.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()

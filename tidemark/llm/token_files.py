@@ -60,7 +60,7 @@ def lower_case_word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
             ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
         return array("I", ids).tobytes()
 
-    known = UnitCache(encode, 250_000)
+    known = UnitCache(encode, 500_000)
     return lambda text: b"".join([known[word] for word in text.split()])
 
 
