@@ -188,6 +188,34 @@ def test_recurring_words_are_cut_into_pieces_once():
     assert np.array_equal(transducer.encode(text), first) and len(searched) == 150_000
 
 
+def test_new_words_are_cut_into_pieces_together(texts):
+    with open(token_files.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), sentencepiece_fst.PieceTransducer(model)
+    alone, search = [], transducer._finite_path
+    transducer._finite_path = lambda word: alone.append(word) or search(word)
+    rng = random.Random(5)
+    made = [text or "" for text in texts] + ["".join(rng.choices("etaoinsh ETA.,-'\n\t\0é\u0378\u4e00\U0001F600▁0123", k=300)) for _ in range(300)]
+    ids = transducer.encode_all(pa.array(made))
+    assert ids.to_pylist() == [library.encode(text) for text in made]
+    assert transducer.decode_all(ids).to_pylist() == [text.replace("▁", " ").encode() for text in made]
+    assert all(len(word) > sentencepiece_fst.SHORT for word in alone)
+    assert transducer.encode_all(pa.array(["", ""])).to_pylist() == [[], []] and transducer.decode(transducer.encode(" a")) == " a"
+
+
+def test_pieces_of_a_unigram_model_equal_the_library(texts, tmp_path):
+    made = [text for text in texts if text and len(text) < 4000]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(made), model_prefix=f"{tmp_path}/unigram", model_type="unigram", vocab_size=500, byte_fallback=True,
+        normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
+    model = (tmp_path / "unigram.model").read_bytes()
+    library, transducer = sentencepiece.SentencePieceProcessor(model_proto=model), sentencepiece_fst.PieceTransducer(model)
+    scores = [library.get_score(i) for i in range(library.get_piece_size())]
+    for ids, text in zip(transducer.encode_all(pa.array(made)).to_pylist(), made):
+        assert library.decode(ids) == library.decode(library.encode(text))
+        assert sum(scores[i] for i in ids) == pytest.approx(sum(scores[i] for i in library.encode(text)), rel=1e-4)
+
+
 def test_recurring_words_are_tokenized_once(monkeypatch):
     asked = []
 

@@ -2,7 +2,7 @@
 
 The model file is compiled into three parts that are composed with each text:
 
-* the normaliser, which writes white space as the mark U+2581 and puts one in front;
+* the normaliser, which takes a space and the mark U+2581 for the same character and puts one in front;
 * the pieces: from each position of the normalised text an arc leads over every piece that matches there;
 * the byte fallback: a character that no piece covers leads over the pieces of its UTF-8 bytes.
 
@@ -12,19 +12,19 @@ they weigh nothing if merging the two pieces' characters by the model's ranks le
 are infinite otherwise.  Merges inside two neighbours do not depend on the text around them, so exactly one
 path is finite, and it is the BPE segmentation.
 
-No piece continues from one word into the next, so the path of a text is the paths of its words in turn, and
-each worker remembers those of recurring words.
+No piece continues from one word into the next, so the path of a text is the paths of its words in turn.  Each
+worker remembers those of recurring words, and searches all new words of a batch together, with numpy.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,12 +32,17 @@ from tidemark.llm.hashing import small_batches
 from tidemark.llm.unit_cache import UnitCache
 
 MARK = "▁"
-_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 _UNIGRAM, _BPE = 1, 2
-#: Words, ends of words and pairs of pieces that a worker remembers, each.
+#: Words and pairs of pieces that a worker remembers, each.
 REMEMBERED = 400_000
-#: Longer words are searched without recursion.
+#: Longer words are searched one by one.
 SHORT = 60
+#: New words that are searched together.
+TOGETHER = 20_000
+#: Texts are encoded in slices of about this many bytes.
+SLICE_BYTES = 2_000_000
+#: Above all numbers of pieces and of characters without a piece; a power of two.
+_NUMBERS = 1 << 21
 
 
 class PieceTransducer:
@@ -54,7 +59,7 @@ class PieceTransducer:
             raise ValueError("only models that leave characters and white space as they are can be compiled")
         if proto.trainer_spec.model_type not in (_UNIGRAM, _BPE) or not proto.trainer_spec.byte_fallback:
             raise ValueError("only unigram and BPE models with byte fallback can be compiled")
-        self._prefix = MARK if normaliser.add_dummy_prefix else ""
+        self._prefix = " " if normaliser.add_dummy_prefix else ""
         self._ids, self._scores, self._bytes, self._texts = {}, {}, {}, []
         for i, piece in enumerate(proto.pieces):
             text = piece.piece.replace(MARK, " ").encode()
@@ -64,7 +69,7 @@ class PieceTransducer:
             elif piece.type == kinds.NORMAL:
                 if MARK in piece.piece.lstrip(MARK):
                     raise ValueError("models with pieces of several words can't be compiled")
-                self._ids[piece.piece], self._scores[piece.piece] = i, piece.score
+                self._ids[text.decode()], self._scores[text.decode()] = i, piece.score
             elif piece.type == kinds.CONTROL:
                 text = b""
             elif piece.type == kinds.UNKNOWN:
@@ -80,10 +85,44 @@ class PieceTransducer:
         self._unknown = 10 - min(self._scores.values(), default=0)
         self._apart = UnitCache(lambda pair: self._merged(pair[0] + pair[1]) == list(pair), REMEMBERED)
         self._whole = {piece for piece in self._ids if self._merged(piece) == [piece]} if self._bpe else self._ids
-        self._joined = {piece[i:i + 2] for piece in self._ids for i in range(len(piece) - 1)}
-        self._codes = {piece: np.int32(i).tobytes() for piece, i in self._ids.items()}
-        self._ends = UnitCache(self._finite_end, REMEMBERED)
-        self._words = UnitCache(self._encode_word, REMEMBERED)
+        self._words, self._found = UnitCache(self._encode_word, REMEMBERED), {}
+        self._spelled = pa.array(self._texts, pa.binary())
+        self._byte_ids = np.array([self._bytes[value] for value in range(256)], dtype=np.int64)
+        self._compile_cuts()
+        if self._bpe:
+            self._compile_arcs()
+
+    def _compile_cuts(self) -> None:
+        """Between which two bytes a text is cut into words.
+
+        No piece reaches over two bytes that stand together in none, so a path can be cut there.  Letters and
+        digits stay together, and with the space before them: such words recur most.
+        """
+        letter = np.array([value > 127 or chr(value).isalnum() for value in range(256)])
+        self._cuts = ~(letter[:, None] & letter)
+        self._cuts[ord(" ")] = False
+        for piece in self._ids:
+            text = np.frombuffer(piece.encode(), np.uint8)
+            self._cuts[text[:-1], text[1:]] = False
+
+    def _compile_arcs(self) -> None:
+        """The pieces as a tree of characters: ``_steps`` are its edges (node and next character), in order."""
+        characters = sorted({c for piece in self._ids for c in piece})
+        self._letters = np.zeros(0x110000, np.int64)  # by code point; 0: in no piece
+        self._letters[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+        nodes, steps = {c: i for i, c in enumerate(characters, 1)}, {}
+        for piece in self._whole:
+            for end in range(2, len(piece) + 1):
+                if piece[:end] not in nodes:
+                    nodes[piece[:end]] = len(nodes) + 1
+                    steps[nodes[piece[:end - 1]] * _NUMBERS + nodes[piece[end - 1]]] = nodes[piece[:end]]
+        self._steps = np.array([*sorted(steps), np.iinfo(np.int64).max])
+        self._next = np.array([*(steps[step] for step in sorted(steps)), 0])
+        self._pieces = np.full(len(nodes) + 1, -1)  # by node
+        for piece in self._whole:
+            self._pieces[nodes[piece]] = self._ids[piece]
+        self._names = {i: piece for piece, i in self._ids.items()}
+        self._pairs = np.full(1 << 21, -1)  # the latest pairs of pieces by hash, each with its answer in the last bit
 
     def _merged(self, text: str) -> list[str]:
         """The characters of ``text`` joined by rank: best-scored pair first, the leftmost of equals."""
@@ -106,22 +145,6 @@ class PieceTransducer:
             if piece in self._whole or (length == 1 and piece not in self._ids):
                 yield piece
 
-    def _finite_end(self, state: tuple[str, str]) -> bytes | None:
-        """Ids of the one finite path over the rest of a word after a piece; None where there is none.
-
-        Words share their ends, so most of a new word's path is remembered from others.
-        """
-        before, rest = state
-        whole, ids, apart = self._whole, self._ids, self._apart
-        for end in range(min(len(rest), self._reach.get(rest[:4], 3)), 0, -1):
-            piece = rest[:end]
-            if (piece in whole or (end == 1 and piece not in ids)) and (not before or apart[before, piece]):
-                left = rest[end:]
-                after = self._ends[piece, left] if left else b""
-                if after is not None:
-                    return (self._codes.get(piece) or self._code(piece)) + after
-        return None
-
     def _code(self, piece: str) -> bytes:
         own = self._ids.get(piece)
         return np.array([own] if own is not None else [self._bytes[b] for b in piece.encode()], dtype=np.int32).tobytes()
@@ -163,29 +186,123 @@ class PieceTransducer:
             end -= len(last[end])
         return path[::-1]
 
-    def _shortest_path(self, word: str) -> bytes:
-        if self._bpe and len(word) <= SHORT:
-            return self._finite_end(("", word))
-        return b"".join([self._code(piece) for piece in (self._finite_path(word) if self._bpe else self._lightest_path(word))])
+    def _stand_apart(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether each two neighbours stay as they are when their characters are merged."""
+        pairs = before * _NUMBERS + pieces
+        slots = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(43)).astype(np.int64)
+        held = self._pairs[slots]
+        apart, new = (held & 1).astype(bool), np.flatnonzero(held >> 1 != pairs)
+        if len(new):
+            asked, which = np.unique(pairs[new], return_inverse=True)
+            names = self._names
+            answers = np.array([self._apart[names.get(a) or chr(a - len(self._texts)), names.get(b) or chr(b - len(self._texts))]
+                                for a, b in zip((asked // _NUMBERS).tolist(), (asked % _NUMBERS).tolist())])
+            apart[new] = answers[which]
+            self._pairs[slots[new]] = pairs[new] * 2 + apart[new]
+        return apart
+
+    def _finite_paths(self, words: list[str]) -> list[bytes]:
+        """Ids of the one path without an infinite arc of each word.
+
+        Exactly one finite path leads to every position of a word.  Its last piece is found for all words
+        together, position by position.
+        """
+        points = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes + 1) - 1
+        starts = ends - sizes
+        place = np.arange(len(points)) - np.repeat(starts, sizes + 1)
+        letters = self._letters[points]
+        letters[ends] = 0
+
+        at = np.flatnonzero(place != np.repeat(sizes, sizes + 1))
+        node = letters[at]
+        single = self._pieces[node]
+        arcs = [(at, at + 1, np.where(single < 0, len(self._texts) + points[at], single))]
+        at, node = at[node > 0], node[node > 0]
+        while len(at):
+            step = node * _NUMBERS + letters[at + len(arcs)]
+            edge = np.searchsorted(self._steps, step)
+            there = self._steps[edge] == step
+            at, node = at[there], self._next[edge[there]]
+            piece = self._pieces[node]
+            arcs.append((at[piece >= 0], at[piece >= 0] + len(arcs) + 1, piece[piece >= 0]))
+        begin, end, piece = map(np.concatenate, zip(*arcs))
+
+        order = np.argsort(place[end].astype(np.uint8), kind="stable")
+        begin, end, piece = begin[order], end[order], piece[order]
+        last, origin = np.zeros(len(points), np.int64), np.zeros(len(points), np.int64)
+        for some in np.split(np.arange(len(end)), np.flatnonzero(np.diff(place[end])) + 1):
+            fits = place[begin[some]] == 0
+            fits[~fits] = self._stand_apart(last[begin[some[~fits]]], piece[some[~fits]])
+            some = some[fits]
+            last[end[some]], origin[end[some]] = piece[some], begin[some]
+
+        used, at = np.zeros(len(points), bool), ends
+        while len(at):
+            used[at] = True
+            at = origin[at]
+            at = at[place[at] > 0]
+        ids, before = last[used], np.concatenate([[0], np.cumsum(used)[ends]])
+        bare = ids >= len(self._texts)
+        if bare.any():  # characters without a piece become the pieces of their bytes
+            point = ids[bare] - len(self._texts)
+            widths = np.ones(len(ids), np.int64)
+            widths[bare] += (point > 0x7F).astype(np.int64) + (point > 0x7FF) + (point > 0xFFFF)
+            ids, bare = np.repeat(ids, widths), np.repeat(bare, widths)
+            ids[bare] = self._byte_ids[np.frombuffer("".join(map(chr, point.tolist())).encode(), np.uint8)]
+            before = np.concatenate([[0], np.cumsum(widths)])[before]
+        joined, bounds = ids.astype(np.int32).tobytes(), (4 * before).tolist()
+        return [joined[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _encode_word(self, word: str) -> bytes:
-        # No piece reaches over two characters that stand together in none, so a path can be cut there.
-        # Punctuation at the end mostly comes off this way, which leaves fewer different words.
-        if not word[-1].isalnum() and word[-2:-1].isalnum() and word[-2:] not in self._joined:
-            return self._words[word[:-1]] + self._words[word[-1]]
-        return self._shortest_path(word)
+        return self._found.get(word) or b"".join(
+            [self._code(piece) for piece in (self._finite_path(word) if self._bpe else self._lightest_path(word))])
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of different words; those of new ones are found ahead, many at a time."""
+        codes = self._words.recall(words)
+        new = [word for word, code in zip(words, codes) if code is None and len(word) <= SHORT]
+        for at in range(0, len(new) if self._bpe else 0, TOGETHER):
+            self._found.update(zip(new[at:at + TOGETHER], self._finite_paths(new[at:at + TOGETHER])))
+        codes = [self._words[word] if code is None else code for word, code in zip(words, codes)]
+        self._found = {}
+        return codes
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of the pieces of every text, as 32-bit integers."""
+        prefix = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", self._prefix)
+        texts = pc.binary_join_element_wise(prefix, pc.replace_substring(texts, MARK, " "), "")
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int32)[:len(texts) + 1]
+        text = np.frombuffer(data or b"", np.uint8)[:offsets[-1]]
+        starts = np.zeros(len(text) + 1, bool)
+        starts[1:-1] = self._cuts[text[:-1], text[1:]]
+        starts[offsets] = True
+        bounds = np.flatnonzero(starts).astype(np.int32)
+        words = pa.Array.from_buffers(pa.string(), len(bounds) - 1, [None, pa.py_buffer(bounds), data]).dictionary_encode()
+        codes = self._encode_words(words.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, codes)]) // 4
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(codes), np.int32)))
+        found = found.take(words.indices)
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(np.searchsorted(bounds, offsets))), found.values)
+
+    def decode_all(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The UTF-8 bytes of the text of every sequence of ids."""
+        spelled = self._spelled.take(ids.values)
+        _, offsets, data = spelled.buffers()
+        bounds = np.frombuffer(offsets, np.int32)[ids.offsets.to_numpy()]
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(bounds), data])
+        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts) if self._prefix else texts
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the pieces of ``text``, as 32-bit integers."""
-        if not text:
-            return np.empty(0, np.int32)
-        words = _WORD.findall(self._prefix + text.replace(" ", MARK))
-        return np.frombuffer(b"".join([self._words[word] for word in words]), dtype=np.int32)
+        return self.encode_all(pa.array([text])).values.to_numpy()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that form no character become U+FFFD."""
-        joined = b"".join([self._texts[i] for i in ids.tolist()])
-        return (joined[1:] if self._prefix and joined[:1] == b" " else joined).decode("utf-8", "replace")
+        one = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.array(ids, pa.int32()))
+        return self.decode_all(one)[0].as_py().decode("utf-8", "replace")
 
 
 #: A worker keeps the compiled model, and the words it remembers, for its next tasks.
@@ -194,14 +311,14 @@ compiled = functools.lru_cache(maxsize=1)(PieceTransducer)
 
 def _with_pieces(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     transducer = compiled(model)
-    for batch in small_batches(batches):
-        texts = batch.column(batch.num_columns - 1).fill_null("").to_pylist()
-        encoded = [transducer.encode(text) for text in texts]
-        bounds = np.concatenate([[0], np.cumsum([len(ids) for ids in encoded], dtype=np.int64)])
-        ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([*encoded, np.empty(0, np.int32)])))
-        same = pa.array([transducer.decode(ids) == text for ids, text in zip(encoded, texts)], pa.bool_())
-        yield pa.record_batch([*batch.columns[:-1], ids, pa.array(np.diff(bounds)), same],
-                              names=[*batch.schema.names[:-1], "piece_ids", "n_pieces", "restored"])
+    for whole in batches:
+        rows = max(1, SLICE_BYTES * whole.num_rows // max(SLICE_BYTES, whole.column(whole.num_columns - 1).nbytes))
+        for batch in small_batches([whole], rows):
+            texts = batch.column(batch.num_columns - 1).fill_null("").cast(pa.string())
+            ids = transducer.encode_all(texts)
+            same = pc.equal(transducer.decode_all(ids), texts.cast(pa.binary()))
+            yield pa.record_batch([*batch.columns[:-1], ids, pc.list_value_length(ids).cast(pa.int64()), same],
+                                  names=[*batch.schema.names[:-1], "piece_ids", "n_pieces", "restored"])
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

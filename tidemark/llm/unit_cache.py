@@ -38,6 +38,10 @@ class UnitCache(dict):
         self[unit] = value
         return value
 
+    def recall(self, units: list) -> list:
+        """The encodings of the units that are remembered, and None for the others."""
+        return [self[unit] if unit in self or unit in self._older else None for unit in units]
+
     def forget(self) -> None:
         self.clear()
         self._older = {}
