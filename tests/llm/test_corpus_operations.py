@@ -229,6 +229,22 @@ def test_recurring_words_are_tokenized_once(monkeypatch):
     assert encode(text) == encode(text) and len(asked) == 150_000
 
 
+def test_new_words_are_tokenized_together(texts):
+    with open(token_files.tokenizer_file("word_bpe_49k.json")) as file:
+        model = file.read()
+    library, encoder = Tokenizer.from_str(model), token_files.LowerCaseEncoder(model)
+    calls, search = [], encoder._encode_words
+    encoder._encode_words = lambda words: calls.append(len(words)) or search(words)
+    # Made-up texts: letters with marks, apostrophes and special tokens in places where a text could be cut wrongly.
+    signs = [*"etaoinsh ETAJH \n\t.,-''\"<|(0129\0éÉß×\u030c\u0301\u4e00\U0001F600\u00a0", "'s", "'LL", "J\u030c", "the"]
+    made = ["".join(random.Random(i).choices(signs, k=40)) for i in range(3000)] + [text or "" for text in texts]
+    for some in (made, ["<|EndOfText|> a", "a<|endoftext|>B c", "J\u030ca"], ["", ""]):
+        ids, bounds = encoder.encode_all([text.encode() for text in some])
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+            library.encode(text, add_special_tokens=False).ids for text in some]
+    assert calls[0] > 1000 and len(calls) <= 2
+
+
 def test_section_tokens_add_up(spark, docs, texts):
     with open(token_files.tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()

@@ -16,7 +16,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,59 +30,145 @@ from tidemark.llm.unit_cache import UnitCache
 
 CHUNK = 4096
 _FILE_SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, words binary, chunks array<int>"
-_WORD = re.compile("[a-zß-öø-ÿ]+")
+#: A unit with one word of letters only.
+_WORD = re.compile(" ?[a-zß-öø-ÿ]+")
+#: Texts are encoded in slices of about this many bytes.
+SLICE_BYTES = 4_000_000
+#: A to Z as lower case, and all white space as spaces.
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 #: Byte-level vocabularies write bytes that are no visible Latin-1 character as those from U+0100 on, in order.
-_ALPHABET = dict(zip([*range(33), *range(127, 161), 173], range(256, 512)))
+_ALPHABET = np.arange(256, dtype="<u2")
+_ALPHABET[[*range(32), *range(127, 161), 173]] = [*range(256, 288), *range(289, 324)]
 
 
-@functools.lru_cache(maxsize=1)
-def lower_case_word_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
-    """Encodes a text with a vocabulary that lower-cases and drops white space; gives 32-bit ids as bytes.
+def _unit_starts() -> np.ndarray:
+    """Between which two bytes a text is cut into units: before white space, and where words and punctuation meet.
 
-    Such a vocabulary never joins across white space, so a text's ids are those of its words in turn, and each
-    worker asks the tokenizer only for words it does not remember.  Punctuation at a word's end is always
-    split off, so words are remembered without it.  A worker keeps the encoder for its next tasks.
+    An apostrophe stays with what follows, since both may be one token.
     """
-    from tokenizers import Tokenizer
+    word = np.array([value < 128 and chr(value).isalnum() for value in range(256)])
+    mark = np.array([value < 128 and not chr(value).isalnum() for value in range(256)])
+    cuts = word[:, None] & mark | mark[:, None] & word
+    cuts[[ord("'"), ord(" ")]] = False
+    cuts[:, ord(" ")] = True
+    return cuts
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenize = tokenizer.model.tokenize
 
-    def encode(word: bytes) -> bytes:
-        core = word.rstrip(b".,;:!?|")
-        plain = core.lower()
-        # Special tokens are told by their case and start with "<".
-        if plain != word and b"<" not in word and plain.decode().lower()[-1:].isalpha():
-            return known[plain] + known[word[len(core):]] if len(core) < len(word) else known[plain]
-        if _WORD.fullmatch(word.decode()):
-            ids = [token.id for token in tokenize(word.decode("latin-1").translate(_ALPHABET))]
-        else:
-            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+_CUTS = _unit_starts()
 
-    known = UnitCache(encode, 500_000)
-    return lambda text: b"".join([known[word] for word in text.split()])
+
+class LowerCaseEncoder:
+    """Encodes texts with a byte-level vocabulary that lower-cases and drops white space.
+
+    Such a vocabulary never joins across white space or from a word to punctuation, so a text's ids are those of
+    its units in turn.  Each different unit of a slice of texts is looked up once.  The tokenizer is asked only for
+    those that the worker does not remember, and for all new plain words together.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the other cores have tasks of their own
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._special = [token.content.encode().translate(_PLAIN)
+                         for token in self._tokenizer.get_added_tokens_decoder().values()]
+        model = self._tokenizer.model
+        self._words = Tokenizer(model)
+        self._words.pre_tokenizer = pre_tokenizers.Split(" ", "removed")
+        vocabulary = self._words.get_vocab()
+        self._lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)  # of each token, in bytes of text
+        self._lengths[list(vocabulary.values())] = [len(token.removesuffix(model.end_of_word_suffix or ""))
+                                                    for token in vocabulary]
+        self._found: dict[bytes, bytes] = {}
+        self._known = UnitCache(lambda unit: self._found[unit], 500_000)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of letters only.  Their tokens lie end to end, so the lengths tell where each word ends."""
+        text = _ALPHABET[np.frombuffer(b" ".join(words), np.uint8)].tobytes().decode("utf-16-le")
+        ids = np.array(self._words.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.searchsorted(np.cumsum(self._lengths[ids]), np.cumsum([len(word) for word in words])) + 1
+        return _cut(ids.tobytes(), 4 * np.concatenate([[0], ends]))
+
+    def _encode_units(self, units: list[bytes]) -> list[bytes]:
+        """Ids of different units; those of new ones are found ahead, all plain words together."""
+        codes, words, others = self._known.recall(units), [], []
+        for unit, code in zip(units, codes):
+            if code is None:
+                (words if _WORD.fullmatch(unit.decode()) else others).append(unit)
+        if words:
+            self._found.update(zip(words, self._encode_words([word.lstrip(b" ") for word in words])))
+        encoded = self._tokenizer.encode_batch_fast([unit.decode() for unit in others], add_special_tokens=False)
+        self._found.update((unit, array("I", found.ids).tobytes()) for unit, found in zip(others, encoded))
+        codes = [self._known[unit] if code is None else code for unit, code in zip(units, codes)]
+        self._found = {}
+        return codes
+
+    def _units(self, texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The texts one after another, and where units and texts start in them (with the end)."""
+        given = b"".join(texts)
+        offsets = np.cumsum([0, *map(len, texts)])
+        plain, original = given.translate(_PLAIN), np.frombuffer(given, np.uint8)
+        data = np.frombuffer(bytearray(plain), np.uint8)
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[1:-1] = _CUTS[data[:-1], data[1:]]
+        # A capital keeps its case where a combining mark may follow (U+0300 on): J with a caron is two characters
+        # and stays two as a small letter, but a small j with a caron would become one.
+        before_mark = np.flatnonzero(original[1:] >= 0xCC)
+        data[before_mark] = original[before_mark]
+        if any(token in plain for token in self._special):
+            # Special tokens are told by their case and found before all else, so texts that may have one stay whole.
+            for text, a, b in zip(texts, offsets.tolist(), offsets[1:].tolist()):
+                if any(token in text.translate(_PLAIN) for token in self._special):
+                    data[a:b], starts[a:b] = original[a:b], False
+        starts[offsets] = True
+        return data.tobytes(), np.flatnonzero(starts), offsets
+
+    def encode_all(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """32-bit ids of all texts one after another, and where each text starts among them (with the end)."""
+        data, starts, offsets = self._units(texts)
+        units = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
+                                      [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+        _, bounds, different = units.dictionary.buffers()
+        codes = self._encode_units(_cut(different.to_pybytes() if different else b"",
+                                        np.frombuffer(bounds, np.int64)[:len(units.dictionary) + 1]))
+        ends = np.cumsum([0, *map(len, codes)]) // 4
+        found = pa.LargeListArray.from_arrays(ends, np.frombuffer(b"".join(codes), "<u4")).take(units.indices)
+        return found.values.to_numpy(), found.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+
+    def __call__(self, text: bytes) -> bytes:
+        """32-bit ids of one text, as bytes."""
+        return self.encode_all([text])[0].tobytes()
+
+
+def _cut(data: bytes, bounds: np.ndarray) -> list[bytes]:
+    """The parts of ``data`` between each two bounds."""
+    at = bounds.tolist()
+    return [data[a:b] for a, b in zip(at, at[1:])]
+
+
+#: A worker keeps the encoder, and the units it remembers, for its next tasks.
+lower_case_word_encoder = functools.lru_cache(maxsize=1)(LowerCaseEncoder)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], tokenizer_json: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    encode, written = lower_case_word_encoder(tokenizer_json), 0
-    end = np.array([end_id], dtype="<u4").tobytes()
-    for batch in small_batches(batches):
-        texts = batch.column("body").cast(pa.binary()).fill_null(b"")
-        packed = [encode(text.as_py()) + end for text in texts]
-        sizes = np.array([len(ids) // 4 for ids in packed])
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        cuts = np.unique(np.concatenate([bounds, *[np.arange(a, b, CHUNK) for a, b in zip(bounds, bounds[1:])
-                                                   if b - a > CHUNK]]))
-        words, places = simple8b.encode(np.frombuffer(b"".join(packed), dtype="<u4"), cuts)
-        rows = np.searchsorted(cuts, bounds)
-        chunks = [places[a:b + 1] - places[a] for a, b in zip(rows, rows[1:])]
-        yield pa.record_batch([
-            batch.column("doc"), batch.column(BLOCK), pa.array(written + bounds[:-1]), pa.array(sizes),
-            pa.array([words[places[a]:places[b]].astype("<u8").tobytes() for a, b in zip(rows, rows[1:])], pa.binary()),
-            pa.array(chunks, pa.list_(pa.int32()))],
-            names=["doc_id", "part", "start_in_part", "n_tokens", "words", "chunks"])
-        written += int(bounds[-1])
+    encoder, written = lower_case_word_encoder(tokenizer_json), 0
+    for whole in batches:
+        rows = max(1, SLICE_BYTES * whole.num_rows // max(SLICE_BYTES, whole.column("body").nbytes))
+        for batch in small_batches([whole], rows):
+            ids, bounds = encoder.encode_all(batch.column("body").cast(pa.binary()).fill_null(b"").to_pylist())
+            ids = np.insert(ids, bounds[1:], end_id)
+            bounds = bounds + np.arange(len(bounds))
+            cuts = np.unique(np.concatenate([bounds, *[np.arange(a, b, CHUNK) for a, b in zip(bounds, bounds[1:])
+                                                       if b - a > CHUNK]]))
+            words, places = simple8b.encode(ids, cuts)
+            firsts = np.searchsorted(cuts, bounds)
+            chunks = [places[a:b + 1] - places[a] for a, b in zip(firsts, firsts[1:])]
+            yield pa.record_batch([
+                batch.column("doc"), batch.column(BLOCK), pa.array(written + bounds[:-1]), pa.array(np.diff(bounds)),
+                pa.array(_cut(words.astype("<u8").tobytes(), 8 * places[firsts]), pa.binary()),
+                pa.array(chunks, pa.list_(pa.int32()))],
+                names=["doc_id", "part", "start_in_part", "n_tokens", "words", "chunks"])
+            written += int(bounds[-1])
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int) -> None:
