@@ -28,6 +28,13 @@ def test_top_n_limits_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("name", ["hot_items", "hot_items_all_views"])
+def test_views_are_shuffled_before_they_are_fanned_out_to_windows(spark, small_dir, name):
+    plan = _plan(JOBS[name](spark, small_dir))
+    above = plan[:plan.index("Generate explode(sequence(")]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", above) == ["window_end_ms"]
+
+
 def test_scans_read_only_needed_columns(spark, small_dir):
     plan = _plan(JOBS["named_events"](spark, small_dir))
     schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeslots import floor_div, parse_interval_micros
+from tidemark.session import shuffle_partitions
 
 WINDOW_END_US = "window_end_us"
 _LARGEST = 2**63 - 1
@@ -114,11 +115,10 @@ def window_totals(
     same lateness rule when ``prior_max_us`` is given).  By default each row
     is fanned out to its windows inside generated code and summed map-side
     before the shuffle.  With ``preaggregate`` rows are first summed per key
-    and range of windows they count in (mostly one range per slide), and only
-    those sums are fanned out: one more shuffle, but the fan-out then works on
-    sums instead of rows.  That pays when many rows share a key and slide --
-    words under a steep frequency law measured 1.7x faster -- and costs about
-    2x when keys and slides are nearly unique per row, as for items.
+    and range of windows they count in (mostly one range per slide), and those
+    sums are dealt out by key and then fanned out.  That is one more shuffle,
+    but both carry at most one row for each row of ``df``, not one for each of
+    its windows, so it pays when a row counts in many windows.
     """
     if not preaggregate:
         windowed = assign_windows(df, time_col, size, slide, prior_max_us=prior_max_us, close_after=close_after)
@@ -135,6 +135,9 @@ def window_totals(
     partial = (df.groupBy(*keys, lo.alias("_tm_lo"), last.alias("_tm_hi"))
                .agg(*[F.sum(measures[n]).alias(n) for n in names])
                .where(F.col("_tm_lo") <= F.col("_tm_hi")))
-    fanned = partial.select(*keys, F.explode(F.sequence("_tm_lo", "_tm_hi")).alias("_tm_slot"), *names)
+    # Only the sums are shuffled, not their windows: however many rows a key has, it has few sums for each slide, so all
+    # its windows fit in one task.  The number of tasks is given, because Spark would size them by the sums alone.
+    dealt = partial.repartition(shuffle_partitions(df.sparkSession), *keys)
+    fanned = dealt.select(*keys, F.explode(F.sequence("_tm_lo", "_tm_hi")).alias("_tm_slot"), *names)
     summed = fanned.groupBy(*keys, "_tm_slot").agg(*[F.sum(n).alias(n) for n in names])
     return summed.select(*keys, (F.col("_tm_slot") * F.lit(slide_us)).alias(WINDOW_END_US), *names)

@@ -55,7 +55,7 @@ def _window_counts(rows: DataFrame, key: str, value: str, extra_groups: tuple[st
                    late_rule: bool = True) -> DataFrame:
     counts = window_totals(rows, [*extra_groups, key], "event_time", WINDOW_SIZE, WINDOW_SLIDE,
                            {value: F.lit(1).cast("bigint")}, prior_max_us=PRIOR_MAX if late_rule else None,
-                           close_after=WATERMARK_DELAY_US)
+                           close_after=WATERMARK_DELAY_US, preaggregate=True)
     return counts.select(micros_to_millis(WINDOW_END_US).alias("window_end_ms"), *extra_groups, key, value)
 
 
