@@ -12,6 +12,7 @@ import pytest
 from helpers import duckdb_rows, sorted_rows
 from test_plans import _plan
 from tidemark.catalog import JOBS
+from tidemark.plans import shoppers
 from tidemark.plans.reference_sql import reference_sql
 
 DAY = 86_400
@@ -42,6 +43,17 @@ def test_order_holds_across_slots_and_days(spark, log_dir, name):
     assert sorted_rows(result.collect()) == sorted_rows(duckdb_rows(log_dir, f"SELECT {', '.join(result.columns)} FROM ({reference_sql(name)})"))
 
 
+@pytest.mark.parametrize("heavy", [[1], [1, 2, 3, 4]])
+def test_visits_of_heavy_users_equal_those_of_others(spark, log_dir, monkeypatch, heavy):
+    usual = sorted_rows(JOBS["user_sessions"](spark, log_dir).collect())
+    monkeypatch.setattr(shoppers, "heavy_keys", lambda *_: heavy)
+    assert sorted_rows(JOBS["user_sessions"](spark, log_dir).collect()) == usual
+
+
+def test_visits_take_one_shuffle_after_the_log_is_read(spark, log_dir):
+    assert _plan(JOBS["user_sessions"](spark, log_dir)).count("Exchange") == 2
+
+
 def test_lines_are_split_once(spark, log_dir):
     assert _plan(JOBS["read_behavior"](spark, log_dir)).count("split(") == 1
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tidemark.catalog import JOBS
 from tidemark.functions.actions import is_action
 from tidemark.functions.timeslots import utc_day, utc_hour_start
+from tidemark.operators.sketches import heavy_keys
 from tidemark.sources.behavior import behavior_events
 
 
@@ -49,3 +50,9 @@ def test_delay_quantiles_rank_error(spark, medium_dir):
             lo = values[max(0, int((level - 0.01) * len(values)) - 1)]
             hi = values[min(len(values) - 1, int((level + 0.01) * len(values)))]
             assert lo <= got <= hi
+
+
+def test_heavy_keys_are_those_with_many_rows(spark):
+    rows = spark.range(4000).selectExpr("CASE WHEN id < 1500 THEN 7 WHEN id < 1600 THEN NULL ELSE id END AS key")
+    assert heavy_keys(rows, "key", least=1000) == [7]
+    assert heavy_keys(rows, "key", least=2000) == heavy_keys(rows.limit(0), "key", least=1) == []

user_sessions: put visits together after one shuffle by user

Symptom: Finding the visits shuffled the log's records about six times, by slot, by user and by item in turn.
Evidence: On 4.4 million log rows, 672 MB were written to shuffles and 792 MB read, of which dropping replayed copies takes 120 MB.
Fix: A user's records go to one task, which orders them and sums up the visits. Users who would crowd a task are found with a sketch over the log; only their lines still take the way over half-hour slots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1047 -> 577 s, shuffle 7.11 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.36 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 503 MB; at 6 GB of input CPU 4408 -> 2702 s, shuffle 43.92 -> 12.09 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 8.14 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1799 -> 755 s, shuffle 7.11 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.36 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 705 -> 503 MB.

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shuffle_partitions
+
 # Relative standard deviation of the distinct-count sketch: 1% keeps estimates
 # within 5% (five standard deviations) of the exact count.
 DISTINCT_RSD = 0.01
@@ -20,6 +22,8 @@ QUANTILE_ACCURACY = 10_000
 # Frequent-items sketch size: its count error is at most 3.5 / 16384 of the
 # group's rows (about 0.02%).
 FREQUENT_ITEMS_TRACKED = 10_000
+# Fewer rows of one key are no burden for any task.
+LEAST_HEAVY = 1_000
 
 
 def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
@@ -53,3 +57,14 @@ def heavy_hitters(df: DataFrame, group_cols: Sequence[str], item_col: str, min_s
     hits = exploded.select(*group_cols, F.col("_tm_hit.item").alias(item_col),
                            F.col("_tm_hit.count").cast("bigint").alias("est_count"), total_col)
     return hits.where(F.col("est_count") >= F.lit(report_share) * F.col(total_col))
+
+
+def heavy_keys(df: DataFrame, key: str, least: int = LEAST_HEAVY) -> list:
+    """The keys that hold more than a quarter of the rows that an average shuffle task gets, and ``least`` rows or more.
+
+    Found with one sketch over ``df``.  There are at most four of them for each task, so the list stays short.  It tells
+    which keys to spread over several tasks; results must not depend on it.
+    """
+    most = min(4 * shuffle_partitions(df.sparkSession), FREQUENT_ITEMS_TRACKED)
+    hits = heavy_hitters(df.where(F.col(key).isNotNull()), [], key, 1 / most, 1 / most, most)
+    return sorted(row[key] for row in hits.where(F.col("est_count") >= F.lit(least)).collect())

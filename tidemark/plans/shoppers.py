@@ -1,7 +1,7 @@
 """What shoppers do next: visits, steps from item to item, carts that end in a purchase, users who return.
 
-Each job puts a user's records in order of event time.  The order is cut into blocks or slots of time, so a user
-with a large share of the log is spread over many tasks.
+Each job puts a user's records in order of event time.  For users with a large share of the log, the order is cut into
+blocks or slots of time, so they are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.actions import ascii_lower, is_action
+from tidemark.functions.numbers import strict_integer
 from tidemark.functions.timeslots import floor_div, parse_interval_micros, utc_day
 from tidemark.operators.ordered_scan import ordered_scan
 from tidemark.operators.ranking import top_n_per_group
+from tidemark.operators.sketches import heavy_keys
 from tidemark.plans.behavior import recent_items_per_user
-from tidemark.sources.behavior import behavior_events
+from tidemark.session import shuffle_partitions
+from tidemark.sources.behavior import behavior_events, events_from_lines, read_behavior_lines
 
 SILENCE = "30 minutes"
 CART_LIFE = "24 hours"
@@ -50,16 +53,41 @@ def cart_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
                                                 bought.alias("bought_time"), outcome.otherwise("abandoned").alias("outcome"))
 
 
-def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each user's visits, separated by more than 30 minutes without a record.
+def _heavy_users(spark: SparkSession, base_dir: str) -> tuple[list[int], DataFrame]:
+    """Users whose records would crowd one task, and the events of these users.
 
-    Columns: ``user_id, session_start, session_end, events, items, buys``.
+    Their lines are picked before replayed copies are dropped, so the rest of the log is not shuffled for them.
     """
+    lines = read_behavior_lines(spark, base_dir)
+    user = strict_integer(F.substring_index("line", ",", 1))
+    heavy = heavy_keys(lines.select(user.alias("user_id")), "user_id")
+    return heavy, events_from_lines(lines.where(user.isin(heavy)))
+
+
+def _visits_in_order(events: DataFrame) -> DataFrame:
+    """Visits of users whose records fit in one task: all is done there, after one shuffle by user."""
+    # A record whose time is out of range has none; such records stand last and are a visit of their own.
+    in_order = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("event_time"))
+    opens = F.when(~_within(F.col("event_time"), F.lag("event_time").over(in_order), SILENCE), F.struct("event_time"))
+    # A task also holds its visits while they are summed up, so there are twice as many tasks as usual.
+    dealt = events.repartition(2 * shuffle_partitions(events.sparkSession), "user_id")
+    placed = dealt.withColumn("opens", opens).select(
+        "user_id", "item_id", "event_time", "is_buy",
+        F.last("opens", ignorenulls=True).over(in_order)["event_time"].alias("session_start"))
+    # Items are told apart in their order, since a table of all items of all visits would take more memory.
+    by_item = Window.partitionBy("user_id", "session_start").orderBy("item_id")
+    is_new = ~F.lag("item_id").over(by_item).eqNullSafe(F.col("item_id"))
+    return placed.withColumn("is_new", is_new).groupBy("user_id", "session_start").agg(
+        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("events"), F.count_if("is_new").alias("items"),
+        F.count_if("is_buy").alias("buys"))
+
+
+def _visits_from_slots(events: DataFrame) -> DataFrame:
+    """Visits of users with any number of records, spread over many tasks."""
     # Records of one slot as long as the silence always belong together, so visits are put together from slots:
     # a user has a bounded number of them a day, however many records.
-    slot = floor_div(F.unix_micros("event_time"), parse_interval_micros(SILENCE)).alias("slot")
-    events = behavior_events(spark, base_dir).select(
-        "user_id", slot, "item_id", "event_time", is_action("action", "buy").alias("is_buy"))
+    slot = floor_div(F.unix_micros("event_time"), parse_interval_micros(SILENCE))
+    events = events.withColumn("slot", slot)
     slots = events.groupBy("user_id", "slot").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     # A record whose time is out of range has none; such records stand last and are a visit of their own.
     in_order = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("slot"))
@@ -78,6 +106,20 @@ def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("bought").alias("buys"))
 
 
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's visits, separated by more than 30 minutes without a record.
+
+    Columns: ``user_id, session_start, session_end, events, items, buys``.
+    """
+    columns = ["user_id", "item_id", "event_time", is_action("action", "buy").alias("is_buy")]
+    events = behavior_events(spark, base_dir).select(*columns)
+    heavy, their_events = _heavy_users(spark, base_dir)
+    if not heavy:
+        return _visits_in_order(events)
+    return _visits_in_order(events.where(~F.col("user_id").isin(heavy))).unionByName(
+        _visits_from_slots(their_events.select(*columns)))
+
+
 def next_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every item the five others that most users viewed directly after it: ``item_id, rnk, next_item_id, users``."""
     day = floor_div(F.unix_micros("event_time"), parse_interval_micros("24 hours")).alias("day")
