@@ -44,10 +44,15 @@ def test_order_holds_across_slots_and_days(spark, log_dir, name):
 
 
 @pytest.mark.parametrize("heavy", [[1], [1, 2, 3, 4]])
-def test_visits_of_heavy_users_equal_those_of_others(spark, log_dir, monkeypatch, heavy):
-    usual = sorted_rows(JOBS["user_sessions"](spark, log_dir).collect())
+@pytest.mark.parametrize("name", ["user_sessions", "next_items"])
+def test_heavy_users_are_treated_like_others(spark, log_dir, monkeypatch, name, heavy):
+    usual = sorted_rows(JOBS[name](spark, log_dir).collect())
     monkeypatch.setattr(shoppers, "heavy_keys", lambda *_: heavy)
-    assert sorted_rows(JOBS["user_sessions"](spark, log_dir).collect()) == usual
+    assert sorted_rows(JOBS[name](spark, log_dir).collect()) == usual
+
+
+def test_next_views_are_found_in_one_pass_over_the_log(spark, log_dir):
+    assert _plan(JOBS["next_items"](spark, log_dir)).count("FileScan parquet") == 1
 
 
 def test_visits_take_one_shuffle_after_the_log_is_read(spark, log_dir):
